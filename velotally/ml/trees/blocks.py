@@ -1,0 +1,271 @@
+"""Binned training rows, cached in blocks across the cluster, and the passes that trees make.
+
+Every training set lies in several partitions. A pass turns each block into arrays, shuffles those
+by the model or tree that they belong to, and reduces them there to a few decisions. Only the
+decisions are collected.
+"""
+
+from __future__ import annotations
+
+import math
+import pickle
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from itertools import accumulate
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velotally.frames import collect_at_most
+from velotally.ml.features import FeatureSet, require_few_slots
+from velotally.ml.moments import MAX_GROUPS
+from velotally.ml.trees.bins import Bins, quantile_edges
+from velotally.session import ship_package
+
+BLOCK_ROWS = 30_000
+PARTITION_ROWS = 1_000_000
+MIN_PARTITIONS = 2
+# No task adds up more partial sums than this; beyond it, sums pass through further shuffles.
+FAN_IN = 32
+
+_MESSAGE = pa.schema([("key", pa.int32()), ("sender", pa.int32()), ("content", pa.binary())])
+_MESSAGE_TYPE = "key int, sender int, content binary"
+
+Sums = dict[Hashable, np.ndarray]
+
+
+class TrainingSet(NamedTuple):
+    """One fold's training rows in summary.
+
+    Labels and everything subtracted from them are kept at whole multiples of ``unit``, a power of
+    two far below any meaningful difference. Their sums are then exact in floating point, up to
+    about 10^8 rows, so the trees do not depend on partitioning or on the order of addition.
+    """
+
+    bins: Bins
+    n_rows: int
+    mean_label: float
+    unit: float
+
+    def snap(self, amounts: np.ndarray | float) -> np.ndarray:
+        return np.trunc(amounts / self.unit) * self.unit
+
+
+class Block(NamedTuple):
+    fold: int
+    is_held_out: bool
+    codes: np.ndarray
+    labels: np.ndarray
+    row_hashes: np.ndarray
+
+
+def _message(key: int, content: Any, sender: int = 0) -> pa.RecordBatch:
+    return pa.record_batch([[key], [sender], [pickle.dumps(content)]], schema=_MESSAGE)
+
+
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
+
+
+def _add_into(sums: Sums, name: Hashable, amounts: np.ndarray) -> None:
+    if name in sums:
+        sums[name] += amounts
+    else:
+        sums[name] = amounts
+
+
+def _without_zeros(sums: Sums) -> dict:
+    """Most cells of a small node's histogram are empty, and need not be shuffled."""
+    filled = {name: amounts != 0 for name, amounts in sums.items()}
+    return {
+        name: (mask.shape, np.packbits(mask), sums[name].take(np.flatnonzero(mask)))
+        for name, mask in filled.items()
+    }
+
+
+def _total(messages: pa.Table) -> Sums:
+    sums: Sums = {}
+    for content in _contents(messages.to_batches()):
+        for name, (shape, filled, amounts) in content.items():
+            if name not in sums:
+                sums[name] = np.zeros(shape)
+            sums[name].ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] += amounts
+    return sums
+
+
+@dataclass(frozen=True)
+class Blocks:
+    frame: DataFrame
+    n_partitions: int
+
+    @contextmanager
+    def cached(self) -> Iterator[Blocks]:
+        """Blocks that an executor takes with it are recomputed, and give the same sums again."""
+        self.frame.persist()
+        try:
+            yield self
+        finally:
+            self.frame.unpersist()
+
+    def map(self, function: Callable[[Any], Any]) -> Blocks:
+        def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_message(0, function(block)) for block in _contents(batches))
+
+        return replace(self, frame=self.frame.mapInArrow(apply, _MESSAGE_TYPE))
+
+    def add_up(
+        self,
+        n_keys: int,
+        measure: Callable[[Any], Iterable[tuple[int, Hashable, np.ndarray]]],
+        decide: Callable[[int, Sums], Any],
+    ) -> dict[int, Any]:
+        """Sum the ``(key, name, array)`` that blocks yield, and ``decide`` on each key's sums."""
+
+        def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = defaultdict(dict)
+            for block in _contents(batches):
+                for key, name, amounts in measure(block):
+                    _add_into(sums[key], name, amounts)
+            sender = TaskContext.get().partitionId()
+            return (_message(key, _without_zeros(sums[key]), sender) for key in sums)
+
+        def relay(messages: pa.Table) -> pa.Table:
+            key, sender = messages["key"][0].as_py(), messages["sender"][0].as_py()
+            return pa.table(_message(key, _without_zeros(_total(messages)), sender))
+
+        messages = self.frame.mapInArrow(measure_partition, _MESSAGE_TYPE)
+        n_senders = self.n_partitions
+        while n_senders > FAN_IN:
+            n_senders = math.ceil(n_senders / FAN_IN)
+            messages = (
+                messages.withColumn("sender", (F.col("sender") / FAN_IN).cast("int"))
+                .groupBy("key", "sender")
+                .applyInArrow(relay, _MESSAGE_TYPE)
+            )
+        return self._reduce(messages, n_keys, 1, lambda key, group: decide(key, _total(group)))
+
+    def regroup(
+        self,
+        n_keys: int,
+        n_rows: int,
+        deal: Callable[[Any], Iterable[tuple[int, tuple[np.ndarray, ...]]]],
+        decide: Callable[..., Any],
+    ) -> dict[int, Any]:
+        """Shuffle about ``n_rows`` rows, dealt as ``(key, columns)``, and ``decide`` per key.
+
+        The caller must know that the rows of one key fit in a task.
+        """
+
+        def deal_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (_message(*piece) for block in _contents(batches) for piece in deal(block))
+
+        def decide_on_rows(key: int, group: pa.Table) -> Any:
+            return decide(key, *map(np.concatenate, zip(*_contents(group.to_batches()))))
+
+        messages = self.frame.mapInArrow(deal_partition, _MESSAGE_TYPE)
+        return self._reduce(messages, n_keys, n_rows // PARTITION_ROWS, decide_on_rows)
+
+    def _reduce(
+        self, messages: DataFrame, n_keys: int, min_tasks: int, decide: Callable
+    ) -> dict[int, Any]:
+        def reduce_group(group: pa.Table) -> pa.Table:
+            key = group["key"][0].as_py()
+            return pa.table(_message(key, decide(key, group)))
+
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        decisions = (
+            messages.repartitionById(min(n_keys, max(cores, min_tasks)), "key")
+            .groupBy("key")
+            .applyInArrow(reduce_group, _MESSAGE_TYPE)
+            .toArrow()
+        )
+        return dict(zip(decisions["key"].to_pylist(), _contents(decisions.to_batches())))
+
+
+def bin_rows(
+    rows: DataFrame, features: FeatureSet, n_folds: int
+) -> tuple[list[TrainingSet], Blocks]:
+    """Each fold's rows (``segment <= fold``) in bins fitted on those rows alone.
+
+    Rows marked by an ``is_held_out`` column travel along for validation and shape nothing.
+    """
+    ship_package(rows.sparkSession)
+    if "is_held_out" not in rows.columns:
+        rows = rows.withColumn("is_held_out", F.lit(False))
+    rows = rows.where(F.col("segment") < n_folds)
+    sets = _describe(rows.where(~F.col("is_held_out")), features, n_folds)
+    return sets, _pack(rows, features, sets)
+
+
+def _describe(rows: DataFrame, features: FeatureSet, n_folds: int) -> list[TrainingSet]:
+    groups = collect_at_most(
+        rows.groupBy("segment", *features.categorical).agg(
+            F.count("*").alias("n_rows"),
+            F.sum(features.label).alias("total"),
+            F.sum(F.abs(features.label)).alias("magnitude"),
+        ),
+        MAX_GROUPS,
+        "combinations of segment and categories",
+    ).to_pandas()
+    sets = []
+    for fold, edges in enumerate(quantile_edges(rows, features.numeric, n_folds)):
+        seen = groups[groups["segment"] <= fold]
+        if seen.empty:
+            raise ValueError("There are no training rows")
+        categories = {name: sorted(set(seen[name])) for name in features.categorical}
+        require_few_slots(sum(map(len, categories.values())))
+        n_rows = int(seen["n_rows"].sum())
+        largest_sum = (seen["magnitude"].sum() / n_rows or 1) * min(n_rows, 2**26)
+        unit = 2.0 ** (math.ceil(math.log2(largest_sum)) - 46)
+        mean_label = float(seen["total"].sum() / n_rows)
+        sets.append(TrainingSet(Bins(features, edges, categories), n_rows, mean_label, unit))
+    return sets
+
+
+def _pack(rows: DataFrame, features: FeatureSet, sets: list[TrainingSet]) -> Blocks:
+    """Give each fold its own partitions, in proportion to its rows."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_partition = min(PARTITION_ROWS, sum(s.n_rows for s in sets) / cores)
+    widths = [max(MIN_PARTITIONS, round(s.n_rows / per_partition)) for s in sets]
+    fold, row_hash = F.col("fold"), F.xxhash64(*features.keys)
+    partition = F.lit([0, *accumulate(widths)])[fold] + F.pmod("row_hash", F.lit(widths)[fold])
+
+    def blocks_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batch = pa.concat_batches(batches)
+        fold = batch["fold"][0].as_py()
+        codes = sets[fold].bins.encode([batch[name] for name in features.inputs])
+        labels = sets[fold].snap(batch[features.label].to_numpy())
+        hashes = batch["row_hash"].to_numpy().view(np.uint64)
+        held_out = batch["is_held_out"].to_numpy(zero_copy_only=False)
+        for side in np.unique(held_out).tolist():
+            part = held_out == side
+            yield _message(0, Block(fold, side, codes[part], labels[part], hashes[part]))
+
+    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= BLOCK_ROWS:
+                yield from blocks_of(waiting)
+                waiting = []
+        if waiting:
+            yield from blocks_of(waiting)
+
+    packed = (
+        rows.select(
+            *features.inputs,
+            F.col(features.label).cast("double"),
+            "is_held_out",
+            row_hash.alias("row_hash"),
+            F.explode(F.sequence("segment", F.lit(len(sets) - 1))).alias("fold"),
+        )
+        .repartitionById(sum(widths), partition.cast("int"))
+        .mapInArrow(pack_partition, _MESSAGE_TYPE)
+    )
+    return Blocks(packed, sum(widths))

@@ -1,0 +1,37 @@
+"""Scoring with a fitted tree ensemble."""
+
+from __future__ import annotations
+
+from abc import abstractmethod
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from velotally.ml.base import StoredModel
+from velotally.ml.trees.bins import Bins
+from velotally.session import ship_package
+
+
+class TreeModel(StoredModel):
+    """Scores Arrow batches. Its size depends on its settings, not on the number of rows."""
+
+    def __init__(self, bins: Bins):
+        super().__init__()
+        self.bins = bins
+
+    @abstractmethod
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """Predictions for binned rows."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_package(dataset.sparkSession)
+        features = self.bins.features
+
+        @F.arrow_udf("double")
+        def predict(*columns: pa.Array) -> pa.Array:
+            return pa.array(self.predict(self.bins.encode(columns)))
+
+        prediction = F.when(features.is_complete(), predict(*features.inputs))
+        return dataset.withColumn("prediction", prediction)

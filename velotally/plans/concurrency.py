@@ -1,0 +1,23 @@
+"""Running independent steps of a job side by side, so that short stages do not idle the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def map_concurrently(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item], threads: int = 4
+) -> list[Result]:
+    """Results in the order of the items. The steps stay in the caller's job group."""
+    with ThreadPoolExecutor(threads) as pool:
+        # Each step needs its own copy of the thread's Spark properties, hence its own wrapper.
+        pending = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+        return [future.result() for future in pending]
