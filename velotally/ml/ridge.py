@@ -8,7 +8,7 @@ from itertools import accumulate
 from typing import Any
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotally.frames import small_table
@@ -25,13 +25,18 @@ _FORMULA_TYPE = """struct<
     offset: double, slopes: array<double>, effects: array<map<string, double>>>"""
 
 
-def _evaluate(formula: Column, features: FeatureSet) -> Column:
-    total = formula["offset"]
-    for index, name in enumerate(features.numeric + features.flags):
-        total += formula["slopes"][index] * F.col(name).cast("double")
-    for index, name in enumerate(features.categorical):
-        total += F.coalesce(F.try_element_at(formula["effects"][index], name), F.lit(0.0))
-    return total
+def _with_prediction(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """Replace each row's ``_formula`` by its value."""
+    slopes = (
+        f"_formula.slopes[{index}] * double(`{name}`)"
+        for index, name in enumerate(features.numeric + features.flags)
+    )
+    effects = (
+        f"coalesce(try_element_at(_formula.effects[{index}], `{name}`), 0D)"
+        for index, name in enumerate(features.categorical)
+    )
+    prediction = F.expr(" + ".join(["_formula.offset", *slopes, *effects]))
+    return rows.withColumn("prediction", prediction).drop("_formula")
 
 
 class RidgeModel(StoredModel):
@@ -62,7 +67,7 @@ class RidgeModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         formula = constant(self.formula(), _FORMULA_TYPE)
-        return dataset.withColumn("prediction", _evaluate(formula, self.encoding.features))
+        return _with_prediction(dataset.withColumn("_formula", formula), self.encoding.features)
 
     def state(self) -> dict[str, Any]:
         return {
@@ -122,13 +127,13 @@ def monthly_backtest(rows: DataFrame, ridge: Ridge | None = None) -> DataFrame:
             formulas.append((start, history.n_rows, ridge.solve(history).formula()))
         history = history + moments if history else moments
     models = small_table(
-        rows.sparkSession, formulas, f"month_start date, n_train bigint, formula {_FORMULA_TYPE}"
+        rows.sparkSession, formulas, f"month_start date, n_train bigint, _formula {_FORMULA_TYPE}"
     )
     error = errors(ridge.features.label)
     return (
         rows.withColumn("month_start", month)
         .join(models, "month_start")
-        .withColumn("prediction", _evaluate(F.col("formula"), ridge.features))
+        .transform(_with_prediction, ridge.features)
         .groupBy("month_start", "n_train")
         .agg(
             F.count("*").alias("n_test"),

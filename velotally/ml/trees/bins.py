@@ -27,6 +27,9 @@ N_BINS = 32
 # Coordinates have to tell neighbouring sites apart.
 N_COORDINATE_BINS = 255
 
+# Rows are summed in pieces that stay in the processor's cache.
+_CACHED_ROWS = 1024
+
 
 class Splits(NamedTuple):
     """Per node: the best bin, its fall in squared error, and each statistic on either side."""
@@ -95,30 +98,45 @@ class Bins:
 
     def histograms(
         self, codes: np.ndarray, node: np.ndarray, n_nodes: int, *amounts: np.ndarray
-    ) -> np.ndarray:
-        """The row count and the sum of each amount, as ``[statistic, node, bin]``."""
-        cells = (codes + node.astype(np.intp)[:, None] * self.size).ravel()
-        sums = np.empty((1 + len(amounts), n_nodes * self.size))
-        sums[0] = np.bincount(cells, minlength=sums.shape[1])
-        for index, amount in enumerate(amounts, start=1):
-            sums[index] = np.bincount(cells, np.repeat(amount, codes.shape[1]), sums.shape[1])
-        return sums.reshape(len(sums), n_nodes, self.size)
+    ) -> list[np.ndarray]:
+        """The sum of each per-row amount by node and bin."""
+        sums = [np.zeros(n_nodes * self.size, amount.dtype) for amount in amounts]
+        first_cell = node.astype(np.intp) * self.size
+        for start in range(0, len(codes), _CACHED_ROWS):
+            rows = slice(start, start + _CACHED_ROWS)
+            cells = codes[rows].T.astype(np.intp, order="C")
+            cells += first_cell[rows]
+            for total, amount in zip(sums, amounts):
+                np.add.at(total, cells.ravel(), amount[None, rows].repeat(len(cells), 0).ravel())
+        return [total.reshape(n_nodes, -1) for total in sums]
 
     def best_splits(self, histograms: np.ndarray, min_leaf_rows: int) -> Splits:
         """The statistics are rows, optionally their weight, and the weighted target.
 
-        A node that has no allowed split gets a gain of 0. Ties go to the lowest bin.
+        Every node must have rows. One that has no allowed split gets a gain of 0, and ties go to
+        the lowest bin.
         """
-        running = np.zeros((*histograms.shape[:2], self.size + 1))
-        np.cumsum(histograms, axis=2, out=running[:, :, 1:])
-        left = running[:, :, 1:] - running.take(self.lowest_left, axis=2)
-        right = running[:, :, [self.starts[1]]] - left
+        n_statistics, n_nodes, _ = histograms.shape
+        # Only a bin that holds rows can end a side, and a small node has few of those.
+        cells = np.flatnonzero(histograms[0] > 0)
+        node = cells // self.size
+        lowest_cell = self.lowest_left.take(cells - node * self.size) + node * self.size
+        running = np.zeros((n_statistics, len(cells) + 1))
+        np.cumsum(histograms.reshape(n_statistics, -1).take(cells, axis=1), 1, out=running[:, 1:])
+        opens_side = np.r_[True, lowest_cell[1:] != lowest_cell[:-1]]
+        left = running[:, 1:] - running.take(
+            np.maximum.accumulate(opens_side * np.arange(len(cells))), axis=1
+        )
+        totals = histograms[:, :, : self.starts[1]].sum(axis=2)
+        right = totals.take(node, axis=1) - left
         with np.errstate(divide="ignore", invalid="ignore"):
             contrast = left[-1] / left[-2] - right[-1] / right[-2]
             gains = contrast * contrast * (left[-2] * right[-2]) / (left[-2] + right[-2])
-        gains[np.minimum(left[0], right[0]) < min_leaf_rows] = 0
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        return Splits(best, gains[nodes, best], left[:, nodes, best], right[:, nodes, best])
+        gains = np.where(np.minimum(left[0], right[0]) < min_leaf_rows, 0, gains)
+        firsts = np.searchsorted(node, np.arange(n_nodes))
+        winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts).take(node))
+        best = winners[np.searchsorted(winners, firsts)]
+        return Splits(cells[best] % self.size, gains[best], left[:, best], right[:, best])
 
 
 def quantile_edges(rows: DataFrame, names: Sequence[str], n_folds: int) -> list[dict[str, list]]:

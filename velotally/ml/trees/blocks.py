@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 import pickle
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import accumulate
-from typing import Any, NamedTuple
+from itertools import accumulate, chain
+from typing import Any, NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +34,29 @@ MIN_PARTITIONS = 2
 # No task adds up more partial sums than this; beyond it, sums pass through further shuffles.
 FAN_IN = 32
 
-_MESSAGE = pa.schema([("key", pa.int32()), ("sender", pa.int32()), ("content", pa.binary())])
-_MESSAGE_TYPE = "key int, sender int, content binary"
+_MESSAGE = pa.schema([("key", pa.int32()), ("part", pa.int32()), ("content", pa.binary())])
+_MESSAGE_TYPE = "key int, part int, content binary"
 
 Sums = dict[Hashable, np.ndarray]
 
 
 class TrainingSet(NamedTuple):
-    """One fold's training rows in summary.
-
-    Labels and everything subtracted from them are kept at whole multiples of ``unit``, a power of
-    two far below any meaningful difference. Their sums are then exact in floating point, up to
-    about 10^8 rows, so the trees do not depend on partitioning or on the order of addition.
-    """
+    """One fold's training rows in summary; ``label_size`` is the mean absolute label."""
 
     bins: Bins
     n_rows: int
     mean_label: float
-    unit: float
+    label_size: float
 
     def snap(self, amounts: np.ndarray | float) -> np.ndarray:
-        return np.trunc(amounts / self.unit) * self.unit
+        """Cut amounts to whole multiples of a power of two, far below any meaningful difference.
+
+        This is done to labels and to everything subtracted from them. Their sums are then exact in
+        floating point, up to about 10^8 rows, so that the trees depend neither on partitioning nor
+        on the order of addition.
+        """
+        unit = 2.0 ** (math.frexp(self.label_size * min(self.n_rows, 2**26))[1] - 46)
+        return np.trunc(amounts / unit) * unit
 
 
 class Block(NamedTuple):
@@ -65,42 +67,65 @@ class Block(NamedTuple):
     row_hashes: np.ndarray
 
 
-def _message(key: int, content: Any, sender: int = 0) -> pa.RecordBatch:
-    return pa.record_batch([[key], [sender], [pickle.dumps(content)]], schema=_MESSAGE)
+class Learner(Protocol):
+    """One model's or tree's part in a pass over the blocks of its ``fold``."""
 
+    fold: int
 
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["content"])
+    def measure(self, block: Any) -> Iterable[tuple[Hashable, Any]]:
+        """What a block contributes, as named pieces."""
+
+    def decide(self, pieces: Any) -> Any:
+        """A small result from the pieces of all blocks."""
+
+
+def _freeze(content: Any) -> bytes:
+    plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
+    return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
 
 
-def _add_into(sums: Sums, name: Hashable, amounts: np.ndarray) -> None:
-    if name in sums:
-        sums[name] += amounts
-    else:
-        sums[name] = amounts
+def _thaw(frozen: bytes) -> Any:
+    return pickle.loads(pa.decompress(memoryview(frozen)[8:], int.from_bytes(frozen[:8]), "lz4"))
 
 
-def _without_zeros(sums: Sums) -> dict:
-    """Most cells of a small node's histogram are empty, and need not be shuffled."""
-    filled = {name: amounts != 0 for name, amounts in sums.items()}
-    return {
-        name: (mask.shape, np.packbits(mask), sums[name].take(np.flatnonzero(mask)))
-        for name, mask in filled.items()
-    }
+def _message(content: Any, key: int = 0, part: int = 0) -> pa.RecordBatch:
+    return pa.record_batch([[key], [part], [_freeze(content)]], schema=_MESSAGE)
 
 
-def _total(messages: pa.Table) -> Sums:
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    return (_thaw(cell.as_py()) for batch in batches for cell in batch["content"])
+
+
+def _total(pieces: Iterable[tuple[Hashable, np.ndarray]]) -> Sums:
     sums: Sums = {}
-    for content in _contents(messages.to_batches()):
-        for name, (shape, filled, amounts) in content.items():
-            if name not in sums:
-                sums[name] = np.zeros(shape)
-            sums[name].ravel()[np.flatnonzero(np.unpackbits(filled).view(bool))] += amounts
+    for name, amounts in pieces:
+        if name in sums:
+            sums[name] += amounts
+        else:
+            sums[name] = amounts.astype(float, copy=False)
     return sums
 
 
+def _narrowed(sums: Sums) -> list[tuple[Hashable, np.ndarray]]:
+    """The sums for shuffling: in single precision wherever that loses nothing."""
+    narrow = ((name, amounts.astype(np.float32)) for name, amounts in sums.items())
+    return [(name, a if np.array_equal(a, sums[name]) else sums[name]) for name, a in narrow]
+
+
+def _per_group(function: Callable[[int, int, Iterator[Any]], Any]) -> Callable:
+    """Adapt a function of a group's key, part and contents for ``applyInArrow``."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        key, part = group["key"][0].as_py(), group["part"][0].as_py()
+        return pa.table(_message(function(key, part, _contents(group.to_batches())), key, part))
+
+    return apply
+
+
 @dataclass(frozen=True)
 class Blocks:
+    """A frame with one block per row. A partition has up to about ``PARTITION_ROWS`` of one fold."""
+
     frame: DataFrame
     n_partitions: int
 
@@ -115,77 +140,82 @@ class Blocks:
 
     def map(self, function: Callable[[Any], Any]) -> Blocks:
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_message(0, function(block)) for block in _contents(batches))
+            return (_message(function(block)) for block in _contents(batches))
 
         return replace(self, frame=self.frame.mapInArrow(apply, _MESSAGE_TYPE))
 
-    def add_up(
-        self,
-        n_keys: int,
-        measure: Callable[[Any], Iterable[tuple[int, Hashable, np.ndarray]]],
-        decide: Callable[[int, Sums], Any],
-    ) -> dict[int, Any]:
-        """Sum the ``(key, name, array)`` that blocks yield, and ``decide`` on each key's sums."""
-
-        def measure_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = defaultdict(dict)
-            for block in _contents(batches):
-                for key, name, amounts in measure(block):
-                    _add_into(sums[key], name, amounts)
-            sender = TaskContext.get().partitionId()
-            return (_message(key, _without_zeros(sums[key]), sender) for key in sums)
-
-        def relay(messages: pa.Table) -> pa.Table:
-            key, sender = messages["key"][0].as_py(), messages["sender"][0].as_py()
-            return pa.table(_message(key, _without_zeros(_total(messages)), sender))
-
-        messages = self.frame.mapInArrow(measure_partition, _MESSAGE_TYPE)
-        n_senders = self.n_partitions
-        while n_senders > FAN_IN:
-            n_senders = math.ceil(n_senders / FAN_IN)
+    def add_up(self, learners: Sequence[Learner]) -> list[Any]:
+        """Each learner's decision on the ``Sums`` of the arrays that it measures."""
+        frozen = [(learner.fold, _freeze(learner)) for learner in learners]
+
+        def measure(learner: Learner, blocks: list) -> Iterator[tuple[int, Any]]:
+            sums = _total(chain.from_iterable(map(learner.measure, blocks)))
+            yield TaskContext.get().partitionId(), _narrowed(sums)
+
+        def relay(key: int, part: int, contents: Iterator) -> Any:
+            return _narrowed(_total(chain.from_iterable(contents)))
+
+        def decide(key: int, part: int, contents: Iterator) -> Any:
+            return _thaw(frozen[key][1]).decide(_total(chain.from_iterable(contents)))
+
+        messages, n_parts = self._messages(frozen, measure), self.n_partitions
+        while n_parts > FAN_IN:
+            n_parts = math.ceil(n_parts / FAN_IN)
             messages = (
-                messages.withColumn("sender", (F.col("sender") / FAN_IN).cast("int"))
-                .groupBy("key", "sender")
-                .applyInArrow(relay, _MESSAGE_TYPE)
+                messages.withColumn("part", (F.col("part") / FAN_IN).cast("int"))
+                .groupBy("key", "part")
+                .applyInArrow(_per_group(relay), _MESSAGE_TYPE)
             )
-        return self._reduce(messages, n_keys, 1, lambda key, group: decide(key, _total(group)))
-
-    def regroup(
-        self,
-        n_keys: int,
-        n_rows: int,
-        deal: Callable[[Any], Iterable[tuple[int, tuple[np.ndarray, ...]]]],
-        decide: Callable[..., Any],
-    ) -> dict[int, Any]:
-        """Shuffle about ``n_rows`` rows, dealt as ``(key, columns)``, and ``decide`` per key.
-
-        The caller must know that the rows of one key fit in a task.
-        """
+        decisions = (
+            messages.repartitionById(min(len(learners), self._cores), "key")
+            .groupBy("key")
+            .applyInArrow(_per_group(decide), _MESSAGE_TYPE)
+            .toArrow()
+        )
+        return list(_contents(decisions.sort_by("key").to_batches()))
 
-        def deal_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_message(*piece) for block in _contents(batches) for piece in deal(block))
+    def regroup(self, learners: Sequence[Learner], n_rows: int) -> Iterator[tuple[int, Any]]:
+        """Shuffle about ``n_rows`` rows, which learners measure as ``(parcel number, columns)``.
+
+        Yields a learner's index and its decision on ``(parcel number, columns)`` for each parcel.
+        Learners must know that the rows of a parcel fit in one task.
+        """
+        frozen = [(learner.fold, _freeze(learner)) for learner in learners]
 
-        def decide_on_rows(key: int, group: pa.Table) -> Any:
-            return decide(key, *map(np.concatenate, zip(*_contents(group.to_batches()))))
+        def joined(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+            return list(map(np.concatenate, zip(*pieces)))
 
-        messages = self.frame.mapInArrow(deal_partition, _MESSAGE_TYPE)
-        return self._reduce(messages, n_keys, n_rows // PARTITION_ROWS, decide_on_rows)
+        def measure(learner: Learner, blocks: list) -> Iterator[tuple[int, Any]]:
+            parcels = defaultdict(list)
+            for part, columns in chain.from_iterable(map(learner.measure, blocks)):
+                parcels[part].append(columns)
+            return ((part, joined(pieces)) for part, pieces in parcels.items())
 
-    def _reduce(
-        self, messages: DataFrame, n_keys: int, min_tasks: int, decide: Callable
-    ) -> dict[int, Any]:
-        def reduce_group(group: pa.Table) -> pa.Table:
-            key = group["key"][0].as_py()
-            return pa.table(_message(key, decide(key, group)))
+        def decide(key: int, part: int, contents: Iterator) -> Any:
+            return _thaw(frozen[key][1]).decide((part, joined(contents)))
 
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
         decisions = (
-            messages.repartitionById(min(n_keys, max(cores, min_tasks)), "key")
-            .groupBy("key")
-            .applyInArrow(reduce_group, _MESSAGE_TYPE)
+            self._messages(frozen, measure)
+            .repartition(max(self._cores, n_rows // PARTITION_ROWS), "key", "part")
+            .groupBy("key", "part")
+            .applyInArrow(_per_group(decide), _MESSAGE_TYPE)
             .toArrow()
         )
-        return dict(zip(decisions["key"].to_pylist(), _contents(decisions.to_batches())))
+        return zip(decisions["key"].to_pylist(), _contents(decisions.to_batches()))
+
+    @property
+    def _cores(self) -> int:
+        return self.frame.sparkSession.sparkContext.defaultParallelism
+
+    def _messages(self, frozen: Sequence[tuple[int, bytes]], measure: Callable) -> DataFrame:
+        def per_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = list(_contents(batches))
+            for key, (fold, learner) in enumerate(frozen):
+                if blocks and blocks[0].fold == fold:
+                    for part, content in measure(_thaw(learner), blocks):
+                        yield _message(content, key, part)
+
+        return self.frame.mapInArrow(per_partition, _MESSAGE_TYPE)
 
 
 def bin_rows(
@@ -221,10 +251,8 @@ def _describe(rows: DataFrame, features: FeatureSet, n_folds: int) -> list[Train
         categories = {name: sorted(set(seen[name])) for name in features.categorical}
         require_few_slots(sum(map(len, categories.values())))
         n_rows = int(seen["n_rows"].sum())
-        largest_sum = (seen["magnitude"].sum() / n_rows or 1) * min(n_rows, 2**26)
-        unit = 2.0 ** (math.ceil(math.log2(largest_sum)) - 46)
-        mean_label = float(seen["total"].sum() / n_rows)
-        sets.append(TrainingSet(Bins(features, edges, categories), n_rows, mean_label, unit))
+        means = (float(seen[name].sum() / n_rows) for name in ("total", "magnitude"))
+        sets.append(TrainingSet(Bins(features, edges, categories), n_rows, *means))
     return sets
 
 
@@ -245,7 +273,7 @@ def _pack(rows: DataFrame, features: FeatureSet, sets: list[TrainingSet]) -> Blo
         held_out = batch["is_held_out"].to_numpy(zero_copy_only=False)
         for side in np.unique(held_out).tolist():
             part = held_out == side
-            yield _message(0, Block(fold, side, codes[part], labels[part], hashes[part]))
+            yield _message(Block(fold, side, codes[part], labels[part], hashes[part]))
 
     def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = []
