@@ -16,9 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from velotally.session import build_session
 from velotally.sources.schemas import SOURCE_TABLES
 
 
+def start_session() -> SparkSession:
+    """The zone has clock changes, so any accidental use of it shows in the results."""
+    spark = build_session(
+        "local[*]",
+        {
+            "spark.driver.memory": "2g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "Europe/Brussels",
+            "spark.ui.showConsoleProgress": "false",
+        },
+    )
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def data_folder(name: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 

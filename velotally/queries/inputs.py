@@ -60,10 +60,10 @@ SITE_HOURS_SQL = f"""
 SELECT * EXCLUDE (n_readings) FROM ({HOURLY_COUNTS_SQL}) JOIN sites USING (site_id)"""
 
 WEATHER_WITHOUT_NAN_SQL = """
-nullif(temperature_2m, 'NaN'::DOUBLE) AS temperature_2m,
-nullif(precipitation, 'NaN'::DOUBLE) AS precipitation,
-nullif(wind_speed_10m, 'NaN'::DOUBLE) AS wind_speed_10m,
-nullif(cloud_cover, 'NaN'::DOUBLE) AS cloud_cover"""
+if(isnan(temperature_2m), NULL, temperature_2m) AS temperature_2m,
+if(isnan(precipitation), NULL, precipitation) AS precipitation,
+if(isnan(wind_speed_10m), NULL, wind_speed_10m) AS wind_speed_10m,
+if(isnan(cloud_cover), NULL, cloud_cover) AS cloud_cover"""
 
 WEATHER_HOURS_SQL = f"""
 SELECT h.*, {WEATHER_WITHOUT_NAN_SQL} FROM ({SITE_HOURS_SQL}) h LEFT JOIN weather USING (ts)"""

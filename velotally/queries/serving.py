@@ -84,7 +84,7 @@ RUN_LEADERBOARD_SQL = """
 SELECT *, rank = 1 AND coalesce(NOT isnan(test_mae), false) AS is_best
 FROM (SELECT experiment, (row_number() OVER (
                  PARTITION BY experiment
-                 ORDER BY nullif(test_mae, 'NaN'::DOUBLE) NULLS LAST, started_at DESC, run_id
+                 ORDER BY if(isnan(test_mae), NULL, test_mae) NULLS LAST, started_at DESC, run_id
              ))::INT AS rank,
              run_id, model_family, cv_mae, test_mae, test_rmse, test_r2
       FROM model_runs)"""
@@ -140,9 +140,9 @@ def scenario_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCENARIO_ROWS_SQL = f"""
-SELECT scenario_id, coalesce(nullif(temperature_2m, 'NaN'::DOUBLE), 15) AS temperature_2m,
-       coalesce(nullif(precipitation, 'NaN'::DOUBLE), 0) AS precipitation,
-       coalesce(nullif(wind_speed_10m, 'NaN'::DOUBLE), 10) AS wind_speed_10m,
+SELECT scenario_id, coalesce(if(isnan(temperature_2m), NULL, temperature_2m), 15) AS temperature_2m,
+       coalesce(if(isnan(precipitation), NULL, precipitation), 0) AS precipitation,
+       coalesce(if(isnan(wind_speed_10m), NULL, wind_speed_10m), 10) AS wind_speed_10m,
        50::DOUBLE AS cloud_cover, coalesce(lat, 51.0) AS lat, coalesce(lon, 4.5) AS lon,
        sin(2 * pi() * coalesce(day_of_week, 2) / 7) AS day_of_week_sin,
        cos(2 * pi() * coalesce(day_of_week, 2) / 7) AS day_of_week_cos,

@@ -22,6 +22,8 @@ _SETTINGS = {
     # splitting, and a split of the default size would hold some forty million rows.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Recording the Python call site of every column operation makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -79,12 +79,15 @@ class OutlierFlagsJob(_ReadingsJob):
         self.table.replace_months(_judged(hourly, model))
         model.save(self.tables.spark, self._model_path)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not storage.exists(self.tables.spark, self._model_path):
+            raise RuntimeError("There is no forest yet; call learn with past readings first")
+        super().apply(batch, batch_id)
+
     def _known(self, counts: DataFrame) -> DataFrame:
         return counts.join(self._sites, "site_id", "left_semi")
 
     def _derive(self, counts: DataFrame) -> DataFrame:
-        if not storage.exists(self.tables.spark, self._model_path):
-            raise RuntimeError("There is no forest yet; call learn with past readings first")
         return _judged(self._known(counts), OutlierModel.load(self.tables.spark, self._model_path))
 
 
