@@ -21,7 +21,7 @@ def medium_dir():
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory):
+def odd_dir(spark, tmp_path_factory):
     """Made-up source tables full of the oddities that the schemas allow."""
     folder = tmp_path_factory.mktemp("odd")
     made_up.write_all(folder)

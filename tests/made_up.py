@@ -149,6 +149,7 @@ def calendar_spans() -> list[dict]:
         ("Festival", "2024-03-31", "2024-03-31"),
         ("backwards", "2020-03-14", "2020-03-13"),
         ("works", "2024-04-01", None),
+        ("almost forever", "2021-06-01", "9998-12-31"),
         ("long ago", "1999-01-01", "2019-12-31"),
     ]
     return [

@@ -47,4 +47,5 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     partitions = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return frame.repartition(partitions, *keys)
+    # Spark would drop a repartitioning that repeats the one before it, and then coalesce that.
+    return frame.repartition(partitions, F.xxhash64(*keys))

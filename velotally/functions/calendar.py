@@ -68,10 +68,10 @@ def easter_sunday(year: Column) -> Column:
     lunar_year = F.pmod(year, 19)
     drift = F.floor((3 * century + 3) / 4) - F.floor((8 * century + 13) / 25)
     days = F.pmod(19 * lunar_year + 15 + drift, 30)
-    latest = F.when(lunar_year > 10, 27).otherwise(28)
-    after_equinox = F.when(days > latest, days - 1).otherwise(days)
-    full_moon = F.date_add(F.make_date(year, F.lit(3), F.lit(21)), after_equinox.cast("int"))
-    return F.next_day(full_moon, "Sun")
+    # Day 29 always counts as 28, and day 28 as 27 in the last eight years of the lunar cycle.
+    corrected = constant([[*range(29), 28], [*range(28), 27, 28]], "array<array<int>>")
+    after_equinox = corrected[(lunar_year > 10).cast("int")][days]
+    return F.next_day(F.date_add(F.make_date(year, F.lit(3), F.lit(21)), after_equinox), "Sun")
 
 
 def is_holiday(day: Column) -> Column:
@@ -88,8 +88,7 @@ def period_label(
     A period ends at the midnight that *starts* its last day, unless ``whole_end_day`` is set.
     """
     moment = (F.to_date(ts) if whole_end_day else ts).cast("timestamp_ntz")
-    label = F.lit(NO_PERIOD)
-    for period in periods:
-        holds = moment.between(wall_clock(period.first_day), wall_clock(period.last_day))
-        label = F.when(holds, period.label).otherwise(label)
-    return label
+    label = F.when(moment.isNull(), NO_PERIOD)
+    for name, first_day, last_day in reversed(periods):
+        label = label.when(moment.between(wall_clock(first_day), wall_clock(last_day)), name)
+    return label.otherwise(NO_PERIOD)

@@ -1,4 +1,4 @@
-"""Missing values and constants."""
+"""Missing values, constants and small arrays."""
 
 from __future__ import annotations
 
@@ -36,6 +36,14 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def array_sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
 def grouped_digits(value: Column | str) -> Column:
     """A whole number as text such as ``1,234,567``, in any locale."""
     return F.format_number(value, 0)

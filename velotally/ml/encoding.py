@@ -55,29 +55,24 @@ class Encoding:
     def terms(self) -> list[str]:
         return term_names(self.features, self.categories)
 
-    def z_scores(self) -> list[Column]:
-        return [
-            (F.col(name) - mean) / scale
-            for name, mean, scale in zip(self.features.numeric, self.means, self.scales)
-        ]
+    def z_scores(self) -> Column:
+        means, scales = (constant(values, "array<double>") for values in (self.means, self.scales))
+        numbers = F.array(*self.features.numeric).cast("array<double>")
+        return F.transform(numbers, lambda value, index: (value - means[index]) / scales[index])
 
     def one_hot(self, name: str) -> Column:
         """One slot per training value; all zeros for any other."""
         values = self.categories[name]
-        place = F.coalesce(F.array_position(constant(values, "array<string>"), F.col(name)), F.lit(0))
+        place = F.array_position(constant(values, "array<string>"), F.col(name)).cast("int")
         # A window slides over a lone 1 between zeros; at place 0 it has just moved past the 1.
         zeros = [0.0] * len(values)
         strip = constant([*zeros, 1.0, *zeros], "array<double>")
-        return F.slice(strip, (len(values) + 2 - place).cast("int"), len(values))
+        return F.slice(strip, len(values) + 2 - F.coalesce(place, F.lit(0)), len(values))
 
     def encoded(self) -> Column:
         """All ``terms`` of a row as an array of doubles."""
-
-        def doubles(columns: Sequence[Column | str]) -> Column:
-            return F.array(*columns).cast("array<double>")
-
-        slots = map(self.one_hot, self.features.categorical)
-        return F.concat(doubles(self.z_scores()), *slots, doubles(self.features.flags))
+        flags = F.array(*self.features.flags).cast("array<double>")
+        return F.concat(self.z_scores(), *map(self.one_hot, self.features.categorical), flags)
 
 
 class Encoder(StoredModel):

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.values import is_finite
 from velotally.operators.cleaning import HOUR_KEY
 from velotally.operators.enrichment import CYCLES, RUSH_FLAGS, with_day_calendar, with_hour_calendar
 from velotally.operators.rollups import DAY_KEY, obs_date
@@ -45,15 +42,17 @@ class FeatureSet:
     def columns(self) -> list[str]:
         return list(dict.fromkeys([*self.keys, *self.inputs, self.label]))
 
-    def _usable(self) -> list[Column]:
-        return [*map(is_finite, self.numeric), *map(F.isnotnull, self.categorical + self.flags)]
+    def _usable(self) -> list[str]:
+        """SQL text, since building these column by column costs a JVM call for each operation."""
+        finite = (f"coalesce(abs(`{name}`) < double('Infinity'), false)" for name in self.numeric)
+        return [*finite, *(f"`{name}` IS NOT NULL" for name in self.categorical + self.flags)]
 
     def is_complete(self) -> Column:
         """Whether no input is null, NaN or infinite."""
-        return reduce(operator.and_, self._usable())
+        return F.expr(" AND ".join(self._usable()))
 
     def n_missing(self) -> Column:
-        return sum((~usable).cast("int") for usable in self._usable())
+        return F.expr(" + ".join(f"if({usable}, 0, 1)" for usable in self._usable()))
 
 
 DAILY_FEATURES = FeatureSet(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import accumulate
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -13,30 +13,33 @@ from pyspark.sql import functions as F
 
 from velotally.frames import small_table
 from velotally.functions.times import month_start
-from velotally.functions.values import constant
+from velotally.functions.values import constant, dot
 from velotally.ml.base import Regressor, StoredModel
 from velotally.ml.encoding import Encoding
 from velotally.ml.features import FeatureSet, slot_name
 from velotally.ml.metrics import errors, mean_absolute_error, root_mean_squared_error
 from velotally.ml.moments import Moments, moments_by
 
-# A linear model on the raw inputs, with the scaling folded into its weights.
-_FORMULA_TYPE = """struct<
-    offset: double, slopes: array<double>, effects: array<map<string, double>>>"""
 
+class Formula(NamedTuple):
+    """A linear model on the raw inputs, with the scaling folded in.
 
-def _with_prediction(rows: DataFrame, features: FeatureSet) -> DataFrame:
-    """Replace each row's ``_formula`` by its value."""
-    slopes = (
-        f"_formula.slopes[{index}] * double(`{name}`)"
-        for index, name in enumerate(features.numeric + features.flags)
-    )
-    effects = (
-        f"coalesce(try_element_at(_formula.effects[{index}], `{name}`), 0D)"
+    It has a slope for each number and flag, and for each category the effect of every value.
+    """
+
+    offset: float
+    slopes: list[float]
+    effects: list[dict[str, float]]
+
+
+_EFFECTS_TYPE = "array<map<string, double>>"
+
+
+def _category_effects(effects: Column, features: FeatureSet) -> list[Column]:
+    return [
+        F.coalesce(F.try_element_at(effects[index], name), F.lit(0.0))
         for index, name in enumerate(features.categorical)
-    )
-    prediction = F.expr(" + ".join(["_formula.offset", *slopes, *effects]))
-    return rows.withColumn("prediction", prediction).drop("_formula")
+    ]
 
 
 class RidgeModel(StoredModel):
@@ -53,21 +56,22 @@ class RidgeModel(StoredModel):
     def term_importances(self) -> dict[str, float]:
         return {term: abs(weight) for term, weight in self.weights.items()}
 
-    def formula(self) -> dict[str, Any]:
+    def formula(self) -> Formula:
         encoding, features = self.encoding, self.encoding.features
         slopes = [self.weights[n] / scale for n, scale in zip(features.numeric, encoding.scales)]
-        return {
-            "offset": self.intercept - float(np.dot(slopes, encoding.means)),
-            "slopes": slopes + [self.weights[name] for name in features.flags],
-            "effects": [
-                {value: self.weights[slot_name(name, value)] for value in encoding.categories[name]}
-                for name in features.categorical
-            ],
-        }
+        effects = [
+            {value: self.weights[slot_name(name, value)] for value in encoding.categories[name]}
+            for name in features.categorical
+        ]
+        offset = self.intercept - float(np.dot(slopes, encoding.means))
+        return Formula(offset, slopes + [self.weights[name] for name in features.flags], effects)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        formula = constant(self.formula(), _FORMULA_TYPE)
-        return _with_prediction(dataset.withColumn("_formula", formula), self.encoding.features)
+        features, (offset, slopes, effects) = self.encoding.features, self.formula()
+        sloped = zip(features.numeric + features.flags, slopes)
+        linear = " + ".join([f"{offset!r}D", *(f"{s!r}D * double(`{name}`)" for name, s in sloped)])
+        looked_up = _category_effects(constant(effects, _EFFECTS_TYPE), features)
+        return dataset.withColumn("prediction", sum(looked_up, F.expr(linear)))
 
     def state(self) -> dict[str, Any]:
         return {
@@ -106,11 +110,11 @@ class Ridge(Regressor):
     def fit_folds(
         cls, candidates: Sequence[Ridge], rows: DataFrame, n_folds: int
     ) -> list[list[RidgeModel]]:
-        segment = F.col("segment")
-        segments = dict(moments_by(rows.where(segment < n_folds), candidates[0].features, segment))
-        if len(segments) < n_folds:
+        segments = dict(moments_by(rows, candidates[0].features, F.col("segment")))
+        if not segments.keys() >= set(range(n_folds)):
             raise ValueError("There are no training rows")
-        return [[c.solve(moments) for c in candidates] for moments in accumulate(segments.values())]
+        folds = accumulate(segments[fold] for fold in range(n_folds))
+        return [[ridge.solve(moments) for ridge in candidates] for moments in folds]
 
 
 def monthly_backtest(rows: DataFrame, ridge: Ridge | None = None) -> DataFrame:
@@ -120,20 +124,22 @@ def monthly_backtest(rows: DataFrame, ridge: Ridge | None = None) -> DataFrame:
     rows meet their month's formula.
     """
     ridge = ridge or Ridge()
-    month = month_start("obs_date")
+    features, month = ridge.features, month_start("obs_date")
     formulas, history = [], None
-    for start, moments in moments_by(rows, ridge.features, month):
+    for start, moments in moments_by(rows, features, month):
         if history:
-            formulas.append((start, history.n_rows, ridge.solve(history).formula()))
+            formulas.append((start, history.n_rows, *ridge.solve(history).formula()))
         history = history + moments if history else moments
-    models = small_table(
-        rows.sparkSession, formulas, f"month_start date, n_train bigint, _formula {_FORMULA_TYPE}"
-    )
-    error = errors(ridge.features.label)
+    schema = f"""
+        month_start date, n_train bigint, offset double, slopes array<double>,
+        effects {_EFFECTS_TYPE}"""
+    sloped = F.array(*(F.col(name).cast("double") for name in features.numeric + features.flags))
+    linear = F.col("offset") + dot(F.col("slopes"), sloped)
+    error = errors(features.label)
     return (
         rows.withColumn("month_start", month)
-        .join(models, "month_start")
-        .transform(_with_prediction, ridge.features)
+        .join(small_table(rows.sparkSession, formulas, schema), "month_start")
+        .withColumn("prediction", sum(_category_effects(F.col("effects"), features), linear))
         .groupBy("month_start", "n_train")
         .agg(
             F.count("*").alias("n_test"),

@@ -84,14 +84,16 @@ def temperature_sweep(
     swept = spread(_question_rows(questions, centroids), "question").withColumn(
         "temperature_2m", F.explode(constant(list(temperatures), "array<double>"))
     )
-    answers = (
+    curves = (
         model.transform(swept)
         .groupBy("question", "temperature_2m")
         .agg(F.avg("prediction").alias("avg_prediction"))
+        .groupBy("question")
+        .agg(F.collect_list(F.struct("temperature_2m", "avg_prediction")).alias("curve"))
     )
-    is_current = (F.col("temperature_2m") == F.col("own_temperature")).alias("is_current")
     return (
-        questions.select("scenario_id", "own_temperature", "question")
-        .join(answers, "question")
-        .select("scenario_id", "temperature_2m", "avg_prediction", is_current)
+        questions.join(curves, "question")
+        .select("scenario_id", "own_temperature", F.inline("curve"))
+        .withColumn("is_current", F.col("temperature_2m") == F.col("own_temperature"))
+        .drop("own_temperature")
     )

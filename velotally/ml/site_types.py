@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions import calendar
-from velotally.functions.values import constant
+from velotally.functions.values import array_sum, constant, dot
 from velotally.storage import materialize
 
 _HOURS = range(24)
@@ -25,24 +25,16 @@ def weekday_shapes(hourly: DataFrame) -> DataFrame:
         .agg(F.avg("volume").alias("mean"))
         .groupBy("site_id")
         .agg(means.alias("means"))
-        .withColumn("total", _sum(F.col("means")))
+        .withColumn("total", array_sum("means"))
         .where((F.size("means") == len(_HOURS)) & (F.col("total") > 0))
         .select("site_id", F.transform("means", lambda mean: mean / F.col("total")).alias("profile"))
     )
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def _vector(values: np.ndarray) -> Column:
     return constant(values.astype(float).tolist(), "array<double>")
 
 
-def _along(direction: np.ndarray) -> Column:
-    return _sum(F.zip_with("profile", _vector(direction), lambda share, weight: share * weight))
-
-
 def _per_hour(aggregate: str) -> Column:
     return F.expr("array(" + ", ".join(f"{aggregate}(profile[{hour}])" for hour in _HOURS) + ")")
 
@@ -63,7 +55,7 @@ def _two_means(shapes: DataFrame) -> tuple[Column, dict[bool, np.ndarray]]:
     centres = _centres(shapes, side)
     while len(centres) == 2:
         gap = centres[True] - centres[False]
-        side = _along(gap) > float(gap @ (centres[True] + centres[False]) / 2)
+        side = dot("profile", _vector(gap)) > float(gap @ (centres[True] + centres[False]) / 2)
         before, centres = centres, _centres(shapes, side)
         if all(np.abs(centre - before[key]).max() < _SETTLED for key, centre in centres.items()):
             break
@@ -80,8 +72,8 @@ def site_types(hourly: DataFrame) -> DataFrame:
     squares = F.zip_with("profile", own_centre, lambda share, mean: (share - mean) ** 2)
     return shapes.withColumns(
         {
-            "rush_share": _along(_IS_RUSH),
+            "rush_share": dot("profile", _vector(_IS_RUSH)),
             "site_type": F.when(side == busier, "commuter").otherwise("leisure"),
-            "distance": F.sqrt(_sum(squares)),
+            "distance": F.sqrt(array_sum(squares)),
         }
     )

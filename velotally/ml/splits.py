@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from fractions import Fraction
 from itertools import accumulate
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.operators.ordering import number_rows, site_order
+from velotally.sources.tables import Tables
 
 TRAIN_SHARE = 0.8
 N_FOLDS = 5
@@ -65,6 +66,11 @@ class Split:
     def test(self) -> DataFrame:
         return self.rows.where(~self.is_train)
 
+    def stored(self, target: Tables) -> Split:
+        """Write the sides as the tables ``train`` and ``test``, and return the split over those."""
+        train, test = target.write("train", self.train), target.write("test", self.test)
+        return replace(self, rows=train.unionByName(test))
+
     def summary(self) -> DataFrame:
         side = F.when(self.is_train, "train").otherwise("test").alias("side")
         return self.rows.groupBy(side).agg(

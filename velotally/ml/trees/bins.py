@@ -32,12 +32,11 @@ _CACHED_ROWS = 1024
 
 
 class Splits(NamedTuple):
-    """Per node: the best bin, its fall in squared error, and each statistic on either side."""
+    """Per node: the best bin, its fall in squared error, and ``sides[statistic, side, node]``."""
 
     bin: np.ndarray
     gain: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
+    sides: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -62,19 +61,25 @@ class Bins:
         ]
         return np.cumsum([0, *widths])
 
-    @property
+    @cached_property
     def size(self) -> int:
         return int(self.starts[-1])
 
     @cached_property
     def input_of(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.features.inputs)), np.diff(self.starts))
+        return np.arange(len(self.features.inputs), dtype=np.int16).repeat(np.diff(self.starts))
 
     @cached_property
     def lowest_left(self) -> np.ndarray:
         """A split at bin ``b`` sends the bins from ``lowest_left[b]`` through ``b`` to the left."""
         is_category = np.isin(self.features.inputs, self.features.categorical)[self.input_of]
-        return np.where(is_category, np.arange(self.size), self.starts[self.input_of])
+        return np.where(is_category, range(self.size), self.starts[self.input_of]).astype(np.int16)
+
+    def sides(self, splits: np.ndarray) -> np.ndarray:
+        """Which bins go left and which go right, as ``[side, split, bin]``."""
+        every, splits = np.arange(self.size, dtype=np.int16), splits.astype(np.int16)[:, None]
+        left = (self.lowest_left[splits] <= every) & (every <= splits)
+        return np.array([left, (self.input_of[splits] == self.input_of) & ~left])
 
     def term_of(self, split: int) -> str:
         """The encoded column that a split tests."""
@@ -116,27 +121,29 @@ class Bins:
         Every node must have rows. One that has no allowed split gets a gain of 0, and ties go to
         the lowest bin.
         """
-        n_statistics, n_nodes, _ = histograms.shape
         # Only a bin that holds rows can end a side, and a small node has few of those.
-        cells = np.flatnonzero(histograms[0] > 0)
-        node = cells // self.size
-        lowest_cell = self.lowest_left.take(cells - node * self.size) + node * self.size
-        running = np.zeros((n_statistics, len(cells) + 1))
-        np.cumsum(histograms.reshape(n_statistics, -1).take(cells, axis=1), 1, out=running[:, 1:])
-        opens_side = np.r_[True, lowest_cell[1:] != lowest_cell[:-1]]
-        left = running[:, 1:] - running.take(
-            np.maximum.accumulate(opens_side * np.arange(len(cells))), axis=1
-        )
-        totals = histograms[:, :, : self.starts[1]].sum(axis=2)
-        right = totals.take(node, axis=1) - left
-        with np.errstate(divide="ignore", invalid="ignore"):
-            contrast = left[-1] / left[-2] - right[-1] / right[-2]
-            gains = contrast * contrast * (left[-2] * right[-2]) / (left[-2] + right[-2])
-        gains = np.where(np.minimum(left[0], right[0]) < min_leaf_rows, 0, gains)
-        firsts = np.searchsorted(node, np.arange(n_nodes))
-        winners = np.flatnonzero(gains == np.maximum.reduceat(gains, firsts).take(node))
-        best = winners[np.searchsorted(winners, firsts)]
-        return Splits(cells[best] % self.size, gains[best], left[:, best], right[:, best])
+        (cells,) = (histograms[0] > 0).ravel().nonzero()
+        node_starts = cells.searchsorted(np.arange(histograms.shape[1] + 1) * self.size)
+        firsts, lengths = node_starts[:-1], node_starts[1:] - node_starts[:-1]
+        bins = cells - (np.arange(len(firsts)) * self.size).repeat(lengths)
+        lowest = cells - bins + self.lowest_left.take(bins)
+        side_starts = np.arange(len(cells))
+        side_starts[1:] *= lowest[1:] != lowest[:-1]
+
+        running = np.zeros((len(histograms), len(cells) + 1))
+        for sums, statistic in zip(running, histograms):
+            statistic.take(cells).cumsum(out=sums[1:])
+        left = running[:, 1:] - running.take(np.maximum.accumulate(side_starts), axis=1)
+        whole = histograms[:, :, : self.starts[1]].sum(axis=2).repeat(lengths, axis=1)
+        right = whole - left
+
+        contrast = left[-1] / left[-2] - right[-1] / np.maximum(right[-2], 1)
+        gains = contrast * contrast * (left[-2] * right[-2]) / whole[-2]
+        gains *= np.minimum(left[0], right[0]) >= min_leaf_rows
+        (winners,) = (gains == np.maximum.reduceat(gains, firsts).repeat(lengths)).nonzero()
+        best = winners[winners.searchsorted(firsts)]
+        sides = np.array([left.take(best, axis=1), right.take(best, axis=1)]).swapaxes(0, 1)
+        return Splits(bins[best], gains[best], sides)
 
 
 def quantile_edges(rows: DataFrame, names: Sequence[str], n_folds: int) -> list[dict[str, list]]:
@@ -146,25 +153,25 @@ def quantile_edges(rows: DataFrame, names: Sequence[str], n_folds: int) -> list[
     partitioning. Values are compared in single precision, which merges those that differ by
     rounding alone.
     """
+    values = F.array(*names).cast("array<float>")
     counts = (
-        rows.select("segment", *(F.col(name).cast("float") for name in names))
-        .unpivot("segment", list(names), "input", "value")
+        rows.select("segment", F.posexplode(values).alias("input", "value"))
         .groupBy("segment", "input", "value")
         .count()
         .withColumn("fold", F.explode(F.sequence("segment", F.lit(n_folds - 1))))
         .groupBy("fold", "input", "value")
         .agg(F.sum("count").alias("n_rows"))
     )
-    n_bins = F.when(F.col("input").isin(*COORDINATES), N_COORDINATE_BINS).otherwise(N_BINS)
+    n_bins = F.lit([N_COORDINATE_BINS if name in COORDINATES else N_BINS for name in names])
     middle_share = (F.col("position") + F.col("n_rows") / 2) / F.col("group_size")
     ranges = (
         number_rows(counts, ["value"], ["fold", "input"], weight="n_rows")
-        .groupBy("fold", "input", F.floor(middle_share * n_bins))
+        .groupBy("fold", "input", F.floor(middle_share * F.get(n_bins, "input")))
         .agg(F.array(F.min("value"), F.max("value")).alias("range"))
         .groupBy("fold", "input")
         .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
     )
     edges = [{} for _ in range(n_folds)]
-    for fold, name, bins in ranges.collect():
-        edges[fold][name] = [(top + bottom) / 2 for (_, top), (bottom, _) in pairwise(bins)]
+    for fold, index, bins in ranges.collect():
+        edges[fold][names[index]] = [(top + bottom) / 2 for (_, top), (bottom, _) in pairwise(bins)]
     return edges

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,7 +20,7 @@ from typing import Any, NamedTuple, Protocol
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.frames import collect_at_most
@@ -28,9 +29,8 @@ from velotally.ml.moments import MAX_GROUPS
 from velotally.ml.trees.bins import Bins, quantile_edges
 from velotally.session import ship_package
 
-BLOCK_ROWS = 30_000
+BLOCK_ROWS = 10_000
 PARTITION_ROWS = 1_000_000
-MIN_PARTITIONS = 2
 # No task adds up more partial sums than this; beyond it, sums pass through further shuffles.
 FAN_IN = 32
 
@@ -79,21 +79,22 @@ class Learner(Protocol):
         """A small result from the pieces of all blocks."""
 
 
-def _freeze(content: Any) -> bytes:
+def freeze(content: Any) -> bytes:
+    """A compressed pickle, for passing arrays between the processes of one application."""
     plain = pickle.dumps(content, pickle.HIGHEST_PROTOCOL)
     return len(plain).to_bytes(8) + pa.compress(plain, "lz4", asbytes=True)
 
 
-def _thaw(frozen: bytes) -> Any:
+def thaw(frozen: bytes) -> Any:
     return pickle.loads(pa.decompress(memoryview(frozen)[8:], int.from_bytes(frozen[:8]), "lz4"))
 
 
 def _message(content: Any, key: int = 0, part: int = 0) -> pa.RecordBatch:
-    return pa.record_batch([[key], [part], [_freeze(content)]], schema=_MESSAGE)
+    return pa.record_batch([[key], [part], [freeze(content)]], schema=_MESSAGE)
 
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (_thaw(cell.as_py()) for batch in batches for cell in batch["content"])
+    return (thaw(cell.as_py()) for batch in batches for cell in batch["content"])
 
 
 def _total(pieces: Iterable[tuple[Hashable, np.ndarray]]) -> Sums:
@@ -132,11 +133,12 @@ class Blocks:
     @contextmanager
     def cached(self) -> Iterator[Blocks]:
         """Blocks that an executor takes with it are recomputed, and give the same sums again."""
-        self.frame.persist()
+        # Concurrent fits on equal rows would otherwise share one cache entry, and release it early.
+        own = self.frame.withColumn("owner", F.lit(uuid.uuid4().hex)).persist()
         try:
-            yield self
+            yield replace(self, frame=own)
         finally:
-            self.frame.unpersist()
+            own.unpersist()
 
     def map(self, function: Callable[[Any], Any]) -> Blocks:
         def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +148,7 @@ class Blocks:
 
     def add_up(self, learners: Sequence[Learner]) -> list[Any]:
         """Each learner's decision on the ``Sums`` of the arrays that it measures."""
-        frozen = [(learner.fold, _freeze(learner)) for learner in learners]
+        frozen = [(learner.fold, freeze(learner)) for learner in learners]
 
         def measure(learner: Learner, blocks: list) -> Iterator[tuple[int, Any]]:
             sums = _total(chain.from_iterable(map(learner.measure, blocks)))
@@ -156,7 +158,7 @@ class Blocks:
             return _narrowed(_total(chain.from_iterable(contents)))
 
         def decide(key: int, part: int, contents: Iterator) -> Any:
-            return _thaw(frozen[key][1]).decide(_total(chain.from_iterable(contents)))
+            return thaw(frozen[key][1]).decide(_total(chain.from_iterable(contents)))
 
         messages, n_parts = self._messages(frozen, measure), self.n_partitions
         while n_parts > FAN_IN:
@@ -180,7 +182,7 @@ class Blocks:
         Yields a learner's index and its decision on ``(parcel number, columns)`` for each parcel.
         Learners must know that the rows of a parcel fit in one task.
         """
-        frozen = [(learner.fold, _freeze(learner)) for learner in learners]
+        frozen = [(learner.fold, freeze(learner)) for learner in learners]
 
         def joined(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
             return list(map(np.concatenate, zip(*pieces)))
@@ -192,7 +194,7 @@ class Blocks:
             return ((part, joined(pieces)) for part, pieces in parcels.items())
 
         def decide(key: int, part: int, contents: Iterator) -> Any:
-            return _thaw(frozen[key][1]).decide((part, joined(contents)))
+            return thaw(frozen[key][1]).decide((part, joined(contents)))
 
         decisions = (
             self._messages(frozen, measure)
@@ -211,8 +213,8 @@ class Blocks:
         def per_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks = list(_contents(batches))
             for key, (fold, learner) in enumerate(frozen):
-                if blocks and blocks[0].fold == fold:
-                    for part, content in measure(_thaw(learner), blocks):
+                if own := [block for block in blocks if block.fold == fold]:
+                    for part, content in measure(thaw(learner), own):
                         yield _message(content, key, part)
 
         return self.frame.mapInArrow(per_partition, _MESSAGE_TYPE)
@@ -257,43 +259,38 @@ def _describe(rows: DataFrame, features: FeatureSet, n_folds: int) -> list[Train
 
 
 def _pack(rows: DataFrame, features: FeatureSet, sets: list[TrainingSet]) -> Blocks:
-    """Give each fold its own partitions, in proportion to its rows."""
+    """Deal each fold's rows into blocks by key, and its blocks over partitions of its own.
+
+    Which rows share a block depends on the data alone, not on the size of the cluster.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_partition = min(PARTITION_ROWS, sum(s.n_rows for s in sets) / cores)
-    widths = [max(MIN_PARTITIONS, round(s.n_rows / per_partition)) for s in sets]
-    fold, row_hash = F.col("fold"), F.xxhash64(*features.keys)
-    partition = F.lit([0, *accumulate(widths)])[fold] + F.pmod("row_hash", F.lit(widths)[fold])
-
-    def blocks_of(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batch = pa.concat_batches(batches)
-        fold = batch["fold"][0].as_py()
-        codes = sets[fold].bins.encode([batch[name] for name in features.inputs])
-        labels = sets[fold].snap(batch[features.label].to_numpy())
-        hashes = batch["row_hash"].to_numpy().view(np.uint64)
-        held_out = batch["is_held_out"].to_numpy(zero_copy_only=False)
-        for side in np.unique(held_out).tolist():
-            part = held_out == side
-            yield _message(Block(fold, side, codes[part], labels[part], hashes[part]))
-
-    def pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = []
-        for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= BLOCK_ROWS:
-                yield from blocks_of(waiting)
-                waiting = []
-        if waiting:
-            yield from blocks_of(waiting)
+    n_blocks = [max(2, math.ceil(s.n_rows / BLOCK_ROWS)) for s in sets]
+    widths = [min(n, max(2, round(s.n_rows / per_partition))) for s, n in zip(sets, n_blocks)]
+
+    def of_fold(numbers: list[int]) -> Column:
+        return F.get(F.lit(numbers), "fold")
+
+    def pack(group: pa.Table) -> pa.Table:
+        fold, is_held_out = group["fold"][0].as_py(), group["is_held_out"][0].as_py()
+        codes = sets[fold].bins.encode([group[name] for name in features.inputs])
+        labels = sets[fold].snap(group[features.label].to_numpy())
+        hashes = group["row_hash"].to_numpy().view(np.uint64)
+        return pa.table(_message(Block(fold, is_held_out, codes, labels, hashes)))
 
+    partition = of_fold([0, *accumulate(widths)]) + F.col("block") % of_fold(widths)
     packed = (
         rows.select(
             *features.inputs,
             F.col(features.label).cast("double"),
             "is_held_out",
-            row_hash.alias("row_hash"),
+            F.xxhash64(*features.keys).alias("row_hash"),
             F.explode(F.sequence("segment", F.lit(len(sets) - 1))).alias("fold"),
         )
-        .repartitionById(sum(widths), partition.cast("int"))
-        .mapInArrow(pack_partition, _MESSAGE_TYPE)
+        .withColumn("block", F.pmod("row_hash", of_fold(n_blocks)))
+        .withColumn("partition", partition.cast("int"))
+        .repartitionById(sum(widths), "partition")
+        .groupBy("partition", "fold", "block", "is_held_out")
+        .applyInArrow(pack, _MESSAGE_TYPE)
     )
     return Blocks(packed, sum(widths))

@@ -1,0 +1,166 @@
+"""Boosting trees that grow side by side: what blocks measure for them, and what follows from it."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+from typing import TYPE_CHECKING, NamedTuple
+
+import numpy as np
+
+from velotally.ml.trees.blocks import Sums, TrainingSet
+
+if TYPE_CHECKING:
+    from velotally.ml.trees.boosting import GradientBoosting
+
+TRAINING, HELD_OUT = "training", "held_out"
+
+
+class LearningCurve(NamedTuple):
+    """One side's row count, and its root mean squared error from round 0 on."""
+
+    n_rows: int
+    rmse: list[float]
+
+    def last_round(self, n_rounds: int, patience: int) -> int:
+        """``n_rounds``, or the first round that ends ``patience`` rounds without a new low."""
+        best = 0
+        for number, rmse in enumerate(self.rmse[: n_rounds + 1]):
+            if rmse < self.rmse[best]:
+                best = number
+            if number - best >= patience:
+                return number
+        return n_rounds
+
+
+class TreeGroup:
+    """The trees of some consecutive rounds. They get their ``values`` once they stop growing."""
+
+    def __init__(self, setting: GradientBoosting, data: TrainingSet, n_trees: int):
+        self.setting, self.data, self.depth = setting, data, 0
+        self.routes = np.ones((n_trees, data.bins.size), dtype=np.uint32)
+        self.values = np.zeros((n_trees, setting.max_leaves))
+        self.n_leaves = np.ones(n_trees, dtype=int)
+        self.is_open = np.zeros((n_trees, setting.max_leaves), dtype=bool)
+        self.is_open[:, 0] = True
+        self.rows_per_bin = np.ones(data.bins.size)
+
+    @property
+    def is_growing(self) -> bool:
+        """Whether any leaf may still be split."""
+        return bool(self.is_open.any())
+
+    def _open_leaves(self, stacked: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each growing tree with its open leaves, and their part of histograms over all trees."""
+        start = 0
+        for tree in np.flatnonzero(self.is_open.any(axis=1)).tolist():
+            (leaves,) = self.is_open[tree].nonzero()
+            yield tree, leaves, stacked[..., start : start + len(leaves), :]
+            start += len(leaves)
+
+    def boosted(self, leaves: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """What some trees would leave of these errors if their leaves were fitted to them alone."""
+        for leaf in leaves.astype(np.intp) if self.depth else ():
+            means = np.bincount(leaf, errors) / np.maximum(np.bincount(leaf), 1)
+            errors = errors - self.data.snap(self.setting.learning_rate * means).take(leaf)
+        return errors
+
+    def histograms(
+        self, codes: np.ndarray, leaves: np.ndarray, errors: np.ndarray, typical_error: float
+    ) -> np.ndarray:
+        """Row counts and summed errors by bin, for the open leaves of one tree after another.
+
+        Errors are rounded to about a thousandth of their typical size (Shi et al., 2022). One
+        summation then gives both, with errors before the binary point and counts behind it.
+        """
+        step = 2.0 ** (math.frexp(typical_error)[1] - 11)
+        radix = 2.0 ** len(codes).bit_length()
+        packed = self._sum_by_bin(codes, leaves, np.rint(errors / step) + 1 / radix)
+        sums = np.empty((2, *packed.shape))
+        np.subtract(packed, np.floor(packed, out=sums[1]), out=sums[0])
+        sums *= np.array([radix, step])[:, None, None]
+        return sums
+
+    def _sum_by_bin(self, codes: np.ndarray, leaves: np.ndarray, amounts: np.ndarray) -> np.ndarray:
+        bins = self.data.bins
+        (whole,) = bins.histograms(codes, np.zeros(len(codes)), 1, amounts)
+        stacked = np.empty((self.is_open.sum(), bins.size))
+        for tree, wanted, part in self._open_leaves(stacked):
+            # The largest leaf is what the others leave of the whole, so its rows are skipped.
+            # Any leaf would give the same sums, which is why a glance at some rows may pick it.
+            leaf = leaves[tree]
+            largest = int(np.bincount(leaf[::32]).argmax())
+            (rows,) = (leaf != largest).nonzero()
+            (sums,) = bins.histograms(
+                codes.take(rows, axis=0), leaf.take(rows), self.n_leaves[tree], amounts.take(rows)
+            )
+            sums[largest] = whole - sums.sum(axis=0)
+            part[:] = sums[wanted]
+        return stacked
+
+    def deepen(self, histograms: np.ndarray, taken: np.ndarray) -> None:
+        """Split the most promising open leaves of each tree, given their counts and errors by bin.
+
+        ``taken`` is the mean error per bin that this pass's earlier splits will remove. Without
+        discounting it, all trees would choose the same splits.
+        """
+        setting, snap = self.setting, self.data.snap
+        self.depth += 1
+        due = math.ceil(setting.max_leaves ** min(self.depth / setting.growth_passes, 1))
+        if self.depth == 1:
+            self.rows_per_bin = np.maximum(histograms[0, 0], 1)
+        for tree, leaves, sums in self._open_leaves(histograms):
+            sums[1] -= sums[0] * snap(taken)
+            best = self.data.bins.best_splits(sums, setting.min_leaf_rows)
+            ranked = (-best.gain).argsort(kind="stable")[: max(due - self.n_leaves[tree], 1)]
+            chosen = ranked[best.gain[ranked] > 0]
+            children, sides = self._split(tree, leaves[chosen], best.bin[chosen])
+            n_rows, errors = best.sides[:, :, chosen]
+            steps = snap(setting.learning_rate * (errors / n_rows - errors.sum(0) / n_rows.sum(0)))
+            taken += np.einsum("slb,sl,lb->b", sides, steps, sums[0, chosen]) / self.rows_per_bin
+            self.is_open[tree, leaves] = best.gain > 0
+            self.is_open[tree, children] = n_rows >= 2 * setting.min_leaf_rows
+        is_full = (self.n_leaves == setting.max_leaves) | (self.depth == setting.max_depth)
+        self.is_open[is_full] = False
+
+    def _split(self, tree: int, leaves: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move the right side of some leaves to new ones. Returns each side's leaves and bins."""
+        children = np.array([leaves, self.n_leaves[tree] + np.arange(len(leaves))])
+        old, new = (1 << children[..., None]).astype(np.uint32)
+        left, right = sides = self.data.bins.sides(at)
+        reaches = self.routes[tree] & old != 0
+        moved = (reaches & ~left) * new | (reaches & right) * old
+        self.routes[tree] ^= np.bitwise_or.reduce(moved)
+        self.n_leaves[tree] += len(leaves)
+        return children, sides
+
+    def leaf_sums(self, leaves: np.ndarray, errors: np.ndarray) -> Iterator[tuple]:
+        """Per tree and leaf: rows, summed error, and the rows shared with each earlier leaf."""
+        width = self.setting.max_leaves
+        leaves = leaves.astype(np.intp)
+        earlier = (leaves + width * np.arange(len(leaves))[:, None]) * width
+        yield "squares", np.array([errors @ errors])
+        yield "rows", np.array([np.bincount(leaf, minlength=width) for leaf in leaves])
+        yield "errors", np.array([np.bincount(leaf, errors, width) for leaf in leaves])
+        for tree, leaf in enumerate(leaves):
+            shared = np.bincount((earlier[:tree] + leaf).ravel(), minlength=tree * width * width)
+            yield tree, shared.reshape(tree * width, width)
+
+    def fit_leaves(self, sums: Sums) -> dict[str, LearningCurve]:
+        """Set exact leaf values round by round; returns each side's error before and after each."""
+
+        def remaining(side: str, tree: int) -> np.ndarray:
+            return sums[side, "errors"][tree] - self.values[:tree].ravel() @ sums[side, tree]
+
+        for tree, rows in enumerate(sums[TRAINING, "rows"]):
+            means = remaining(TRAINING, tree) / np.maximum(rows, 1)
+            self.values[tree] = self.data.snap(self.setting.learning_rate * means)
+        curves = {}
+        for side in (TRAINING, HELD_OUT):
+            if (rows := sums.get((side, "rows"))) is not None:
+                trees = enumerate(self.values)
+                falls = [v @ (2 * remaining(side, tree) - rows[tree] * v) for tree, v in trees]
+                squares = np.maximum(sums[side, "squares"] - np.cumsum([0, *falls]), 0)
+                n_rows = int(rows[0].sum())
+                curves[side] = LearningCurve(n_rows, np.sqrt(squares / n_rows).tolist())
+        return curves

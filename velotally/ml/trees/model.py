@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from velotally.ml.base import StoredModel
 from velotally.ml.trees.bins import Bins
+from velotally.ml.trees.blocks import freeze, thaw
 from velotally.session import ship_package
 
 
 class TreeModel(StoredModel):
-    """Scores Arrow batches. Its size depends on its settings, not on the number of rows."""
+    """Scores Arrow batches; incomplete rows get null. Its size is bounded by its settings."""
 
     def __init__(self, bins: Bins):
         super().__init__()
@@ -27,11 +29,13 @@ class TreeModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ship_package(dataset.sparkSession)
-        features = self.bins.features
+        features, frozen = self.bins.features, freeze(self)
 
         @F.arrow_udf("double")
-        def predict(*columns: pa.Array) -> pa.Array:
-            return pa.array(self.predict(self.bins.encode(columns)))
+        def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            model = thaw(frozen)
+            for is_complete, *columns in batches:
+                predictions = model.predict(model.bins.encode(columns))
+                yield pa.array(predictions, mask=~is_complete.to_numpy(zero_copy_only=False))
 
-        prediction = F.when(features.is_complete(), predict(*features.inputs))
-        return dataset.withColumn("prediction", prediction)
+        return dataset.withColumn("prediction", predict(features.is_complete(), *features.inputs))

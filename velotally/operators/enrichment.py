@@ -134,24 +134,34 @@ def with_spans(frame: DataFrame, spans: DataFrame, time: str = "ts") -> DataFram
 
     Adds ``span_id``, ``span_label`` and ``n_spans``. Spans cover whole days, and a null
     ``ends_on`` never ends. They are resolved to one row per day first, which turns a range join
-    into an equi-join that cannot multiply rows. Nothing changes after the last date that any span
-    names, so the day after it stands for all later ones.
+    into an equi-join that cannot multiply rows. A year in which no span starts or ends needs only
+    one such row, and so do all years after the last of those.
     """
-    first, last = F.unix_date("starts_on"), F.unix_date("ends_on")
-    horizon = F.lit((spans.agg(F.max(F.greatest(first, last))).first()[0] or 0) + 1)
-    last = F.coalesce(last, horizon)
+    first_year, last_year = F.year("starts_on"), F.year("ends_on")
+    changes = spans.select(F.explode(F.array(first_year, last_year))).dropna().distinct().collect()
+    eventful = [year for (year,) in changes]
+    horizon = F.lit(max(eventful, default=0) + 1)
+
+    def day_of(year: Column, month: int = 1, day: int = 1) -> Column:
+        return F.make_date(year, F.lit(month), F.lit(day))
+
+    year, day = F.col("year"), F.col("_day")
+    last_stand_in = F.when(year.isin(eventful), day_of(year, 12, 31)).otherwise(day_of(year))
     days = (
-        spans.where(first <= last)
-        .withColumn("_day", F.explode(F.sequence(first, last)))
-        .groupBy("_day")
+        spans.withColumn("year", F.explode(F.sequence(first_year, F.coalesce(last_year, horizon))))
+        .withColumn("_day", F.explode(F.sequence(day_of(year), last_stand_in)))
+        .where(day.between(F.col("starts_on"), F.coalesce("ends_on", day)))
+        .groupBy(day)
         .agg(
             F.max("span_id").alias("span_id"),
             F.max_by("span_label", "span_id").alias("span_label"),
             F.count("*").alias("n_spans"),
         )
     )
+    quiet_year = day_of(F.least(F.year(time), horizon))
+    stand_in = F.when(F.year(time).isin(eventful), F.to_date(time)).otherwise(quiet_year)
     return (
-        frame.withColumn("_day", F.least(F.unix_date(F.to_date(time)), horizon))
+        frame.withColumn("_day", stand_in)
         .join(days, "_day", "left")
         .fillna({"span_label": calendar.NO_PERIOD, "n_spans": 0})
         .drop("_day")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.functions.values import is_present
+from velotally.functions.values import array_sum, is_present
 from velotally.operators.enrichment import (
     CYCLES,
     DAY_PARTS,
@@ -138,7 +138,7 @@ def daily_local_weather(hourly: DataFrame, local: DataFrame, regional: DataFrame
 
     def blended(name: str) -> Column:
         values = F.array_compact(F.col("stand_ins")[name])
-        total = F.aggregate(values, F.coalesce(f"{name}_sum", F.lit(0.0)), lambda a, b: a + b)
+        total = F.coalesce(f"{name}_sum", F.lit(0.0)) + array_sum(values)
         return _daily_weather(name, total, F.coalesce(f"{name}_count", F.lit(0)) + F.size(values))
 
     return (

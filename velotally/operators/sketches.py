@@ -1,40 +1,51 @@
-"""Estimates from mergeable sketches: each task hands on a summary, however large a group is."""
+"""Distributions from mergeable summaries: no task ever holds the rows of a whole group."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.times import month_start
 from velotally.operators.cleaning import countable, start_hour
+from velotally.operators.ordering import number_rows
 
 
-def _quantiles(shares: Mapping[str, float], rank_error: float) -> list[Column]:
-    estimates = F.percentile_approx("volume", list(shares.values()), round(1 / rank_error))
-    return [estimates[index].alias(name) for index, name in enumerate(shares)]
-
+def volume_quantiles(readings: DataFrame) -> DataFrame:
+    """Typical and peak reading volumes per site and (as null) for the network.
 
-def volume_quantiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Typical and peak reading volumes per site and (as null) for the network."""
-    return (
+    Readings take few distinct values, so a frequency table summarises them faster than a quantile
+    sketch does, and without error.
+    """
+    frequencies = (
         countable(readings)
         .where(start_hour(readings).isNotNull())
-        .rollup("site_id")
+        .groupBy("site_id", "volume")
+        .count()
+        .groupingSets([["site_id", "volume"], ["volume"]], "site_id", "volume")
+        .agg(F.sum("count").alias("n_rows"))
+    )
+
+    def quantile(percent: int) -> Column:
+        is_reached = F.col("position") * 100 < F.col("group_size") * percent
+        return F.max(F.when(is_reached, F.col("volume"))).alias(f"p{percent}")
+
+    return (
+        number_rows(frequencies, ["volume"], ["site_id"], weight="n_rows")
+        .groupBy("site_id")
         .agg(
-            F.count("*").alias("n_readings"),
-            *_quantiles({"p50": 0.5, "p90": 0.9, "p99": 0.99}, rank_error),
+            F.sum("n_rows").alias("n_readings"),
+            *map(quantile, (50, 90, 99)),
             F.max("volume").alias("max_volume"),
         )
     )
 
 
 def seasonal_quartiles(daily: DataFrame, rank_error: float = 0.002) -> DataFrame:
-    """Quartiles of daily site volume per municipality and month of the year."""
+    """Quartiles of daily site volume per municipality and month of the year, by sketch."""
+    quartiles = F.percentile_approx("volume", [0.25, 0.5, 0.75], round(1 / rank_error))
     return daily.groupBy("municipality", F.month("obs_date").alias("month")).agg(
         F.count("*").alias("n_rows"),
-        *_quantiles({"q1": 0.25, "median": 0.5, "q3": 0.75}, rank_error),
+        *(quartiles[index].alias(name) for index, name in enumerate(["q1", "median", "q3"])),
     )
 
 

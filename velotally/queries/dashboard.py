@@ -8,6 +8,7 @@ from velotally.operators import selection
 from velotally.operators.cleaning import HOUR_KEY
 from velotally.operators.enrichment import with_day_parts
 from velotally.queries.inputs import SITE_HOURS_SQL, site_hours, source
+from velotally.storage import materialize
 
 _RECENT_HOURS_SQL = f"""
 SELECT * FROM ({SITE_HOURS_SQL}) QUALIFY dense_rank() OVER (ORDER BY year(ts) DESC) <= 3"""
@@ -15,7 +16,7 @@ SELECT * FROM ({SITE_HOURS_SQL}) QUALIFY dense_rank() OVER (ORDER BY year(ts) DE
 
 def filter_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows of the three latest years in the municipality that has the most of them."""
-    hours = site_hours(spark, data_dir).select(*HOUR_KEY, "volume", "municipality")
+    hours = materialize(site_hours(spark, data_dir).select(*HOUR_KEY, "volume", "municipality"))
     return selection.select_hours(hours, *selection.busiest_selection(hours))
 
 

@@ -197,7 +197,7 @@ FROM means m LEFT JOIN means b ON b.site_id = m.site_id AND b.period_label = 'pr
 
 
 def approx_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and peak reading volumes per site and for the network, from sketches."""
+    """Typical and peak reading volumes per site and for the network, to judge counter ranges."""
     return sketches.volume_quantiles(source(spark, data_dir, "readings"))
 
 

@@ -15,6 +15,7 @@ from velotally.queries.inputs import (
     PERIOD_LABEL_SQL,
     daily_split,
     model_rows,
+    scratch_tables,
     source,
 )
 
@@ -36,8 +37,8 @@ WHERE isfinite(temperature_2m) AND isfinite(precipitation) AND isfinite(wind_spe
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training and test side in summary, cut at the 0.8 quantile of the rows' dates."""
-    return daily_split(spark, data_dir).summary()
+    """Store the training and test rows, cut at the 0.8 quantile of dates; summarise both."""
+    return daily_split(spark, data_dir).stored(scratch_tables(spark, "split")).summary()
 
 
 ROWS_WITH_CUTOFF_SQL = f"""

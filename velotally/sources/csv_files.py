@@ -39,12 +39,15 @@ def require_files(spark: SparkSession, folder: str, pattern: str) -> str:
 
 
 def _non_blank(text: DataFrame) -> DataFrame:
-    return text.where(F.col("value").rlike(r"\S"))
+    return text.where(F.trim("value") != "")
 
 
 def _file_name() -> Column:
-    escaped = F.regexp_extract("_metadata.file_path", r"/([^/]++)(/part-[^/]*+)?\z", 1)
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    name, path = F.col("_metadata.file_name"), F.col("_metadata.file_path")
+    folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    escaped = F.when(name.startswith("part-"), folder).otherwise(name)
+    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+    return F.when(path.contains("%"), decoded).otherwise(escaped)
 
 
 def _split(lines: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -79,16 +82,13 @@ def _parse_counts(text: DataFrame) -> DataFrame:
     """Typed count lines. ``set_aside_line`` holds the text of a line that is no reading."""
     schema = StructType.fromDDL(COUNT_FILE)
     lines = _non_blank(text).select(_file_name().alias("source_file"), "value")
-    unusable = (
-        F.col("is_too_long")
-        | _is_unreadable("site_id", "bigint")
-        | _is_unreadable("volume", "double")
-    )
-    return _split(lines, schema.names).select(
-        "source_file",
-        *_typed_fields(schema),
-        F.when(unusable, F.col("value")).alias("set_aside_line"),
-    )
+    lines, typed = _split(lines, schema.names), dict(zip(schema.names, _typed_fields(schema)))
+    unusable = F.col("is_too_long")
+    for name in ("site_id", "volume"):
+        lines, typed[name] = with_column_once(lines, name, typed[name]), F.col(name)
+        unusable |= _field(name).isNotNull() & F.isnull(name)
+    set_aside = F.when(unusable, F.col("value")).alias("set_aside_line")
+    return lines.select("source_file", *typed.values(), set_aside)
 
 
 def sort_count_lines(lines: DataFrame) -> CountFiles:

@@ -56,6 +56,17 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
     write_bytes(spark, path, json.dumps(value, indent=2).encode())
 
 
+def write_json_once(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a file that is either absent or complete. One that exists already is left alone."""
+    if exists(spark, path):
+        return
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_json(spark, draft, value)
+    file_system, location = _locate(spark, draft)
+    if not file_system.rename(location, _locate(spark, path)[1]):
+        raise OSError(f"Could not create {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_bytes(spark, path))
 

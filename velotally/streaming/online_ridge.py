@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from velotally import storage
@@ -12,41 +14,50 @@ from velotally.ml.ridge import Ridge, RidgeModel
 from velotally.sources.tables import Tables
 from velotally.streaming.job import StreamJob
 
+_MODEL = "model"
+_MOMENTS = "moments.json"
+
 
 class OnlineRidgeJob(StreamJob):
     """After each batch, stores the very model that one fit on all rows so far would give.
 
-    The moments after a batch are stored under its number and built on those of the batch before,
-    so a replay cannot count it twice.
+    Each batch gets a folder with its model and the moments behind it. Those are built on the
+    moments of the batch before, so a replay cannot count twice. They are written last, so the
+    newest folder that has them always holds a usable model.
     """
 
     def __init__(self, tables: Tables, ridge: Ridge | None = None):
         super().__init__(tables)
-        self.model_path = f"{tables.folder}/model"
         self._ridge = ridge or Ridge()
 
-    def _state_path(self, name: str) -> str:
-        return f"{self.tables.folder}/moments/{name}.json"
+    def _path(self, batch: int | str, name: str) -> str:
+        return f"{self.tables.folder}/batches/{batch}/{name}"
+
+    def _last_batch(self, before: float = math.inf) -> int | None:
+        finished = storage.glob(self.tables.spark, self._path("*", _MOMENTS))
+        numbers = (int(path.split("/")[-2]) for path in finished)
+        return max((number for number in numbers if number < before), default=None)
+
+    def _newest(self, name: str) -> str:
+        if (batch := self._last_batch()) is None:
+            raise RuntimeError("No complete rows have arrived yet")
+        return self._path(batch, name)
+
+    def _read_moments(self, path: str) -> Moments:
+        return Moments.from_dict(storage.read_json(self.tables.spark, path))
 
-    def moments(self, before: int | None = None) -> Moments | None:
-        """The moments of all rows learned from, or of those in batches before a given one."""
-        states = {
-            int(path.rpartition("/")[2].removesuffix(".json")): path
-            for path in storage.glob(self.tables.spark, self._state_path("*"))
-        }
-        earlier = [number for number in states if before is None or number < before]
-        if not earlier:
-            return None
-        return Moments.from_dict(storage.read_json(self.tables.spark, states[max(earlier)]))
+    def moments(self) -> Moments:
+        """The moments of all rows learned from."""
+        return self._read_moments(self._newest(_MOMENTS))
 
     def model(self) -> RidgeModel:
-        return load_model(self.tables.spark, self.model_path)
+        return load_model(self.tables.spark, self._newest(_MODEL))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         moments = moments_of(daily_model_rows(batch), self._ridge.features)
         if moments is None:
             return
-        if earlier := self.moments(before=batch_id):
-            moments = earlier + moments
-        storage.write_json(self.tables.spark, self._state_path(str(batch_id)), moments.to_dict())
-        save_model(self._ridge.solve(moments), self.model_path)
+        if (earlier := self._last_batch(before=batch_id)) is not None:
+            moments = self._read_moments(self._path(earlier, _MOMENTS)) + moments
+        save_model(self._ridge.solve(moments), self._path(batch_id, _MODEL))
+        storage.write_json_once(self.tables.spark, self._path(batch_id, _MOMENTS), moments.to_dict())
