@@ -61,5 +61,6 @@ def tree(inputs, targets, weights, depth: int, min_leaf_rows: int) -> np.ndarray
     if depth and allowed:
         left = min(allowed, key=lambda rows: squared_error(rows) + squared_error(~rows))
         for rows in (left, ~left):
-            fitted[rows] = tree(inputs[rows], targets[rows], weights[rows], depth - 1, min_leaf_rows)
+            side = (inputs[rows], targets[rows], weights[rows])
+            fitted[rows] = tree(*side, depth - 1, min_leaf_rows)
     return fitted

@@ -46,7 +46,7 @@ def reading(start_ts, volume=1.0, site_id=1, direction="IN", **changes) -> dict:
     return {"vehicle_type": "FIETSERS", "source_file": "data-2024-03.csv", **row, **changes}
 
 
-def reply(reply_id, times, fetched_at=datetime(2024, 4, 2), site_id=1, status=200, **arrays) -> dict:
+def reply(reply_id, times, fetched_at=datetime(2024, 4, 2), site_id=1, status=200, **arrays):
     payload = json.dumps({"latitude": 51, "hourly": {"time": times, **arrays}})
     row = {"reply_id": reply_id, "site_id": site_id, "fetched_at": fetched_at}
     return {**row, "http_status": status, "payload": payload}

@@ -4,7 +4,6 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.made_up import reading
 from tests.support import many_partitions, run_sql, tuples, write_source
@@ -79,7 +78,10 @@ def test_faults_are_told_from_crowds(spark, tmp_path):
     }
     draw = random.Random(1)
     quiet = {
-        (site, datetime(2024, 4, 1) + timedelta(hours=n)): ([draw.randint(4, 6) for _ in range(4)], "")
+        (site, datetime(2024, 4, 1) + timedelta(hours=n)): (
+            [draw.randint(4, 6) for _ in range(4)],
+            None,
+        )
         for site in (1, 2)
         for n in range(24 * 60)
     }

@@ -45,7 +45,8 @@ def test_counts_do_not_depend_on_layout_time_type_or_session(spark, odd_dir):
     readings = source(spark, odd_dir, "readings")
     expected = cleaning.hourly_counts(readings).toArrow()
     parsed = readings.withColumn("start_ts", parse_time(F.col("start_ts"))).repartition(5)
-    with settings(spark, {"spark.sql.session.timeZone": "-03:30", "spark.sql.ansi.enabled": "false"}):
+    other_session = {"spark.sql.session.timeZone": "-03:30", "spark.sql.ansi.enabled": "false"}
+    with settings(spark, other_session):
         assert_same_rows(cleaning.hourly_counts(parsed), expected)
     parts = map(cleaning.hourly_sums, readings.randomSplit([1.0, 1.0, 1.0], seed=1))
     assert_same_rows(cleaning.merge_hourly_sums(cleaning.union_batches(parts)), expected)
@@ -75,7 +76,7 @@ def test_holidays_can_come_from_a_table(spark, hours):
     table = small_table(spark, [(good_friday,)] * 2, "holiday_date date")
     flagged = enrichment.with_holidays(hours, holidays=table)
     assert flagged.count() == hours.count()
-    assert tuples(flagged.where("is_holiday").select(F.to_date("ts")).distinct()) == [(good_friday,)]
+    assert {row.ts.date() for row in flagged.where("is_holiday").collect()} == {good_friday}
 
 
 def test_an_empty_calendar_labels_nothing(spark, hours):

@@ -54,7 +54,8 @@ def test_a_sample_has_its_exact_size_in_any_layout(skewed, size):
 
 def test_a_sample_is_even_and_follows_its_seed(spark):
     rows = spark.range(100_000)
-    first, second = ({r.id for r in ordering.sample_exact(rows, ["id"], 5000, s).collect()} for s in (1, 2))
+    samples = (ordering.sample_exact(rows, ["id"], 5000, seed) for seed in (1, 2))
+    first, second = ({row.id for row in sample.collect()} for sample in samples)
     tenths = np.bincount([number // 10_000 for number in first]) / 5000
     assert np.abs(tenths - 0.1).max() < 5 * np.sqrt(0.1 * 0.9 / 5000)
     assert len(first & second) < 400

@@ -4,7 +4,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.made_up import reading
 from tests.support import assert_same_rows, run_sql, source_frame, tuples
@@ -41,7 +40,9 @@ def interrupt(*args, **kwargs):
 def test_without_outlier_removal_preparation_equals_sql(spark, odd_dir, tables):
     dates = DateRange(date(2020, 3, 13), date(2024, 3, 31))
     prepared = prepare.prepare_tables(spark, odd_dir, tables.folder, dates, Outliers.OFF)
-    in_range = f"FROM ({hourly.DAILY_SITE_TABLE_SQL}) WHERE obs_date BETWEEN '{dates[0]}' AND '{dates[1]}'"
+    in_range = f"""
+        SELECT * FROM ({hourly.DAILY_SITE_TABLE_SQL})
+        WHERE obs_date BETWEEN '{dates.first_day}' AND '{dates.last_day}'"""
     assert_same_rows(prepared.daily, run_sql(in_range, odd_dir))
     assert prepared.hourly.count() == site_hours(spark, odd_dir).count()
 
@@ -99,7 +100,8 @@ def test_exploration_stores_every_chart_table(spark, odd_dir, tables):
     sizes = tuples(explore(spark, tables.path(HOURLY), weather, tables.folder))
     assert len(sizes) == 10
     for name, n_rows in sizes:
-        expected = run_sql(statements.get(name) or getattr(exploration, f"{name.upper()}_SQL"), odd_dir)
+        statement = statements.get(name) or getattr(exploration, f"{name.upper()}_SQL")
+        expected = run_sql(statement, odd_dir)
         assert n_rows == expected.num_rows
         assert_same_rows(tables.read(name), expected)
 
@@ -114,7 +116,8 @@ def test_the_dashboard_can_be_refreshed_before_any_training(spark, odd_dir, tabl
     tables.write(DAILY, source(spark, odd_dir, "site_days"))
     refresh_dashboard(tables, source(spark, odd_dir, "sites"), tables)
     for name in ("selection_choices", "municipality_centroids"):
-        assert_same_rows(tables.read(name), run_sql(getattr(dashboard, f"{name.upper()}_SQL"), odd_dir))
+        statement = getattr(dashboard, f"{name.upper()}_SQL")
+        assert_same_rows(tables.read(name), run_sql(statement, odd_dir))
     assert tables.read("top_features").isEmpty() and tables.read("weather_curves").isEmpty()
 
 
@@ -138,12 +141,14 @@ def test_training_stores_runs_the_best_model_and_its_explanations(spark, odd_dir
         (version, f.model_family, f.test_mae, f.n_train) for version, f in enumerate(families, 1)
     ]
     metadata = store.best_metadata().first()
-    assert (metadata.model_name, metadata.params) == (best.model_family, json.loads(best.best_params))
+    assert metadata.model_name == best.model_family
+    assert metadata.params == json.loads(best.best_params)
     for name, version, family in (("daily-volume", 3, families[-1]), ("unknown", None, best)):
         loaded = store.load_latest(name)
         assert loaded.version == version
         assert evaluate(loaded.model.transform(test)) == pytest.approx(family[4:7])
-    assert tuples(tables.read(train.IMPORTANCE), "baseline_r2") == [(pytest.approx(best.test_r2),)] * 14
+    baselines = tuples(tables.read(train.IMPORTANCE), "baseline_r2")
+    assert baselines == [(pytest.approx(best.test_r2),)] * 14
     assert tables.read(train.PARTIAL_DEPENDENCE).select("feature").distinct().count() == 4
 
 
@@ -177,7 +182,8 @@ def test_a_file_is_merged_once_whatever_happens(spark, tables, monkeypatch):
     readings, refresh = source_frame(spark, "readings", rows), HourlyRefresh(tables)
 
     def state():
-        return [row[1:] for row in tuples(refresh.read(), "ts", "volume", "previous_volume", "change")]
+        hours = tuples(refresh.read(), "ts", "volume", "previous_volume", "change")
+        return [row[1:] for row in hours]
 
     refresh.merge(readings, ["a"])
     december = [path for path in refresh.read().inputFiles() if "=202312" in path]

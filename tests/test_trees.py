@@ -11,13 +11,14 @@ from tests.support import assert_same_rows, many_partitions, tuples
 from velotally.ml.base import load_model, save_model
 from velotally.ml.encoding import MLlibRegressor
 from velotally.ml.features import FeatureSet
-from velotally.ml.importance import permutation_importance, shuffled_rows
+from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
 from velotally.ml.metrics import evaluate
 from velotally.ml.splits import Folds
 from velotally.ml.trees import blocks, forest
 from velotally.ml.trees.bins import N_BINS, quantile_edges
-from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting, LearningCurve
+from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting
 from velotally.ml.trees.forest import RandomForest
+from velotally.ml.trees.groups import LearningCurve
 from velotally.ml.tuning import grid_search
 from velotally.queries import explanations, models
 from velotally.queries.inputs import daily_split
@@ -137,7 +138,8 @@ def test_the_forest_equals_an_exhaustive_search_in_either_phase(
     for number, nodes in enumerate(model.trees):
         weights = forest.bootstrap_weights(hashes, FOREST.seed, number).astype(float)
         drawn = weights > 0
-        expected = by_hand.tree(matrix(table)[drawn], table["y"][drawn].values, weights[drawn], 4, 8)
+        inputs, targets = matrix(table)[drawn], table["y"].to_numpy()[drawn]
+        expected = by_hand.tree(inputs, targets, weights[drawn], depth=4, min_leaf_rows=8)
         found = predictions(forest.ForestModel(model.bins, [nodes]), rows)
         assert found[drawn] == pytest.approx(expected)
 
@@ -145,7 +147,8 @@ def test_the_forest_equals_an_exhaustive_search_in_either_phase(
 def test_bootstrap_draws_are_poisson_and_differ_by_tree():
     hashes = np.arange(100_000, dtype=np.uint64)
     first, second = (forest.bootstrap_weights(hashes, 42, number) for number in (0, 1))
-    assert [first.mean(), first.var(), np.mean(first == 0)] == pytest.approx([1, 1, 0.368], abs=0.02)
+    found = [first.mean(), first.var(), np.mean(first == 0)]
+    assert found == pytest.approx([1, 1, 0.368], abs=0.02)
     assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
 
 
@@ -189,6 +192,7 @@ def test_any_family_can_be_stored_scored_and_explained(spark, rows, tmp_path, ca
     assert np.array_equal(predictions(loaded, unseen), predictions(model, unseen))
     drops = dict(tuples(permutation_importance(loaded, rows, FEATURES), "feature", "importance"))
     assert max(drops, key=drops.get) == "a" and drops["flat"] == pytest.approx(0, abs=1e-9)
+    assert tuples(native_importance(loaded, rows, FEATURES), "rank", "term")[0] == (1, "a")
 
 
 def test_shuffling_permutes_one_input_and_leaves_the_rest(spark, rows, table):
@@ -212,7 +216,8 @@ def test_a_search_scores_what_separate_fits_would(rows, candidates):
     for trial, fold in ((search.trials[0], 0), (search.trials[-1], 1)):
         scored = trial.candidate.fit(folds.training(fold)).transform(folds.validation(fold))
         assert trial.fold_maes[fold] == pytest.approx(evaluate(scored, "y").mae)
-    assert predictions(search.model, rows) == pytest.approx(predictions(candidates[-1].fit(rows), rows))
+    refitted = candidates[-1].fit(rows)
+    assert predictions(search.model, rows) == pytest.approx(predictions(refitted, rows))
 
 
 def test_bins_hold_about_equally_many_rows_of_their_own_fold(spark):
@@ -251,7 +256,7 @@ def test_the_learning_curve_starts_from_the_mean(spark, odd_dir):
 
 
 def test_the_ensembles_find_the_planted_effects(spark, odd_dir):
-    shares = {r.term: r.importance for r in explanations.forest_importance(spark, odd_dir).collect()}
+    shares = dict(tuples(explanations.forest_importance(spark, odd_dir), "term", "importance"))
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0
     assert shares["cloud_cover"] == 0 and max(shares, key=shares.get) == "temperature_2m"
 

@@ -57,7 +57,8 @@ class Regressor(ABC):
 
     def grid(self, **choices: Sequence) -> list[Self]:
         """This setting with every combination of the given values, the last one varying fastest."""
-        return [replace(self, **dict(zip(choices, picked))) for picked in product(*choices.values())]
+        combinations = product(*choices.values())
+        return [replace(self, **dict(zip(choices, values))) for values in combinations]
 
     def settings(self) -> dict[str, Any]:
         return {f.name: getattr(self, f.name) for f in fields(self) if f.repr}

@@ -18,7 +18,7 @@ from velotally.ml.features import DAILY_FEATURES, FeatureSet
 from velotally.ml.moments import Categories, Moments, moments_of, term_names
 from velotally.ml.splits import Folds
 
-# A deviation below this share of an input's size is rounding noise, as between sin(30°) and sin(150°).
+# A deviation below this share of an input's size is rounding noise, as from sin 30° to sin 150°.
 _NOISE = 1e-10
 
 

@@ -90,12 +90,13 @@ def moments_by(
 ) -> Iterator[tuple[Any, Moments]]:
     """The moments of each segment that has rows, in ascending order of segment."""
     measured = [*features.numeric, features.label]
-    # Measuring from an actual row keeps the squares small: latitudes differ in the third digit.
-    first = rows.select(*measured).first()
-    if first is None:
+    # Measuring from typical values keeps the squares small: latitudes differ in the third digit.
+    # The moments are the same from any origin, but for rounding.
+    some_rows = rows.select(*measured).take(9)
+    if not some_rows:
         return
-    origin = np.array(first, dtype=float)
-    offsets = [(F.col(n) - float(o)).alias(f"d{i}") for i, (n, o) in enumerate(zip(measured, origin))]
+    origin = np.median(some_rows, axis=0)
+    offsets = [F.expr(f"`{measured[i]}` - {x!r}D AS d{i}") for i, x in enumerate(origin.tolist())]
     sums = ", ".join(f"sum(d{i})" for i in range(len(measured)))
     products = ", ".join(f"sum(d{i} * d{j})" for i, j in zip(*np.triu_indices(len(measured))))
     grouping = [*features.categorical, *features.flags]

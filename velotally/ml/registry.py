@@ -113,7 +113,7 @@ class ModelStore:
         self.append(small_table(self.tables.spark, records, SOURCE_TABLES[_RUNS]).coalesce(1))
 
     def load_latest(self, name: str = MODEL_NAME) -> LoadedModel:
-        """The newest version of a name, which need not be its best; failing that, the best model."""
+        """The newest version of a name, whatever its scores; failing that, the best model."""
         named = self.runs().where(F.col("registered_name") == name)
         latest = latest_versions(named).where(~F.col("is_fallback")).first()
         if latest is None:
@@ -148,7 +148,8 @@ def leaderboard(runs: DataFrame) -> DataFrame:
     """Every run ranked within its experiment by test MAE; runs without one come last."""
     order = [nan_to_null("test_mae").asc_nulls_last(), F.desc("started_at"), "run_id"]
     shown = ["run_id", "model_family", "cv_mae", "test_mae", "test_rmse", "test_r2"]
-    return number_rows(runs.select("experiment", "started_at", *shown), order, ["experiment"]).select(
+    numbered = number_rows(runs.select("experiment", "started_at", *shown), order, ["experiment"])
+    return numbered.select(
         "experiment",
         (F.col("position") + 1).cast("int").alias("rank"),
         *shown,

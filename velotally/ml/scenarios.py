@@ -31,7 +31,9 @@ FIXED_SETTINGS = {
 SWEEP_TEMPERATURES = range(-5, 36)
 
 
-def scenario_rows(scenarios: DataFrame, centroids: DataFrame, key: str = "scenario_id") -> DataFrame:
+def scenario_rows(
+    scenarios: DataFrame, centroids: DataFrame, key: str = "scenario_id"
+) -> DataFrame:
     """Complete model rows, one per scenario and municipality; a null municipality covers all."""
     scopes = F.array("municipality", F.lit(None))
     places = centroids.select(
@@ -61,7 +63,9 @@ def _question_rows(questions: DataFrame, centroids: DataFrame) -> DataFrame:
     return scenario_rows(distinct, centroids, key="question")
 
 
-def scenario_predictions(model: Transformer, scenarios: DataFrame, centroids: DataFrame) -> DataFrame:
+def scenario_predictions(
+    model: Transformer, scenarios: DataFrame, centroids: DataFrame
+) -> DataFrame:
     """Each scenario's plain mean prediction over the municipalities that it covers."""
     questions = _questions(scenarios)
     answers = (

@@ -27,7 +27,8 @@ def weekday_shapes(hourly: DataFrame) -> DataFrame:
         .agg(means.alias("means"))
         .withColumn("total", array_sum("means"))
         .where((F.size("means") == len(_HOURS)) & (F.col("total") > 0))
-        .select("site_id", F.transform("means", lambda mean: mean / F.col("total")).alias("profile"))
+        .withColumn("profile", F.transform("means", lambda mean: mean / F.col("total")))
+        .select("site_id", "profile")
     )
 
 

@@ -85,7 +85,7 @@ class Split:
 def temporal_split(
     rows: DataFrame, train_share: float = TRAIN_SHARE, cutoff: date | None = None
 ) -> Split:
-    """Split at a given date, or else at a quantile of the rows' dates. Neither side may be empty."""
+    """Split at a given date, or at a quantile of the rows' dates. Neither side may be empty."""
     timeline = Timeline(rows)
     if not timeline.n_rows:
         raise ValueError("The training and test sides are empty: there are no complete rows")

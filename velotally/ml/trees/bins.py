@@ -95,7 +95,8 @@ class Bins:
         for name, column in zip(self.features.inputs, columns, strict=True):
             if name in self.categories:
                 known = self.categories[name]
-                codes.append(pc.index_in(column, pa.array(known, column.type)).fill_null(len(known)))
+                places = pc.index_in(column, pa.array(known, column.type))
+                codes.append(places.fill_null(len(known)))
             else:
                 values = pc.cast(column, pa.float32(), safe=False).to_numpy(zero_copy_only=False)
                 codes.append(np.searchsorted(self.edges.get(name, [0.5]), values))

@@ -125,7 +125,7 @@ def _per_group(function: Callable[[int, int, Iterator[Any]], Any]) -> Callable:
 
 @dataclass(frozen=True)
 class Blocks:
-    """A frame with one block per row. A partition has up to about ``PARTITION_ROWS`` of one fold."""
+    """A frame with one block per row, and up to about ``PARTITION_ROWS`` in a partition."""
 
     frame: DataFrame
     n_partitions: int

@@ -123,7 +123,7 @@ class TreeGroup:
         is_full = (self.n_leaves == setting.max_leaves) | (self.depth == setting.max_depth)
         self.is_open[is_full] = False
 
-    def _split(self, tree: int, leaves: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _split(self, tree: int, leaves: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
         """Move the right side of some leaves to new ones. Returns each side's leaves and bins."""
         children = np.array([leaves, self.n_leaves[tree] + np.arange(len(leaves))])
         old, new = (1 << children[..., None]).astype(np.uint32)

@@ -13,7 +13,9 @@ from velotally.operators.enrichment import with_periods
 from velotally.sources.schemas import WEATHER_VARIABLES
 
 
-def weather_correlations(daily: DataFrame, features: Sequence[str] = WEATHER_VARIABLES) -> DataFrame:
+def weather_correlations(
+    daily: DataFrame, features: Sequence[str] = WEATHER_VARIABLES
+) -> DataFrame:
     """Correlation and slope of volume on each feature, per municipality and (as null) overall."""
     pairs = daily.unpivot(["municipality", "volume"], list(features), "feature", "value").select(
         "municipality",

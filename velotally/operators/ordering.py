@@ -61,7 +61,7 @@ def top_rows(frame: DataFrame, order: Order, n: int) -> DataFrame:
 
 
 def value_positions(frame: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each distinct value with its ``n_rows`` and the ``position`` of the first, in sorted order."""
+    """Each distinct value with its ``n_rows``, and the sorted ``position`` of the first."""
     counts = frame.groupBy(*within, value).agg(F.count("*").alias("n_rows"))
     return number_rows(counts, [value], within, weight="n_rows")
 

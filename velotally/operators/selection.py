@@ -141,21 +141,26 @@ def selection_patterns(hourly: DataFrame) -> DataFrame:
 
     Totals and date counts add up over years, so any selection can be answered from this table.
     """
-    hours = hourly.groupBy("municipality", "ts").agg(F.sum("volume").alias("volume"))
-    network = F.lit(None).cast("string")
-    scopes = F.array_distinct(F.array(network, "municipality"))
-    hour_view = F.when(calendar.is_weekend(F.weekday("ts")), "weekend_hour").otherwise(
-        "weekday_hour"
+    total = F.sum("volume").alias("volume")
+    hours = (
+        hourly.groupingSets([["municipality", "ts"], ["ts"]], "municipality", "ts")
+        .agg(total, F.grouping("municipality").cast("boolean").alias("is_network"))
+        .where(F.col("is_network") | F.isnotnull("municipality"))
+        .drop("is_network")
     )
-    views = F.array(_view(hour_view, F.hour("ts")), *_day_views())
+    days = hours.groupBy("municipality", F.to_date("ts").alias("ts")).agg(total)
+
+    def in_views(totals: DataFrame, *views: Column) -> DataFrame:
+        year = F.year("ts").alias("year")
+        return totals.select("municipality", year, "volume", F.inline(F.array(*views)))
+
+    is_weekend = calendar.is_weekend(F.weekday("ts"))
+    hour_view = _view(F.when(is_weekend, "weekend_hour").otherwise("weekday_hour"), F.hour("ts"))
     return (
-        hours.withColumn("municipality", F.explode(scopes))
-        .select("*", F.inline(views))
-        .groupBy("municipality", F.year("ts").alias("year"), "view_name", "bucket")
-        .agg(
-            F.sum("volume").alias("total_volume"),
-            F.count_distinct(F.to_date("ts")).alias("n_dates"),
-        )
+        in_views(hours, hour_view)
+        .unionByName(in_views(days, *_day_views()))
+        .groupBy("municipality", "year", "view_name", "bucket")
+        .agg(F.sum("volume").alias("total_volume"), F.count("*").alias("n_dates"))
         .withColumn("avg_volume", F.col("total_volume") / F.col("n_dates"))
     )
 
@@ -176,7 +181,7 @@ def views_from_patterns(
 
 
 def selection_choices(rows: DataFrame) -> DataFrame:
-    """The sorted values of ``municipality`` and ``year`` to offer, with the default years marked."""
+    """The sorted values of ``municipality`` and ``year``, with the default years marked."""
 
     def choice(kind: str, number: Column) -> Column:
         text = F.col(kind).cast("string")

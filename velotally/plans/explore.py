@@ -13,7 +13,9 @@ from velotally.plans.concurrency import map_concurrently
 from velotally.sources.tables import Tables
 
 
-def explore(spark: SparkSession, hourly_path: str, weather: DataFrame, output_dir: str) -> DataFrame:
+def explore(
+    spark: SparkSession, hourly_path: str, weather: DataFrame, output_dir: str
+) -> DataFrame:
     """Replace the chart tables and the hourly table with weather; return each one's row count."""
     hourly, target = spark.read.parquet(hourly_path), Tables(spark, output_dir)
 

@@ -50,7 +50,7 @@ class HourlyRefresh:
         if new := files - {entry.source_file for entry in entries}:
             self._enter(last + 1, new, is_done=False)
             self._apply(last + 1, readings, new)
-        log.info("Merged %d of %d files; any others were in already", len(new | unfinished), len(files))
+        log.info("Files merged now: %d of %d", len(new | unfinished), len(files))
 
     def _enter(self, merge_no: int, files: set[str], is_done: bool) -> None:
         entries = [(merge_no, name, is_done) for name in sorted(files)]

@@ -16,7 +16,7 @@ def _forest_of(hours: DataFrame) -> outliers.OutlierModel:
 
 
 def flag_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct hourly volume with its anomaly score; the most isolated 1% of rows are flagged."""
+    """Each distinct hourly volume with its anomaly score, flagging the most isolated 1% of rows."""
     histogram = outliers.volume_histogram(site_hours(spark, data_dir))
     return outliers.scored_volumes(histogram, outliers.fit_outlier_model(histogram))
 

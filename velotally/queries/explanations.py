@@ -33,15 +33,16 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 encoded columns with the largest absolute ridge coefficients."""
-    model = Ridge().fit(daily_split(spark, data_dir).train)
-    return importance.native_importance(spark, model).where(F.col("rank") <= TOP_TERMS)
+    split = daily_split(spark, data_dir)
+    terms = importance.native_importance(Ridge().fit(split.train), split.test)
+    return terms.where(F.col("rank") <= TOP_TERMS)
 
 
 def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded column's share of the error that the random forest's splits remove."""
-    model = RandomForest().fit(daily_split(spark, data_dir).train)
-    is_top = (F.col("rank") <= TOP_TERMS).alias("is_top")
-    return importance.native_importance(spark, model).select("term", "importance", "rank", is_top)
+    split = daily_split(spark, data_dir)
+    terms = importance.native_importance(RandomForest().fit(split.train), split.test)
+    return terms.select("term", "importance", "rank", (F.col("rank") <= TOP_TERMS).alias("is_top"))
 
 
 def pdp_grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,7 +145,8 @@ FROM ({TOP_SITES_SQL})"""
 
 def rush_hour_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site and direction, the share of weekday traffic in each rush, and where it heads."""
-    return profiles.rush_hour_flows(site_hours(spark, data_dir), source(spark, data_dir, "directions"))
+    directions = source(spark, data_dir, "directions")
+    return profiles.rush_hour_flows(site_hours(spark, data_dir), directions)
 
 
 RUSH_HOUR_FLOWS_SQL = f"""

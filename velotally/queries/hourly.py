@@ -102,7 +102,8 @@ GROUP BY site_id, direction, ts, volume"""
 
 def join_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rows with the regional weather of their hour."""
-    return weather_hours(spark, data_dir).select(*_COUNT_COLUMNS, "municipality", *WEATHER_VARIABLES)
+    hours = weather_hours(spark, data_dir)
+    return hours.select(*_COUNT_COLUMNS, "municipality", *WEATHER_VARIABLES)
 
 
 HOURLY_WEATHER_SQL = f"""

@@ -88,7 +88,8 @@ QUALIFY row_number() OVER (
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file, how many readings are kept or dropped and why, and how many came late."""
-    return quality.cleaning_audit(source(spark, data_dir, "readings"), source(spark, data_dir, "sites"))
+    readings, sites = source(spark, data_dir, "readings"), source(spark, data_dir, "sites")
+    return quality.cleaning_audit(readings, sites)
 
 
 CLEANING_AUDIT_SQL = f"""

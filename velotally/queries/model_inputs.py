@@ -43,7 +43,8 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROWS_WITH_CUTOFF_SQL = f"""
 WITH model_rows AS ({MODEL_FEATURES_SQL}),
-dates AS (SELECT list(obs_date ORDER BY obs_date) AS d, 4 * (count(*) - 1) AS fifths FROM model_rows)
+dates AS (
+    SELECT list(obs_date ORDER BY obs_date) AS d, 4 * (count(*) - 1) AS fifths FROM model_rows)
 SELECT *, (SELECT d[fifths // 5 + 1]
                   + ((d[(fifths + 4) // 5 + 1] - d[fifths // 5 + 1]) * (fifths % 5) // 5)::INT
            FROM dates) AS cutoff_date
@@ -57,7 +58,8 @@ FROM ({ROWS_WITH_CUTOFF_SQL}) GROUP BY ALL"""
 
 def chronological_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """All site days, numbered from 0 in time order."""
-    return splits.chronological_index(source(spark, data_dir, "site_days").select(*DAY_KEY, "volume"))
+    days = source(spark, data_dir, "site_days")
+    return splits.chronological_index(days.select(*DAY_KEY, "volume"))
 
 
 CHRONOLOGICAL_INDEX_SQL = """

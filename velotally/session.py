@@ -22,6 +22,9 @@ _SETTINGS = {
     # splitting, and a split of the default size would hold some forty million rows.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.files.maxPartitionBytes": "64m",
+    # Jobs repeat the same stages; keeping their generated classes keeps them JIT-compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -66,7 +66,7 @@ class DeliveryLog:
         _replace_partitions(numbered, self.time, self.tables.path(self.name), DELIVERY)
 
     def months_touched_by(self, delivery: int) -> DataFrame:
-        """The rows of all deliveries in the months that one touched; other months are not listed."""
+        """The rows of all deliveries in the months that one of them touched."""
         spark, root = self.tables.spark, self.tables.path(self.name)
         schema = f"{self.schema}, {DELIVERY} bigint"
         months = _parents(storage.glob(spark, f"{root}/{_MONTH}=*/{DELIVERY}={delivery}"))

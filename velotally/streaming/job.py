@@ -25,7 +25,7 @@ class StreamJob(ABC):
         """Take in one batch. Taking it in again must leave the same result."""
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Follow a stream from where the last run stopped, e.g. with ``processingTime="1 hour"``."""
+        """Follow a stream from where the last run stopped, with any of Spark's triggers."""
         writer = stream.writeStream.foreachBatch(self.apply).option(
             "checkpointLocation", f"{self.tables.folder}/progress"
         )

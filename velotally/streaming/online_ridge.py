@@ -60,4 +60,5 @@ class OnlineRidgeJob(StreamJob):
         if (earlier := self._last_batch(before=batch_id)) is not None:
             moments = self._read_moments(self._path(earlier, _MOMENTS)) + moments
         save_model(self._ridge.solve(moments), self._path(batch_id, _MODEL))
-        storage.write_json_once(self.tables.spark, self._path(batch_id, _MOMENTS), moments.to_dict())
+        state = self._path(batch_id, _MOMENTS)
+        storage.write_json_once(self.tables.spark, state, moments.to_dict())
