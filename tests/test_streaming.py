@@ -19,7 +19,7 @@ from velotally.queries.hourly import DAILY_SITE_TABLE_SQL
 from velotally.queries.ingest import NEWEST_WEATHER_SQL
 from velotally.queries.inputs import HOURLY_COUNTS_SQL, model_rows, site_hours, source
 from velotally.queries.model_inputs import MODEL_FEATURES_SQL
-from velotally.sources.csv_files import sort_count_lines, stream_count_lines
+from velotally.sources.csv_files import stream_counts
 from velotally.sources.tables import Tables
 from velotally.streaming.counts import DailyTableJob, HourlyCountsJob, OutlierFlagsJob
 from velotally.streaming.online_ridge import OnlineRidgeJob
@@ -68,10 +68,12 @@ def test_hourly_counts(feed, tables, odd_dir):
     assert_same_rows(job.table.read(), run_sql(HOURLY_COUNTS_SQL, odd_dir))
 
 
-def test_count_files_are_read_once(spark, tmp_path, tables):
+def test_count_files_are_read_once(spark, tmp_path, tables, caplog):
+    caplog.set_level("INFO", "velotally")
+
     def catch_up():
         job = HourlyCountsJob(tables)
-        job.catch_up(sort_count_lines(stream_count_lines(spark, str(tmp_path))).readings)
+        job.catch_up(stream_counts(spark, str(tmp_path)))
         return tuples(job.table.read(), "volume", "n_readings"), job.table.read().inputFiles()
 
     # These files are made up for the test.
@@ -80,6 +82,7 @@ def test_count_files_are_read_once(spark, tmp_path, tables):
     (tmp_path / "data-2024-09.csv").write_text(line + "<html>\n")
     (tmp_path / "data-2024-03.csv.tmp").write_text(line)
     assert catch_up()[0] == [(1, 1)]
+    assert "'read': 2, 'set_aside': 1" in caplog.text
     (tmp_path / "data-2024-09.csv").write_text(line * 50)
     (tmp_path / "data-2024-03.csv").write_text(line)
     rows, files = catch_up()

@@ -210,7 +210,7 @@ def test_shuffling_permutes_one_input_and_leaves_the_rest(spark, rows, table):
 
 
 def test_a_search_scores_what_separate_fits_would(rows, candidates):
-    folds = Folds(rows.withColumn("segment", (F.col("id") / 200).cast("int")), n_folds=2)
+    folds = Folds(rows, cuts=[F.col("id") >= 200, F.col("id") >= 400])
     search = grid_search(candidates, folds)
     assert search.best is search.trials[-1] and search.n_valid == 400
     for trial, fold in ((search.trials[0], 0), (search.trials[-1], 1)):

@@ -22,7 +22,7 @@ from velotally.plans.rebuild import rebuild
 from velotally.plans.refresh import HourlyRefresh
 from velotally.plans.train import train_and_explain
 from velotally.session import build_session
-from velotally.sources.csv_files import sort_count_lines, stream_count_lines
+from velotally.sources.csv_files import stream_counts
 from velotally.sources.manifest import STUDY_RANGE, DateRange
 from velotally.sources.tables import Tables
 from velotally.streaming.counts import HourlyCountsJob
@@ -81,8 +81,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring stored hourly counts up to date with the raw count files that are new in a folder."""
     job = HourlyCountsJob(Tables(spark, args.output))
-    lines = stream_count_lines(spark, args.raw, args.files_per_batch)
-    job.catch_up(sort_count_lines(lines).readings)
+    job.catch_up(stream_counts(spark, args.raw, args.files_per_batch))
     return job.table.read()
 
 

@@ -16,7 +16,6 @@ from velotally.functions.values import constant
 from velotally.ml.base import Regressor, StoredModel
 from velotally.ml.features import DAILY_FEATURES, FeatureSet
 from velotally.ml.moments import Categories, Moments, moments_of, term_names
-from velotally.ml.splits import Folds
 
 # A deviation below this share of an input's size is rounding noise, as from sin 30° to sin 150°.
 _NOISE = 1e-10
@@ -105,7 +104,8 @@ class MLlibRegressor(Regressor):
     ) -> list[list[Transformer]]:
         features = candidates[0].features
         models = []
-        for training in map(Folds(rows, n_folds).training, range(n_folds)):
+        for fold in range(n_folds):
+            training = rows.where(F.col("segment") <= fold)
             encoder = Encoder(Encoding.fit(training, features))
             encoded = encoder.transform(training).withColumn("label", F.col(features.label))
             models.append([PipelineModel([encoder, c.estimator.fit(encoded)]) for c in candidates])

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from fractions import Fraction
@@ -108,22 +109,31 @@ def chronological_index(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Folds:
-    """Rows cut into consecutive pieces, numbered from 0 in the ``segment`` column.
+    """Rows cut into consecutive segments; each of ``cuts`` is true for the rows behind one cut.
 
     Fold ``i`` trains on segments 0 to ``i`` and is validated on segment ``i + 1``.
     """
 
     rows: DataFrame
-    n_folds: int
+    cuts: Sequence[Column]
+
+    @property
+    def n_folds(self) -> int:
+        return len(self.cuts)
+
+    def segmented(self) -> DataFrame:
+        """The rows with the number of their ``segment``."""
+        return self.rows.withColumn("segment", sum(cut.cast("int") for cut in self.cuts))
 
     def training(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col("segment") <= fold)
+        return self.rows.where(~self.cuts[fold])
 
     def validation(self, fold: int) -> DataFrame:
-        return self.rows.where(F.col("segment") == fold + 1)
+        up_to_its_end = self.rows if fold + 1 == self.n_folds else self.training(fold + 1)
+        return up_to_its_end.where(self.cuts[fold])
 
     def summary(self) -> DataFrame:
-        segments = self.rows.groupBy("segment").agg(
+        segments = self.segmented().groupBy("segment").agg(
             F.count("*").alias("n_rows"),
             F.min("obs_date").alias("first_date"),
             F.max("obs_date").alias("last_date"),
@@ -161,20 +171,21 @@ def time_series_folds(rows: DataFrame, n_folds: int = N_FOLDS, by_date: bool = F
     size = timeline.n_rows // (n_folds + 1)
     if not size:
         raise ValueError(f"{timeline.n_rows} rows are too few for {n_folds} folds")
-    cuts = range(timeline.n_rows - n_folds * size, timeline.n_rows, size)
-    days = [timeline.date_at(cut) for cut in cuts]
+    starts = range(timeline.n_rows - n_folds * size, timeline.n_rows, size)
+    days = [timeline.date_at(start) for start in starts]
     if not by_date:
-        sites = _sites_at(rows, [(d, cut - timeline.rows_before(d)) for d, cut in zip(days, cuts)])
+        places = [(day, start - timeline.rows_before(day)) for day, start in zip(days, starts)]
+        sites = _sites_at(rows, places)
     elif len({timeline.dates[0], *days}) > n_folds:
         sites = [""] * n_folds
     else:
         raise ValueError(f"The rows lie on too few dates for {n_folds} folds of whole dates")
-    day_of_row, site_of_row = chronological_order()
-    cuts_passed = sum(
-        ((day_of_row > day) | ((day_of_row == day) & (site_of_row >= site))).cast("int")
-        for day, site in zip(days, sites)
-    )
-    return Folds(rows.withColumn("segment", cuts_passed), n_folds)
+
+    def is_from(first_day: date, first_site: str) -> Column:
+        day, site = chronological_order()
+        return (day >= first_day) & ((day > first_day) | (site >= first_site))
+
+    return Folds(rows, list(map(is_from, days, sites)))
 
 
 def _sites_at(rows: DataFrame, places: list[tuple[date, int]]) -> list[str]:

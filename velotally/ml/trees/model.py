@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -29,13 +29,25 @@ class TreeModel(StoredModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         ship_package(dataset.sparkSession)
-        features, frozen = self.bins.features, freeze(self)
+        features = self.bins.features
+        predict = F.arrow_udf(_Predictor(self).predict, "double")
+        return dataset.withColumn("prediction", predict(features.is_complete(), *features.inputs))
 
-        @F.arrow_udf("double")
-        def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            model = thaw(frozen)
-            for is_complete, *columns in batches:
-                predictions = model.predict(model.bins.encode(columns))
-                yield pa.array(predictions, mask=~is_complete.to_numpy(zero_copy_only=False))
 
-        return dataset.withColumn("prediction", predict(features.is_complete(), *features.inputs))
+class _Predictor:
+    """Carries a model in compressed form and unpacks it once per task.
+
+    An iterator UDF would do that too, but each of those takes a Python process of its own, and a
+    grid search scores a dozen models in one task.
+    """
+
+    def __init__(self, model: TreeModel):
+        self._frozen = freeze(model)
+
+    @cached_property
+    def _model(self) -> TreeModel:
+        return thaw(self._frozen)
+
+    def predict(self, is_complete: pa.Array, *columns: pa.Array) -> pa.Array:
+        predictions = self._model.predict(self._model.bins.encode(columns))
+        return pa.array(predictions, mask=~is_complete.to_numpy(zero_copy_only=False))

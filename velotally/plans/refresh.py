@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.frames import small_table
+from velotally.frames import collect_at_most, small_table
 from velotally.functions.values import whole_count
 from velotally.operators.cleaning import HOUR_KEY, hourly_sums, merge_hourly_sums
 from velotally.sources import schemas
@@ -17,10 +17,18 @@ from velotally.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+MAX_FILES = 100_000
+
 _LEDGER = "merged_files"
 _LEDGER_SCHEMA = "merge_no bigint, source_file string, is_done boolean"
 
 
+def source_files(readings: DataFrame) -> list[str]:
+    """The sorted names of the files that brought some readings."""
+    names = collect_at_most(readings.select("source_file").distinct(), MAX_FILES, "source files")
+    return sorted(names["source_file"].to_pylist())
+
+
 class HourlyRefresh:
     """Stored hourly counts, with a ledger of the files in them.
 
@@ -41,8 +49,9 @@ class HourlyRefresh:
 
     def merge(self, readings: DataFrame, files: Iterable[str]) -> None:
         """Merge the readings whose ``source_file`` is among ``files`` and is not merged yet."""
-        files, entries = set(files), self.merged_files().collect()
-        last = max((entry.merge_no for entry in entries), default=0)
+        files, last = set(files), self._last_merge()
+        relevant = F.col("source_file").isin(files) | ~F.col("is_done")
+        entries = self.merged_files().where(relevant).collect()
         if unfinished := {entry.source_file for entry in entries if not entry.is_done}:
             if not unfinished <= files:
                 raise RuntimeError(f"First finish merging {', '.join(sorted(unfinished))}")
@@ -52,6 +61,9 @@ class HourlyRefresh:
             self._apply(last + 1, readings, new)
         log.info("Files merged now: %d of %d", len(new | unfinished), len(files))
 
+    def _last_merge(self) -> int:
+        return self.merged_files().agg(F.max("merge_no")).first()[0] or 0
+
     def _enter(self, merge_no: int, files: set[str], is_done: bool) -> None:
         entries = [(merge_no, name, is_done) for name in sorted(files)]
         ledger = small_table(self._tables.spark, entries, _LEDGER_SCHEMA)
@@ -71,8 +83,7 @@ class HourlyRefresh:
 
     def read(self) -> DataFrame:
         """The counts, with each row's ``previous_volume`` and ``change`` in the last merge."""
-        last = self.merged_files().agg(F.max("merge_no")).first()[0]
-        untouched = F.col("merge_no") != F.lit(last)
+        untouched = F.col("merge_no") != self._last_merge()
         previous = F.when(untouched, F.col("volume")).otherwise(F.col("earlier_volume"))
         change = F.when(untouched, "unchanged").when(previous.isNull(), "inserted")
         return self._table.read().select(

@@ -91,8 +91,7 @@ def _parse_counts(text: DataFrame) -> DataFrame:
     return lines.select("source_file", *typed.values(), set_aside)
 
 
-def sort_count_lines(lines: DataFrame) -> CountFiles:
-    """Part parsed count lines into readings and the lines that were set aside."""
+def _sort_out(lines: DataFrame) -> CountFiles:
     line = F.col("set_aside_line")
     return CountFiles(
         lines.where(line.isNull()).drop("set_aside_line"),
@@ -107,15 +106,18 @@ def load_counts(folder: str, target: Tables, pattern: str = COUNT_FILES) -> Coun
     An unreadable time merely becomes null.
     """
     text = target.spark.read.text(require_files(target.spark, folder, pattern))
-    return sort_count_lines(target.write("count_lines", _parse_counts(text)))
+    return _sort_out(target.write("count_lines", _parse_counts(text)))
 
 
-def stream_count_lines(
+def stream_counts(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str = COUNT_FILES
 ) -> DataFrame:
-    """The parsed lines of count files as the files land; see ``sort_count_lines``."""
-    reader = with_batch_size(spark.readStream, files_per_batch)
-    return _parse_counts(reader.text(f"{folder}/{pattern}"))
+    """The readings of count files as they land. Each batch's progress counts the lines left out."""
+    text = with_batch_size(spark.readStream, files_per_batch).text(f"{folder}/{pattern}")
+    lines = _parse_counts(text).observe(
+        "count_lines", F.count("*").alias("read"), F.count("set_aside_line").alias("set_aside")
+    )
+    return _sort_out(lines).readings
 
 
 def read_sites(spark: SparkSession, folder: str) -> DataFrame:

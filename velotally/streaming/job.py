@@ -6,6 +6,7 @@ aggregation state. The jobs keep their state in Parquet instead, and make every
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from velotally.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 
 class StreamJob(ABC):
     """A job with a folder of its own, which holds both its tables and its progress."""
@@ -33,4 +36,8 @@ class StreamJob(ABC):
 
     def catch_up(self, stream: DataFrame) -> None:
         """Take in all that has arrived since the last run, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        query = self.start(stream, availableNow=True)
+        query.awaitTermination()
+        for progress in query.recentProgress:
+            observed = {name: row.asDict() for name, row in progress.observedMetrics.items()}
+            log.info("Took in batch %d %s", progress.batchId, observed or "")
