@@ -8,9 +8,10 @@ import pytest
 from tests.made_up import reading
 from tests.support import many_partitions, run_sql, tuples, write_source
 from velotally.frames import small_table
-from velotally.ml import events, outliers
+from velotally.ml import outliers
+from velotally.plans.prepare import Outliers, Sources, prepare_tables, store_hourly
 from velotally.queries import anomalies
-from velotally.queries.inputs import SITE_HOURS_SQL, site_hours
+from velotally.queries.inputs import SITE_HOURS_SQL, site_hours, source
 
 
 def scored(spark, volumes, **options):
@@ -59,7 +60,7 @@ def test_the_outlier_queries_agree(spark, small_dir):
     ]
 
 
-def test_faults_are_told_from_crowds(spark, tmp_path):
+def test_faults_are_told_from_crowds(spark, tmp_path, tables):
     """The incidents below are made up, on two quiet sites and one with a busy Friday hour."""
     incidents = {
         (1, datetime(2024, 5, 2, 10)): ([5, 900, 4, 6], "one_reading"),
@@ -96,8 +97,13 @@ def test_faults_are_told_from_crowds(spark, tmp_path):
     write_source(tmp_path, "weather", [{"ts": datetime(2024, 5, 7, 20), "precipitation": 12}])
     write_source(tmp_path, "calendar_spans", [race | {"ends_on": race["starts_on"]}])
 
-    verdicts = anomalies.separate_events_from_faults(spark, str(tmp_path)).cache()
+    verdicts = anomalies.separate_events_from_faults(spark, str(tmp_path))
     reasons = {(row.site_id, row.ts): row.reason for row in verdicts.collect()}
     assert {key: reasons.get(key) for key in incidents} == {k: v[1] for k, v in incidents.items()}
-    hours = site_hours(spark, str(tmp_path))
-    assert hours.count() - events.without_faults(hours, verdicts).count() == 4
+
+    n_hours = site_hours(spark, str(tmp_path)).count()
+    prepared = prepare_tables(spark, str(tmp_path), tables.folder, outliers=Outliers.DROP_FAULTS)
+    assert n_hours - prepared.hourly.count() == 4
+    # Without the calendar, nothing speaks for the race.
+    bare = Sources(*(source(spark, str(tmp_path), name) for name in ("readings", "sites")))
+    assert n_hours - store_hourly(bare, tables, Outliers.DROP_FAULTS).count() == 5

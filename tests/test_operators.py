@@ -52,8 +52,9 @@ def test_counts_do_not_depend_on_layout_time_type_or_session(spark, odd_dir):
     assert_same_rows(cleaning.merge_hourly_sums(cleaning.union_batches(parts)), expected)
 
 
-def test_the_scan_of_readings_is_filtered_pruned_and_shuffled_once(spark, odd_dir, capsys):
-    hourly.hourly_counts(spark, odd_dir).explain("formatted")
+def test_the_scan_of_readings_is_pruned_and_parsed_and_shuffled_once(spark, odd_dir, capsys):
+    counts = enrichment.with_hour_calendar(hourly.hourly_counts(spark, odd_dir))
+    counts.where("is_holiday OR is_morning_rush").explain("formatted")
     plan = capsys.readouterr().out
     assert "EqualTo(vehicle_type,FIETSERS)" in plan
     assert "end_ts" not in plan and "source_file" not in plan

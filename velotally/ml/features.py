@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,12 @@ class FeatureSet:
     def columns(self) -> list[str]:
         return list(dict.fromkeys([*self.keys, *self.inputs, self.label]))
 
+    def only(self, names: Collection[str]) -> FeatureSet:
+        """This set without the inputs that are not among ``names``."""
+        kinds = (self.numeric, self.categorical, self.flags)
+        kept = (tuple(name for name in kind if name in names) for kind in kinds)
+        return FeatureSet(*kept, self.keys, self.label)
+
     def _usable(self) -> list[str]:
         """SQL text, since building these column by column costs a JVM call for each operation."""
         finite = (f"coalesce(abs(`{name}`) < double('Infinity'), false)" for name in self.numeric)
@@ -84,13 +91,22 @@ def complete_rows(frame: DataFrame, features: FeatureSet) -> DataFrame:
     return frame.where(usable).select(*features.columns)
 
 
+def _with_derived_inputs(
+    frame: DataFrame, features: FeatureSet, derive: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Inputs derived from a date cannot be missing, and checking them would compute them twice."""
+    given = features.only(frame.columns)
+    usable = given.is_complete() & F.isnotnull(features.label) & F.isnotnull("obs_date")
+    return derive(frame.where(usable)).select(*features.columns)
+
+
 def daily_model_rows(daily: DataFrame) -> DataFrame:
     """Model rows from a daily table, deriving the calendar inputs unless they are stored in it."""
-    if not set(DAILY_FEATURES.inputs) <= set(daily.columns):
-        daily = with_day_calendar(daily, "obs_date")
-    return complete_rows(daily, DAILY_FEATURES)
+    if set(DAILY_FEATURES.inputs) <= set(daily.columns):
+        return complete_rows(daily, DAILY_FEATURES)
+    return _with_derived_inputs(daily, DAILY_FEATURES, partial(with_day_calendar, time="obs_date"))
 
 
 def hourly_model_rows(hourly: DataFrame) -> DataFrame:
     """Model rows from hourly rows with site and weather columns."""
-    return complete_rows(with_hour_calendar(hourly).select("*", obs_date()), HOURLY_FEATURES)
+    return _with_derived_inputs(hourly.select("*", obs_date()), HOURLY_FEATURES, with_hour_calendar)

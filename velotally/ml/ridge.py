@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from velotally.frames import small_table
 from velotally.functions.times import month_start
-from velotally.functions.values import constant, dot
+from velotally.functions.values import constant
 from velotally.ml.base import Regressor, StoredModel
 from velotally.ml.encoding import Encoding
 from velotally.ml.features import FeatureSet, slot_name
@@ -32,14 +32,21 @@ class Formula(NamedTuple):
     effects: list[dict[str, float]]
 
 
-_EFFECTS_TYPE = "array<map<string, double>>"
+_FORMULA_TYPE = "struct<offset: double, slopes: array<double>, effects: array<map<string, double>>>"
 
 
-def _category_effects(effects: Column, features: FeatureSet) -> list[Column]:
-    return [
-        F.coalesce(F.try_element_at(effects[index], name), F.lit(0.0))
+def _evaluated(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """Replace each row's ``_formula`` by the ``prediction`` that it gives."""
+    slopes = (
+        f"_formula.slopes[{index}] * double(`{name}`)"
+        for index, name in enumerate(features.numeric + features.flags)
+    )
+    effects = (
+        f"coalesce(try_element_at(_formula.effects[{index}], `{name}`), 0D)"
         for index, name in enumerate(features.categorical)
-    ]
+    )
+    prediction = F.expr(" + ".join(["_formula.offset", *slopes, *effects]))
+    return rows.withColumn("prediction", prediction).drop("_formula")
 
 
 class RidgeModel(StoredModel):
@@ -67,11 +74,8 @@ class RidgeModel(StoredModel):
         return Formula(offset, slopes + [self.weights[name] for name in features.flags], effects)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        features, (offset, slopes, effects) = self.encoding.features, self.formula()
-        sloped = zip(features.numeric + features.flags, slopes)
-        linear = " + ".join([f"{offset!r}D", *(f"{s!r}D * double(`{name}`)" for name, s in sloped)])
-        looked_up = _category_effects(constant(effects, _EFFECTS_TYPE), features)
-        return dataset.withColumn("prediction", sum(looked_up, F.expr(linear)))
+        formula = constant(self.formula()._asdict(), _FORMULA_TYPE)
+        return _evaluated(dataset.withColumn("_formula", formula), self.encoding.features)
 
     def state(self) -> dict[str, Any]:
         return {
@@ -128,18 +132,14 @@ def monthly_backtest(rows: DataFrame, ridge: Ridge | None = None) -> DataFrame:
     formulas, history = [], None
     for start, moments in moments_by(rows, features, month):
         if history:
-            formulas.append((start, history.n_rows, *ridge.solve(history).formula()))
+            formulas.append((start, history.n_rows, ridge.solve(history).formula()._asdict()))
         history = history + moments if history else moments
-    schema = f"""
-        month_start date, n_train bigint, offset double, slopes array<double>,
-        effects {_EFFECTS_TYPE}"""
-    sloped = F.array(*(F.col(name).cast("double") for name in features.numeric + features.flags))
-    linear = F.col("offset") + dot(F.col("slopes"), sloped)
+    schema = f"month_start date, n_train bigint, _formula {_FORMULA_TYPE}"
     error = errors(features.label)
     return (
         rows.withColumn("month_start", month)
         .join(small_table(rows.sparkSession, formulas, schema), "month_start")
-        .withColumn("prediction", sum(_category_effects(F.col("effects"), features), linear))
+        .transform(_evaluated, features)
         .groupBy("month_start", "n_train")
         .agg(
             F.count("*").alias("n_test"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from velotally.frames import with_column_once
 from velotally.functions.times import floor_hour, parse_hour, parse_time
 from velotally.functions.values import is_finite, whole_count
 
@@ -33,8 +34,7 @@ def start_time(readings: DataFrame) -> Column:
     return parse_time(start) if _has_text_times(readings) else start
 
 
-def start_hour(readings: DataFrame) -> Column:
-    """The hour in which a reading starts; null if that is unreadable."""
+def _start_hour(readings: DataFrame) -> Column:
     start = F.col("start_ts")
     return parse_hour(start) if _has_text_times(readings) else floor_hour(start)
 
@@ -43,25 +43,24 @@ def has_series_key() -> Column:
     return F.isnotnull("site_id") & F.isnotnull("direction")
 
 
-def countable(readings: DataFrame, vehicle_type: str = CYCLISTS) -> DataFrame:
-    """Readings of one vehicle type that have a site, a direction and a finite volume.
+def countable(
+    readings: DataFrame, vehicle_type: str = CYCLISTS, by_hour: bool = True
+) -> DataFrame:
+    """Readings of one vehicle type with a site, a direction, a finite volume and a readable start.
 
-    The start time is left to the caller. Filtering on it would parse every time twice, whereas
-    grouping on it gathers the unreadable ones in groups that are cheap to drop afterwards.
+    That start is added as ``ts``, floored to the hour unless ``by_hour`` is off.
     """
-    return readings.where(
-        (F.col("vehicle_type") == vehicle_type) & has_series_key() & is_finite("volume")
-    )
+    is_counted = (F.col("vehicle_type") == vehicle_type) & has_series_key() & is_finite("volume")
+    start = _start_hour(readings) if by_hour else start_time(readings)
+    return with_column_once(readings.where(is_counted), "ts", start).where(F.isnotnull("ts"))
 
 
 def hourly_sums(readings: DataFrame, vehicle_type: str = CYCLISTS) -> DataFrame:
     """Uncut sums per site, direction and hour. Those of separate deliveries can be added up."""
     return (
         countable(readings, vehicle_type)
-        .withColumn("ts", start_hour(readings))
         .groupBy(*HOUR_KEY)
-        .agg(F.sum("volume").alias("volume"), F.count("ts").alias("n_readings"))
-        .where(F.col("n_readings") > 0)
+        .agg(F.sum("volume").alias("volume"), F.count("*").alias("n_readings"))
     )
 
 

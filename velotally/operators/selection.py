@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from velotally.functions import calendar
 from velotally.functions.times import wall_clock
 from velotally.functions.values import is_finite
-from velotally.operators.enrichment import with_day_parts
 from velotally.operators.ordering import number_rows
 
 # How many of the latest years are selected at first.
@@ -49,16 +48,6 @@ def select_hours(
     return in_municipality(hourly.where(F.col("year").isin(list(years))), municipality)
 
 
-def _in_latest_years(totals: DataFrame, year: Column) -> DataFrame:
-    """For totals whose size is set by the calendar, not by the number of counters."""
-    recency = F.dense_rank().over(Window.orderBy(year.desc()))
-    return (
-        totals.withColumn("recency", recency)
-        .where(F.col("recency") <= DEFAULT_YEARS)
-        .drop("recency")
-    )
-
-
 def busiest_selection(hourly: DataFrame) -> Selection:
     """The default years and the municipality with the most rows in them; empty if there is none."""
     counts = hourly.groupBy(F.year("ts").alias("year"), "municipality").count().persist()
@@ -83,16 +72,34 @@ def largest_municipality(frame: DataFrame, size: Column | None = None) -> str |
     return largest.municipality if largest else None
 
 
-def _selected_totals(
-    hourly: DataFrame, grain: Column, years: Sequence[int] | None, municipality: str | None
+def _mean_totals(
+    hourly: DataFrame,
+    grain: Column,
+    buckets: Column,
+    years: Sequence[int] | None,
+    municipality: str | None,
 ) -> DataFrame:
-    """Volume per ``grain``. Default years are picked from the totals, which saves a second scan."""
+    """The selection's volume per ``grain``, averaged within each of an array of ``buckets``."""
     if years is None:
         chosen = in_municipality(hourly, municipality)
     else:
         chosen = select_hours(hourly, years, municipality)
-    totals = chosen.groupBy(grain.alias("ts")).agg(F.sum("volume").alias("volume"))
-    return _in_latest_years(totals, F.year("ts")) if years is None else totals
+    total = F.sum("volume").alias("volume")
+    yearly = (
+        chosen.groupBy(grain.alias("ts"))
+        .agg(total)
+        .withColumn("bucket", F.explode(buckets))
+        .groupBy(F.year("ts").alias("year"), "bucket")
+        .agg(total, F.count("*").alias("n_dates"))
+    )
+    if years is None:
+        # This window sees a few dozen rows a year, and saves a scan for the latest years.
+        recency = F.dense_rank().over(Window.orderBy(F.desc("year")))
+        yearly = yearly.withColumn("recency", recency).where(F.col("recency") <= DEFAULT_YEARS)
+    n_dates = F.sum("n_dates")
+    return yearly.groupBy("bucket").agg(
+        n_dates.alias("n_dates"), (F.sum("volume") / n_dates).alias("avg_volume")
+    )
 
 
 def _view(name: Column | str, bucket: Column) -> Column:
@@ -110,15 +117,11 @@ def network_hourly_profile(
 
     Without ``years``, the three latest in which those counters reported are used.
     """
-    return (
-        with_day_parts(_selected_totals(hourly, F.col("ts"), years, municipality))
-        .groupBy(F.hour("ts").alias("hour"), "is_weekend")
-        .agg(
-            calendar.day_type(F.col("is_weekend")).alias("day_type"),
-            F.count("*").alias("n_dates"),
-            F.avg("volume").alias("avg_volume"),
-        )
-    )
+    is_weekend = calendar.is_weekend(F.weekday("ts")).alias("is_weekend")
+    hour = F.array(F.struct(F.hour("ts").alias("hour"), is_weekend))
+    day_type = calendar.day_type(F.col("bucket.is_weekend")).alias("day_type")
+    means = _mean_totals(hourly, F.col("ts"), hour, years, municipality)
+    return means.select("bucket.*", day_type, "n_dates", "avg_volume")
 
 
 def average_daily_totals(
@@ -128,12 +131,8 @@ def average_daily_totals(
 
     Without ``years``, the three latest in which those counters reported are used.
     """
-    return (
-        _selected_totals(hourly, F.to_date("ts"), years, municipality)
-        .select("volume", F.inline(F.array(*_day_views())))
-        .groupBy("view_name", "bucket")
-        .agg(F.count("*").alias("n_dates"), F.avg("volume").alias("avg_daily_volume"))
-    )
+    means = _mean_totals(hourly, F.to_date("ts"), F.array(*_day_views()), years, municipality)
+    return means.select("bucket.*", "n_dates", F.col("avg_volume").alias("avg_daily_volume"))
 
 
 def selection_patterns(hourly: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from velotally.functions.times import month_start
-from velotally.operators.cleaning import countable, start_hour
+from velotally.operators.cleaning import countable
 from velotally.operators.ordering import number_rows
 
 
@@ -18,7 +18,6 @@ def volume_quantiles(readings: DataFrame) -> DataFrame:
     """
     frequencies = (
         countable(readings)
-        .where(start_hour(readings).isNotNull())
         .groupBy("site_id", "volume")
         .count()
         .groupingSets([["site_id", "volume"], ["volume"]], "site_id", "volume")
@@ -56,15 +55,13 @@ def network_coverage(readings: DataFrame, precision_bits: int = 14) -> DataFrame
     """
     months = (
         countable(readings)
-        .withColumn("ts", start_hour(readings))
         .groupBy(month_start("ts").alias("month_start"))
         .agg(
-            F.count("ts").alias("n_readings"),
+            F.count("*").alias("n_readings"),
             F.sum("volume").alias("total_volume"),
             F.hll_sketch_agg("site_id", precision_bits).alias("sites"),
             F.hll_sketch_agg(F.xxhash64("site_id", "ts"), precision_bits).alias("site_hours"),
         )
-        .where(F.col("n_readings") > 0)
     )
     return months.rollup("month_start").agg(
         F.sum("n_readings").alias("n_readings"),

@@ -7,6 +7,7 @@ expected, a folder of that name holding ``part-*`` files will do too.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -31,11 +32,12 @@ class CountFiles(NamedTuple):
     set_aside: DataFrame
 
 
-def require_files(spark: SparkSession, folder: str, pattern: str) -> str:
-    path = f"{folder}/{pattern}"
-    if not storage.glob(spark, path):
+def _find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The matching paths, escaped so that Spark does not take them for patterns in turn."""
+    paths = storage.glob(spark, f"{folder}/{pattern}")
+    if not paths:
         raise FileNotFoundError(f"Nothing in {folder} is named {pattern}")
-    return path
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
 
 
 def _non_blank(text: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def load_counts(folder: str, target: Tables, pattern: str = COUNT_FILES) -> Coun
     A line is set aside if it has more than six fields, or a site or volume that is not a number.
     An unreadable time merely becomes null.
     """
-    text = target.spark.read.text(require_files(target.spark, folder, pattern))
+    text = target.spark.read.text(_find(target.spark, folder, pattern))
     return _sort_out(target.write("count_lines", _parse_counts(text)))
 
 
@@ -123,7 +125,7 @@ def stream_counts(
 def read_sites(spark: SparkSession, folder: str) -> DataFrame:
     """The headerless site register, less lines that are too long or have no whole-number id."""
     schema = StructType.fromDDL(SOURCE_TABLES["sites"])
-    lines = _non_blank(spark.read.text(require_files(spark, folder, SITES_FILE)))
+    lines = _non_blank(spark.read.text(_find(spark, folder, SITES_FILE)))
     return (
         _split(lines, schema.names)
         .where(~F.col("is_too_long"))
@@ -138,7 +140,7 @@ def read_directions(spark: SparkSession, folder: str) -> DataFrame:
     Known columns have their declared type. Any other takes the narrowest type that holds all of
     its values.
     """
-    path = require_files(spark, folder, DIRECTIONS_FILE)
+    (path,) = _find(spark, folder, DIRECTIONS_FILE)
     first_part = min(storage.glob(spark, f"{path}/part-*"), default=path)
     names = spark.read.options(header=True, **_DIALECT).csv(first_part).columns
     is_header = F.array(*map(_field, names)).eqNullSafe(F.lit(names))
