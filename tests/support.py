@@ -103,6 +103,14 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Make Spark forget all cached blocks and shuffle output, as when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(spark._jsc.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def many_partitions(spark: SparkSession):
     """Keep small shuffles spread out and unbroadcast, as those of large tables are."""
     return settings(

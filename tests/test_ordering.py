@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, many_partitions, tuples
+from tests.support import assert_same_rows, lose_executor_data, many_partitions, tuples
 from velotally.operators import ordering
 
 
@@ -28,6 +28,7 @@ def test_numbering_equals_a_window_over_the_whole_group(spark, skewed, within):
     with many_partitions(spark):
         numbered = ordering.number_rows(skewed, order, within)
         assert len(numbered.inputFiles()) == 7
+        lose_executor_data(spark)
         assert_same_rows(numbered, expected)
 
 

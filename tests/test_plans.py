@@ -143,7 +143,9 @@ def test_training_stores_runs_the_best_model_and_its_explanations(spark, odd_dir
     metadata = store.best_metadata().first()
     assert metadata.model_name == best.model_family
     assert metadata.params == json.loads(best.best_params)
-    for name, version, family in (("daily-volume", 3, families[-1]), ("unknown", None, best)):
+    store.append(source(spark, odd_dir, "model_runs").where("registered_name = 'elsewhere'"))
+    fallbacks = [(name, None, best) for name in ("unknown", "elsewhere")]
+    for name, version, family in [("daily-volume", 3, families[-1]), *fallbacks]:
         loaded = store.load_latest(name)
         assert loaded.version == version
         assert evaluate(loaded.model.transform(test)) == pytest.approx(family[4:7])

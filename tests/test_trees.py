@@ -7,14 +7,14 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, many_partitions, tuples
+from tests.support import assert_same_rows, lose_executor_data, many_partitions, tuples
 from velotally.ml.base import load_model, save_model
 from velotally.ml.encoding import MLlibRegressor
 from velotally.ml.features import FeatureSet
 from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
 from velotally.ml.metrics import evaluate
 from velotally.ml.splits import Folds
-from velotally.ml.trees import blocks, forest
+from velotally.ml.trees import blocks, boosting, forest
 from velotally.ml.trees.bins import N_BINS, quantile_edges
 from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting
 from velotally.ml.trees.forest import RandomForest
@@ -154,7 +154,7 @@ def test_bootstrap_draws_are_poisson_and_differ_by_tree():
 
 @pytest.mark.parametrize("setting", [FOREST, BOOSTING])
 def test_the_model_does_not_depend_on_partitioning(spark, rows, monkeypatch, setting):
-    monkeypatch.setattr(blocks, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
     expected = predictions(setting.fit(rows), rows)
     monkeypatch.setattr(blocks, "PARTITION_ROWS", 50)
     monkeypatch.setattr(blocks, "FAN_IN", 3)
@@ -163,16 +163,17 @@ def test_the_model_does_not_depend_on_partitioning(spark, rows, monkeypatch, set
     assert np.array_equal(predictions(model, rows), expected)
 
 
-def test_losing_the_cached_blocks_changes_nothing(spark, rows, monkeypatch):
-    expected, add_up = predictions(BOOSTING.fit(rows), rows), blocks.Blocks.add_up
+@pytest.mark.parametrize("setting", [FOREST, replace(BOOSTING, n_rounds=6)])
+def test_losing_what_an_executor_holds_changes_nothing(spark, rows, monkeypatch, setting):
+    expected, add_up = predictions(setting.fit(rows), rows), blocks.Blocks.add_up
 
-    def add_up_then_lose_blocks(self, learners):
+    def add_up_then_lose_everything(self, learners):
         decisions = add_up(self, learners)
-        spark.catalog.clearCache()
+        lose_executor_data(spark)
         return decisions
 
-    monkeypatch.setattr(blocks.Blocks, "add_up", add_up_then_lose_blocks)
-    assert np.array_equal(predictions(BOOSTING.fit(rows), rows), expected)
+    monkeypatch.setattr(blocks.Blocks, "add_up", add_up_then_lose_everything)
+    assert np.array_equal(predictions(setting.fit(rows), rows), expected)
 
 
 @pytest.mark.parametrize("setting", [replace(FOREST, n_trees=8), BOOSTING])

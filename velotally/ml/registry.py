@@ -85,7 +85,7 @@ class ModelStore:
     tables: Tables
 
     def _path(self, name: str) -> str:
-        return f"{self.tables.folder}/{name}"
+        return storage.qualified(self.tables.spark, f"{self.tables.folder}/{name}")
 
     def runs(self) -> DataFrame:
         return self.tables.read_optional(_RUNS, SOURCE_TABLES[_RUNS])
@@ -116,8 +116,8 @@ class ModelStore:
         """The newest version of a name, whatever its scores; failing that, the best model."""
         named = self.runs().where(F.col("registered_name") == name)
         latest = latest_versions(named).where(~F.col("is_fallback")).first()
-        if latest is None:
-            log.warning("No version of %s is registered; using %s", name, BEST_MODEL)
+        if latest is None or not storage.exists(self.tables.spark, latest.model_path):
+            log.warning("There is no latest version of %s; using %s", name, BEST_MODEL)
             return LoadedModel(self.load_best(), None)
         return LoadedModel(load_model(self.tables.spark, latest.model_path), latest.model_version)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 import math
 import pickle
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -29,7 +28,6 @@ from velotally.ml.moments import MAX_GROUPS
 from velotally.ml.trees.bins import Bins, quantile_edges
 from velotally.session import ship_package
 
-BLOCK_ROWS = 10_000
 PARTITION_ROWS = 1_000_000
 # No task adds up more partial sums than this; beyond it, sums pass through further shuffles.
 FAN_IN = 32
@@ -184,17 +182,11 @@ class Blocks:
         """
         frozen = [(learner.fold, freeze(learner)) for learner in learners]
 
-        def joined(pieces: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
-            return list(map(np.concatenate, zip(*pieces)))
-
         def measure(learner: Learner, blocks: list) -> Iterator[tuple[int, Any]]:
-            parcels = defaultdict(list)
-            for part, columns in chain.from_iterable(map(learner.measure, blocks)):
-                parcels[part].append(columns)
-            return ((part, joined(pieces)) for part, pieces in parcels.items())
+            return chain.from_iterable(map(learner.measure, blocks))
 
         def decide(key: int, part: int, contents: Iterator) -> Any:
-            return thaw(frozen[key][1]).decide((part, joined(contents)))
+            return thaw(frozen[key][1]).decide((part, list(map(np.concatenate, zip(*contents)))))
 
         decisions = (
             self._messages(frozen, measure)
@@ -221,18 +213,20 @@ class Blocks:
 
 
 def bin_rows(
-    rows: DataFrame, features: FeatureSet, n_folds: int
+    rows: DataFrame, features: FeatureSet, n_folds: int, block_rows: int | None = None
 ) -> tuple[list[TrainingSet], Blocks]:
     """Each fold's rows (``segment <= fold``) in bins fitted on those rows alone.
 
-    Rows marked by an ``is_held_out`` column travel along for validation and shape nothing.
+    Rows marked by an ``is_held_out`` column travel along for validation and shape nothing. With
+    ``block_rows``, which rows share a block depends on the data alone and not on the size of the
+    cluster. Without it, each partition is one block.
     """
     ship_package(rows.sparkSession)
     if "is_held_out" not in rows.columns:
         rows = rows.withColumn("is_held_out", F.lit(False))
     rows = rows.where(F.col("segment") < n_folds)
     sets = _describe(rows.where(~F.col("is_held_out")), features, n_folds)
-    return sets, _pack(rows, features, sets)
+    return sets, _pack(rows, features, sets, block_rows)
 
 
 def _describe(rows: DataFrame, features: FeatureSet, n_folds: int) -> list[TrainingSet]:
@@ -258,15 +252,16 @@ def _describe(rows: DataFrame, features: FeatureSet, n_folds: int) -> list[Train
     return sets
 
 
-def _pack(rows: DataFrame, features: FeatureSet, sets: list[TrainingSet]) -> Blocks:
-    """Deal each fold's rows into blocks by key, and its blocks over partitions of its own.
-
-    Which rows share a block depends on the data alone, not on the size of the cluster.
-    """
+def _pack(
+    rows: DataFrame, features: FeatureSet, sets: list[TrainingSet], block_rows: int | None
+) -> Blocks:
+    """Deal each fold's rows into blocks by key, and its blocks over partitions of its own."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_partition = min(PARTITION_ROWS, sum(s.n_rows for s in sets) / cores)
-    n_blocks = [max(2, math.ceil(s.n_rows / BLOCK_ROWS)) for s in sets]
-    widths = [min(n, max(2, round(s.n_rows / per_partition))) for s, n in zip(sets, n_blocks)]
+    n_blocks = widths = [max(2, round(s.n_rows / per_partition)) for s in sets]
+    if block_rows:
+        n_blocks = [max(2, math.ceil(s.n_rows / block_rows)) for s in sets]
+        widths = list(map(min, widths, n_blocks))
 
     def of_fold(numbers: list[int]) -> Column:
         return F.get(F.lit(numbers), "fold")

@@ -27,6 +27,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in the form that means the same from any working folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
@@ -86,10 +92,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     roots = _scratch_roots.setdefault(spark.sparkContext, {})
     shared = shared_folder(spark)
     if shared not in roots:
-        file_system, root = _locate(spark, f"{shared}/velotally-{uuid.uuid4().hex}")
-        file_system.mkdirs(root)
-        file_system.deleteOnExit(root)
-        roots[shared] = file_system.makeQualified(root).toString()
+        root = qualified(spark, f"{shared}/velotally-{uuid.uuid4().hex}")
+        file_system, location = _locate(spark, root)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+        roots[shared] = root
     return f"{roots[shared]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
