@@ -33,7 +33,7 @@ from velotally.llm.batches import (
 )
 from velotally.llm.prefix_free import Parsing, unique_windows
 from velotally.llm.ragged import Ragged, ranges, run_starts
-from velotally.llm.steps import Store, lookup, row_key, stored_steps
+from velotally.llm.steps import Store, hashed, lookup, row_key, stored_steps
 from velotally.storage import materialize
 
 _CONTEXTS_AT_ONCE = 8192
@@ -64,7 +64,7 @@ def _suspects(parsed: DataFrame) -> DataFrame:
     phrases = parsed.select("row", F.inline("phrases"))
     recurring = phrases.groupBy("trigger").count().where("count > 1")
     return (
-        lookup(phrases, recurring, "trigger", "left_semi")
+        lookup(phrases, hashed(recurring), "trigger", "left_semi")
         .groupBy("row")
         .agg(F.collect_set(F.struct("first", "last")).alias("suspects"))
     )
@@ -87,7 +87,7 @@ def _contexts(texts: DataFrame, suspects: DataFrame, parsing: Parsing) -> DataFr
                 yield chunk["row"].take(some[:, 0]), *zip(*contexts, strict=True)
 
     schema = "at int, core binary, reach int, head binary, tail binary, copies long"
-    return map_batches(lookup(texts, suspects, "row"), cut_out, _with_row(texts, schema))
+    return map_batches(lookup(texts, hashed(suspects), "row"), cut_out, _with_row(texts, schema))
 
 
 def _counted(contexts: DataFrame) -> DataFrame:
@@ -226,6 +226,6 @@ def remove_repeated_passages(
         "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     )
     key, content, flips = (unused_name(docs, stem) for stem in ("row", "content", "flips"))
-    marked = lookup(docs.withColumn(key, row_key()), repeats.toDF(key, flips), key, "left")
+    marked = lookup(docs.withColumn(key, row_key()), hashed(repeats.toDF(key, flips)), key, "left")
     marked = marked.select(text.alias(content), flips, *carried(keep, results.names))
     return map_batches(marked, cut, StructType(marked.schema.fields[2:] + results.fields))

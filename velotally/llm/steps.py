@@ -8,6 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from velotally import storage
 from velotally.llm.batches import unused_name
@@ -46,5 +47,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     Wrapping the key keeps Spark from fusing the join with an aggregation on that key.
     """
     other = unused_name(rows, f"{key}_in_table")
-    same = F.struct(F.col(key).alias("key")) == F.struct(F.col(other).alias("key"))
-    return rows.join(table.withColumnRenamed(key, other), same, how).drop(other)
+    is_number = rows.schema[key].dataType == LongType()
+
+    def wrapped(name: str) -> Column:
+        return F.bitwise_not(name) if is_number else F.struct(F.col(name).alias("key"))
+
+    renamed = table.withColumnRenamed(key, other)
+    return rows.join(renamed, wrapped(key) == wrapped(other), how).drop(other)
+
+
+def hashed(table: DataFrame) -> DataFrame:
+    """Mark a narrow table that grows with the corpus, so that what it joins is not sorted."""
+    return table.hint("shuffle_hash")
