@@ -16,7 +16,7 @@ from velotally.llm.huffman import CanonicalCode, code_lengths
 from velotally.llm.token_store import read_token_store, write_token_store
 
 FILE = queries.tokenizer_file(queries.WORD_TOKENIZER)
-PIECES = [*" \n\t.,'sSaΣ1<=\u0301\u0338\u00a0", "'ll", "<|endoftext|>", "<|startoftext|>"]
+PIECES = [*" \n\t.,'sSaÉÿß×!-Σ1<=\u0301\u0338\u00a0", "'ll", "<|endoftext|>", "<|startoftext|>"]
 EXAMPLES = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 

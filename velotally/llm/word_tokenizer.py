@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterable
+import string
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,8 @@ from tokenizers import Tokenizer
 
 from velotally.llm.ragged import Ragged
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 # The preprocessing of the lower-casing BPE tokenizers that mark word ends and drop white space.
 _WORD_NORMALIZERS = [
@@ -47,12 +49,15 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 
 def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """Cut before blanks and line feeds, and between a small letter and a full stop or comma."""
-    content = np.frombuffer(texts.values.tobytes().replace(b"\n", b" "), np.uint8)
-    before, after = content[:-1], content[1:]
-    ends_clause = (after == ord(".")) | (after == ord(","))
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = (after == ord(" ")) | ends_clause & (before >= ord("a")) & (before <= ord("z"))
+    """Cut before blanks and line feeds, and between an ASCII letter and a punctuation mark."""
+    raw = texts.values.tobytes().replace(b"\n", b" ")
+    content = np.frombuffer(raw, np.uint8)
+
+    def is_one_of(characters: str) -> np.ndarray:
+        return np.frombuffer(raw.translate(bytes(chr(b) in characters for b in range(256))), bool)
+
+    cuts = np.append(content == ord(" "), False)
+    cuts[1:-1] |= is_one_of(string.ascii_letters)[:-1] & is_one_of('.,;:!?")#$%&*-')[1:]
     cuts[texts.offsets] = True
     bounds = np.flatnonzero(cuts)
     return Ragged(content, bounds).to_binary(), np.searchsorted(bounds, texts.offsets)
@@ -84,12 +89,19 @@ class WordTokenizer:
     def _ids_of_text(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
 
-    def _ids_of_word(self, word: bytes) -> list[int]:
-        """ASCII letters only get lower-cased, so they can skip the library's slow preprocessing."""
-        letters = word.lstrip(b" ")
-        if letters.isalpha():
-            return [token.id for token in self._library.model.tokenize(letters.lower().decode())]
-        return self._ids_of_text(word.decode())
+    def _preprocessed(self, text: str) -> str:
+        normalized = self._library.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self._library.pre_tokenizer.pre_tokenize_str(normalized))
+
+    def _ids_of_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
+        """Latin-1 letters are preprocessed one by one, so a table can replace that slow step."""
+        spellings = [self._preprocessed(chr(code)) for code in range(256)]
+        tokenize = self._library.model.tokenize
+        for word in map(bytes.decode, words):
+            if _LATIN_WORD.fullmatch(word):
+                yield [token.id for token in tokenize(word.translate(spellings))]
+            else:
+                yield self._ids_of_text(word)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
@@ -101,7 +113,7 @@ class WordTokenizer:
             self._known = {word: self._known[word] for word in distinct if word in self._known}
         remembered = pa.array(list(map(self._known.get, distinct)), pa.binary())
         new = np.flatnonzero(remembered.is_null())
-        answers = _gathered(map(self._ids_of_word, distinct[new]))
+        answers = _gathered(self._ids_of_words(distinct[new]))
         self._known.update(zip(distinct[new], answers.to_binary().to_pylist(), strict=True))
         table = Ragged.of_bytes(remembered, np.int32).replace(new, answers)
         return Ragged(coded.indices.to_numpy(), offsets).expand(table)
