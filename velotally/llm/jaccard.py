@@ -22,13 +22,13 @@ from velotally.llm.batches import named, unused_name
 from velotally.llm.components import connected_components, stars
 from velotally.llm.ragged import Ragged
 from velotally.llm.shingles import Similarity, distinct_sets, linkable_sets, summarize_documents
-from velotally.llm.steps import lookup, row_key, stored_steps
+from velotally.llm.steps import hashed, lookup, row_key, stored_steps
 from velotally.storage import materialize
 
 # A set has quadratically many subsets, so no cost estimate makes a larger one count as small.
 LARGEST_SMALL_SET = 128
 # Each side of a tile has about this many sets or shingles, whichever is reached first.
-TILE_SETS, TILE_SHINGLES = 128, 1 << 20
+TILE_SETS, TILE_SHINGLES = 64, 1 << 20
 
 _ENTRIES_SCANNED_PER_ROW_SHUFFLED = 256
 _LISTS_AT_ONCE = 1 << 14
@@ -69,7 +69,7 @@ def _memberships(sets: DataFrame, similarity: Similarity, boundary: int | None)
     keys = F.array(F.when(size <= boundary, subsets), F.when(in_lists, F.slice("shingles", 1, prefix)))
     postings = sets.select("set_id", F.explode(F.flatten(F.array_compact(keys))).alias("list"))
     leaders = postings.groupBy("list").agg(F.min("set_id").alias("leader"))
-    led = lookup(postings, leaders, "list").where("set_id <> leader")
+    led = lookup(postings, hashed(leaders), "list").where("set_id <> leader")
     return led.select("set_id", "leader").distinct()
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from velotally.llm.batches import map_texts
 from velotally.llm.ragged import Ragged, ranges, run_starts
-from velotally.llm.steps import Store, lookup, row_key
+from velotally.llm.steps import Store, hashed, lookup, row_key
 from velotally.llm.words import RollingHash, hash_words
 
 
@@ -123,7 +123,8 @@ def linkable_sets(
     These are ordered by their ``frequencies`` among such sets, rarest first. Whole sets are built
     only for the documents that pass a screen on their prefixes.
     """
-    texts = lookup(docs.select(row_key().alias("row"), "text"), store(_screened(sets)), "row")
+    screened = hashed(store(_screened(sets)))
+    texts = lookup(docs.select(row_key().alias("row"), "text"), screened, "row")
     whole = store(
         map_texts(
             texts.dropDuplicates(["set_id"]),
@@ -132,14 +133,17 @@ def linkable_sets(
             ["set_id"],
         )
     )
-    size = F.size("shingles").cast("long").alias("size")
-    postings = whole.select("set_id", size, "shingles").withColumn("shingle", F.explode("shingles"))
+    sizes = whole.select("set_id", F.size("shingles").cast("long").alias("size"))
+    postings = whole.select("set_id", F.explode("shingles").alias("shingle"))
     shared = postings.groupBy("shingle").count().where("count > 1")
-    ordered = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    # A set's shingles are scattered over all tasks, so gathering before the shuffle gains nothing.
     return store(
-        lookup(postings, shared, "shingle")
-        .groupBy("set_id", "size")
-        .agg(ordered.alias("ordered"))
-        .where(F.size("ordered") >= similarity.least_overlap(F.col("size")))
+        lookup(postings, hashed(shared), "shingle")
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(F.collect_list(F.struct("count", "shingle")).alias("shared"))
+        .join(hashed(sizes), "set_id")
+        .where(F.size("shared") >= similarity.least_overlap(F.col("size")))
+        .withColumn("ordered", F.sort_array("shared"))
         .selectExpr("set_id", "size", "ordered.shingle AS shingles", "ordered.count AS frequencies")
     )
