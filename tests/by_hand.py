@@ -48,19 +48,31 @@ def scores(actual, predicted) -> tuple[float, float, float]:
     return np.mean(np.abs(errors)), np.sqrt(squared), 1 - squared / np.var(actual)
 
 
-def tree(inputs, targets, weights, depth: int, min_leaf_rows: int) -> np.ndarray:
-    """Each row's value under a regression tree that tries every threshold of every column."""
+def tree(inputs, targets, depth: int, min_leaf_rows: int) -> np.ndarray:
+    """Each row's value under a regression tree that tries every threshold of every column.
+
+    Rows with a NaN target are only passed through the tree. Of equal splits, the first wins.
+    """
+    known = ~np.isnan(targets)
 
     def squared_error(rows: np.ndarray) -> float:
-        mean = np.average(targets[rows], weights=weights[rows])
-        return weights[rows] @ (targets[rows] - mean) ** 2
-
-    fitted = np.full(len(targets), np.average(targets, weights=weights))
-    sides = (column <= value for column in inputs.T for value in np.unique(column))
-    allowed = [left for left in sides if min(left.sum(), (~left).sum()) >= min_leaf_rows]
-    if depth and allowed:
-        left = min(allowed, key=lambda rows: squared_error(rows) + squared_error(~rows))
-        for rows in (left, ~left):
-            side = (inputs[rows], targets[rows], weights[rows])
-            fitted[rows] = tree(*side, depth - 1, min_leaf_rows)
+        own = targets[rows & known]
+        return np.var(own) * len(own) if len(own) >= min_leaf_rows else np.inf
+
+    fitted = np.full(len(targets), targets[known].mean())
+    if depth:
+        sides = [column <= value for column in inputs.T for value in np.unique(column[known])]
+        left = min(sides, key=lambda rows: squared_error(rows) + squared_error(~rows))
+        if squared_error(left) + squared_error(~left) < np.inf:
+            for rows in (left, ~left):
+                fitted[rows] = tree(inputs[rows], targets[rows], depth - 1, min_leaf_rows)
     return fitted
+
+
+def boosting_stages(inputs, targets, setting) -> list[np.ndarray]:
+    """All rows' predictions after 0, 1, 2, ... rounds, with one ``tree`` after the other."""
+    stages = [np.full(len(targets), np.nanmean(targets))]
+    for _ in range(setting.n_rounds):
+        step = tree(inputs, targets - stages[-1], setting.max_depth, setting.min_leaf_rows)
+        stages.append(stages[-1] + setting.learning_rate * step)
+    return stages

@@ -1,31 +1,33 @@
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, lose_executor_data, many_partitions, tuples
+from tests.support import assert_same_rows, lose_executor_data, many_partitions, settings, tuples
 from velotally.ml.base import load_model, save_model
 from velotally.ml.encoding import MLlibRegressor
 from velotally.ml.features import FeatureSet
 from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
 from velotally.ml.metrics import evaluate
-from velotally.ml.splits import Folds
-from velotally.ml.trees import blocks, boosting, forest
-from velotally.ml.trees.bins import N_BINS, quantile_edges
-from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting
+from velotally.ml.splits import Folds, time_series_folds
+from velotally.ml.trees import boosting, training_rows
+from velotally.ml.trees.bins import fit_bins
+from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting, LearningCurve
 from velotally.ml.trees.forest import RandomForest
-from velotally.ml.trees.groups import LearningCurve
-from velotally.ml.tuning import grid_search
+from velotally.ml.tuning import DEFAULT_GRIDS, grid_search
 from velotally.queries import explanations, models
-from velotally.queries.inputs import daily_split
+from velotally.queries.inputs import daily_split, source
 
 FEATURES = FeatureSet(("a", "b", "flat"), ("colour",), ("flag",), keys=("id",), label="y")
 FOREST = RandomForest(n_trees=4, max_depth=4, min_leaf_rows=8, features=FEATURES)
-BOOSTING = GradientBoosting(n_rounds=25, max_depth=3, min_leaf_rows=8, features=FEATURES)
+BOOSTING = GradientBoosting(n_rounds=25, max_depth=3, min_leaf_rows=8, overlap=10, features=FEATURES)
+ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @pytest.fixture(params=["boosting", "forest", "mllib"])
@@ -71,18 +73,14 @@ def predictions(model, rows) -> np.ndarray:
 
 
 def boosted_by_hand(table: pd.DataFrame, setting: GradientBoosting) -> np.ndarray:
-    targets = table["y"].to_numpy()
-    fitted, ones = np.full(len(table), targets.mean()), np.ones(len(table))
-    for _ in range(setting.n_rounds):
-        fitted += setting.learning_rate * by_hand.tree(
-            matrix(table), targets - fitted, ones, setting.max_depth, setting.min_leaf_rows
-        )
-    return fitted
+    return by_hand.boosting_stages(matrix(table), table["y"].to_numpy(), setting)[-1]
 
 
-def test_sequential_boosting_is_the_textbook_algorithm(rows, table):
-    setting = replace(BOOSTING, n_rounds=4, learning_rate=0.5, sequential=True)
-    assert predictions(setting.fit(rows), rows) == pytest.approx(boosted_by_hand(table, setting))
+def test_by_default_boosting_is_the_textbook_algorithm(rows, table):
+    setting = GradientBoosting(4, 3, learning_rate=0.5, min_leaf_rows=8, features=FEATURES)
+    expected = boosted_by_hand(table, setting)
+    assert predictions(setting.fit(rows), rows) == pytest.approx(expected, abs=1e-5)
+    assert setting.settings().items() >= {"max_bins": 255, "overlap": 0}.items()
 
 
 def test_overlapped_boosting_learns_as_fast_as_the_textbook(rows, table):
@@ -127,55 +125,56 @@ def test_an_equal_error_is_no_new_low():
     assert LearningCurve(1, [3, 2, 2, 1, 1]).last_round(4, patience=2) == 4
 
 
-@pytest.mark.parametrize("subtree_rows", [0, 60, 250_000])
-def test_the_forest_equals_an_exhaustive_search_in_either_phase(
-    rows, table, monkeypatch, subtree_rows
-):
-    monkeypatch.setattr(forest, "SUBTREE_ROWS", subtree_rows)
-    monkeypatch.setattr(forest, "NODES_PER_PASS", 5)
-    hashes = np.array([h for _, h in tuples(rows.select("id", F.xxhash64("id")))]).view(np.uint64)
-    model = FOREST.fit(rows)
-    for number, nodes in enumerate(model.trees):
-        weights = forest.bootstrap_weights(hashes, FOREST.seed, number).astype(float)
-        drawn = weights > 0
-        inputs, targets = matrix(table)[drawn], table["y"].to_numpy()[drawn]
-        expected = by_hand.tree(inputs, targets, weights[drawn], depth=4, min_leaf_rows=8)
-        found = predictions(forest.ForestModel(model.bins, [nodes]), rows)
-        assert found[drawn] == pytest.approx(expected)
-
-
-def test_bootstrap_draws_are_poisson_and_differ_by_tree():
-    hashes = np.arange(100_000, dtype=np.uint64)
-    first, second = (forest.bootstrap_weights(hashes, 42, number) for number in (0, 1))
-    found = [first.mean(), first.var(), np.mean(first == 0)]
-    assert found == pytest.approx([1, 1, 0.368], abs=0.02)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.02
+def test_the_forest_is_the_mean_of_trees_that_all_differ(rows):
+    model = replace(FOREST, n_trees=6).fit(rows)
+    encoder, *groves, _ = model.stages
+    trees = [tree for grove in groves for tree in grove.trees]
+    encoded = encoder.transform(rows)
+    votes = [tuples(t.setPredictionCol("vote").transform(encoded), "id", "vote") for t in trees]
+    assert len(set(map(tuple, votes))) == 6 and max(tree.depth for tree in trees) == 4
+    assert predictions(model, rows) == pytest.approx(np.mean(votes, axis=0)[:, 1])
+    shares = np.mean([tree.featureImportances.toArray() for tree in trees], axis=0)
+    assert list(model.stages[-1].term_importances().values()) == pytest.approx(shares)
 
 
 @pytest.mark.parametrize("setting", [FOREST, BOOSTING])
-def test_the_model_does_not_depend_on_partitioning(spark, rows, monkeypatch, setting):
-    monkeypatch.setattr(boosting, "BLOCK_ROWS", 40)
+def test_the_model_does_not_depend_on_partitions_or_batches(spark, rows, monkeypatch, setting):
     expected = predictions(setting.fit(rows), rows)
-    monkeypatch.setattr(blocks, "PARTITION_ROWS", 50)
-    monkeypatch.setattr(blocks, "FAN_IN", 3)
-    with many_partitions(spark):
+    monkeypatch.setattr(training_rows, "MOST_PARTITION_ROWS", 90)
+    monkeypatch.setattr(boosting, "_STALE_ROUNDS", 7)
+    with many_partitions(spark), settings(spark, {ARROW_BATCH_ROWS: "13"}):
         model = setting.fit(rows.repartition(5, "a"))
     assert np.array_equal(predictions(model, rows), expected)
 
 
-@pytest.mark.parametrize("setting", [FOREST, replace(BOOSTING, n_rounds=6)])
-def test_losing_what_an_executor_holds_changes_nothing(spark, rows, monkeypatch, setting):
-    expected, add_up = predictions(setting.fit(rows), rows), blocks.Blocks.add_up
+def test_losing_what_an_executor_holds_changes_nothing(spark, rows, monkeypatch):
+    setting = replace(BOOSTING, n_rounds=6)
+    expected, run_pass = predictions(setting.fit(rows), rows), boosting.run_pass
 
-    def add_up_then_lose_everything(self, learners):
-        decisions = add_up(self, learners)
+    def pass_then_lose_everything(*arguments):
+        findings = run_pass(*arguments)
         lose_executor_data(spark)
-        return decisions
+        return findings
 
-    monkeypatch.setattr(blocks.Blocks, "add_up", add_up_then_lose_everything)
+    monkeypatch.setattr(boosting, "run_pass", pass_then_lose_everything)
     assert np.array_equal(predictions(setting.fit(rows), rows), expected)
 
 
+def test_a_missing_input_is_a_value_of_its_own(rows):
+    is_gap = F.col("id") % 5 == 0
+    gap = F.get(F.array(F.lit(None), F.lit(np.nan), F.lit(-np.inf)), (F.col("id") % 3).cast("int"))
+    gappy = rows.withColumns(
+        {"a": F.when(is_gap, gap).otherwise(F.col("a")), "y": F.when(is_gap, 50.0).otherwise(0.0)}
+    )
+    setting = GradientBoosting(1, 1, learning_rate=1, allow_missing=True, features=FEATURES)
+    model = setting.fit(gappy)
+    assert predictions(model, gappy) == pytest.approx([50, 0, 0, 0, 0] * 120, abs=1e-5)
+    unknown = {name: F.when(F.lit(False), F.col(name)) for name in ("b", "colour", "flag")}
+    assert predictions(model, rows.withColumns(unknown)) == pytest.approx(0, abs=1e-5)
+    strict = replace(setting, allow_missing=False).fit(rows)
+    assert strict.transform(gappy).where("prediction IS NULL").count() == 120
+
+
 @pytest.mark.parametrize("setting", [replace(FOREST, n_trees=8), BOOSTING])
 @pytest.mark.parametrize("n_rows, label", [(1, 7.0), (40, 0.0)])
 def test_a_constant_label_is_predicted_everywhere(rows, setting, n_rows, label):
@@ -222,10 +221,19 @@ def test_a_search_scores_what_separate_fits_would(rows, candidates):
 
 
 def test_bins_hold_about_equally_many_rows_of_their_own_fold(spark):
-    values = spark.range(6400).selectExpr("int(id >= 3200) AS segment", "pow(id, 3) AS x")
-    for n_rows, edges in zip((3200, 6400), quantile_edges(values, ["x"], n_folds=2)):
-        sizes = np.bincount(np.searchsorted(edges["x"], np.arange(n_rows) ** 3))
-        assert sizes.tolist() == [n_rows // N_BINS] * N_BINS
+    values = spark.range(5100).selectExpr("int(id >= 2550) AS segment", "pow(id, 3) AS x")
+    for n_rows, bins in zip((2550, 5100), fit_bins(values, FeatureSet(("x",)), 2, max_bins=255)):
+        sizes = np.bincount(np.searchsorted(bins.edges["x"], np.arange(n_rows) ** 3))
+        assert sizes.tolist() == [n_rows // 255] * 255
+
+
+def test_tied_boosting_settings_go_to_the_lower_rate_then_depth_then_rounds(rows):
+    grid = DEFAULT_GRIDS["hist_gradient_boosting"]
+    order = [(c.learning_rate, c.max_depth, c.n_rounds) for c in grid]
+    assert order == list(product((0.05, 0.1), (5, 7, NO_DEPTH_LIMIT), (200, 500)))
+    short = [replace(c, n_rounds=c.n_rounds // 100, features=FEATURES) for c in grid]
+    search = grid_search(short, Folds(rows.withColumn("y", F.lit(7.0)), [F.col("id") >= 300]))
+    assert {trial.cv_mae for trial in search.trials} == {0} and search.best is search.trials[0]
 
 
 @pytest.mark.parametrize("query", [models.fit_random_forest, models.fit_gradient_boosting])
@@ -246,16 +254,34 @@ def test_the_hourly_model_learns_the_morning_rush(spark, medium_dir):
     assert by_hand.scores(scored["volume"], scored["prediction"])[0] < constant
 
 
-def test_the_learning_curve_starts_from_the_mean(spark, odd_dir):
-    curve = models.boosting_early_stopping(spark, odd_dir).toPandas()
-    volumes = by_hand.in_time_order(daily_split(spark, odd_dir).train.toPandas())["volume"]
-    train, valid = np.split(volumes.to_numpy(), [len(volumes) - len(volumes) // 6])
-    start = [0, train.std(), by_hand.scores(valid, train.mean())[1], len(train), len(valid), False]
-    assert curve.iloc[0].tolist() == pytest.approx(start)
-    assert curve["round_no"].tolist() == list(range(len(curve)))
+def test_the_learning_curve_is_that_of_a_plain_booster(spark, small_dir, monkeypatch):
+    setting = replace(models.TEXTBOOK_BOOSTING, n_rounds=12)
+    monkeypatch.setattr(models, "TEXTBOOK_BOOSTING", setting)
+    curve = models.boosting_early_stopping(spark, small_dir).toPandas()
+
+    folds = time_series_folds(daily_split(spark, small_dir).train)
+    (bins,) = fit_bins(folds.training(4).withColumn("segment", F.lit(0)), setting.features, 1, 255)
+    days = by_hand.in_time_order(folds.rows.toPandas())
+    names = list(setting.features.inputs)
+    codes = pd.DataFrame(bins.encode([pa.array(days[name]) for name in names]), columns=names)
+    is_slots = setting.features.categorical.__contains__
+    inputs = np.column_stack([pd.get_dummies(codes[n]) if is_slots(n) else codes[n] for n in names])
+    volumes, is_train = days["volume"].to_numpy(), days.index < len(days) - len(days) // 6
+    stages = by_hand.boosting_stages(inputs, np.where(is_train, volumes, np.nan), setting)
+    for name, side in (("train", is_train), ("valid", ~is_train)):
+        expected = [by_hand.scores(volumes[side], stage[side])[1] for stage in stages]
+        assert curve[f"{name}_rmse"].tolist() == pytest.approx(expected)
+        assert set(curve[f"n_{name}"]) == {side.sum()}
+    assert curve["round_no"].tolist() == list(range(13))
     assert curve["round_no"][curve["is_best"]].tolist() == [curve["valid_rmse"].idxmin()]
 
 
+def test_incomplete_days_are_learned_from_and_predicted(spark, odd_dir):
+    scored = models.boosting_missing_inputs(spark, odd_dir).toPandas()
+    assert len(scored) + scored["n_train"].max() == source(spark, odd_dir, "site_days").count()
+    assert scored["n_missing"].any() and np.isfinite(scored["prediction"]).all()
+
+
 def test_the_ensembles_find_the_planted_effects(spark, odd_dir):
     shares = dict(tuples(explanations.forest_importance(spark, odd_dir), "term", "importance"))
     assert sum(shares.values()) == pytest.approx(1) and min(shares.values()) >= 0

@@ -57,7 +57,8 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune and compare the model families, then save and explain the best."""
     daily = spark.read.parquet(args.daily)
-    return train_and_explain(daily, args.output, args.grids, args.choose_on, args.explained_rows)
+    options = (args.choose_on, args.explained_rows, args.name, args.experiment)
+    return train_and_explain(daily, args.output, args.grids, *options)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -145,6 +146,8 @@ def _parser() -> argparse.ArgumentParser:
     training = command(_train, "daily", "output")
     training.add_argument("--choose-on", choices=["test_mae", "cv_mae"], default="test_mae")
     training.add_argument("--explained-rows", type=int, help="explain on a sample of this size")
+    training.add_argument("--name", default=MODEL_NAME, help="register the models under this name")
+    training.add_argument("--experiment", default=MODEL_NAME, help="log the runs under this name")
     rebuilding = command(_rebuild, "input", "output")
     rebuilding.add_argument("--from-scratch", action="store_true", help="never resume")
     command(_dashboard, "input", "prepared", "output")

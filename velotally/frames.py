@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,15 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame in the executors' memory until the block ends."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
     absent = [name for name in names if name not in frame.columns]
     if absent:
@@ -41,11 +51,13 @@ def with_column_once(frame: DataFrame, name: str, costly: Column) -> DataFrame:
     return frame.withColumn(name, F.explode_outer(F.array(costly)))
 
 
+def full_width(spark: SparkSession) -> int:
+    """A number of partitions that keeps all cores busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal rows over all cores ahead of a fan-out that adaptive execution cannot foresee."""
-    spark = frame.sparkSession
-    partitions = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     # Spark would drop a repartitioning that repeats the one before it, and then coalesce that.
-    return frame.repartition(partitions, F.xxhash64(*keys))
+    return frame.repartition(full_width(frame.sparkSession), F.xxhash64(*keys))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import numpy as np
@@ -15,12 +15,17 @@ from pyspark.sql import functions as F
 from velotally.functions.values import constant
 from velotally.ml.base import Regressor, StoredModel
 from velotally.ml.features import DAILY_FEATURES, FeatureSet
-from velotally.ml.moments import Categories, Moments, moments_of, term_names
+from velotally.ml.moments import Categories, Moments, term_names
 
 # A deviation below this share of an input's size is rounding noise, as from sin 30° to sin 150°.
 _NOISE = 1e-10
 
 
+def _scales(means: np.ndarray, deviations: np.ndarray) -> list[float]:
+    """An input that is constant in training is only centred."""
+    return np.where(deviations > _NOISE * np.maximum(np.abs(means), 1), deviations, 1.0).tolist()
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Training means, population deviations and sorted category values."""
@@ -32,19 +37,27 @@ class Encoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet = DAILY_FEATURES) -> Encoding:
-        moments = moments_of(rows, features)
-        if moments is None:
+        n_rows, means, deviations, *values = rows.agg(
+            F.count("*"),
+            F.array(*map(F.avg, features.numeric)),
+            F.array(*map(F.stddev_pop, features.numeric)),
+            *map(F.collect_set, features.categorical),
+        ).first()
+        if not n_rows:
             raise ValueError("There are no training rows")
-        return cls.from_moments(moments)
+        categories = dict(zip(features.categorical, map(sorted, values), strict=True))
+        return cls(features, means, _scales(np.array(means), np.array(deviations)), categories)
 
     @classmethod
     def from_moments(cls, moments: Moments) -> Encoding:
-        """An input that is constant in training is only centred."""
         numeric = slice(len(moments.features.numeric))
         means = moments.mean[numeric]
         deviations = np.sqrt(moments.scatter.diagonal()[numeric] / moments.n_rows)
-        scales = np.where(deviations > _NOISE * np.maximum(np.abs(means), 1), deviations, 1.0)
-        return cls(moments.features, means.tolist(), scales.tolist(), moments.categories)
+        return cls(moments.features, means.tolist(), _scales(means, deviations), moments.categories)
+
+    def unscaled(self) -> Encoding:
+        """The same slots with the numbers left as they are, which is all that trees need."""
+        return replace(self, means=[0.0] * len(self.means), scales=[1.0] * len(self.scales))
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Encoding:

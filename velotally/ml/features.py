@@ -17,9 +17,6 @@ from velotally.sources.schemas import WEATHER_VARIABLES
 SEED = 42
 COORDINATES = ("lat", "lon")
 
-# Model size grows with the number of one-hot slots, and the ridge equations with its square.
-MAX_SLOTS = 4096
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -80,11 +77,6 @@ def slot_name(feature: str, value: str) -> str:
     return f"{feature}={value}"
 
 
-def require_few_slots(n_slots: int) -> None:
-    if n_slots > MAX_SLOTS:
-        raise ValueError(f"{n_slots:,} category values are too many to encode; at most {MAX_SLOTS}")
-
-
 def complete_rows(frame: DataFrame, features: FeatureSet) -> DataFrame:
     """Keys, inputs and label of the rows that lack none of them. Nothing is imputed."""
     usable = features.is_complete() & F.isnotnull(features.label)
@@ -107,6 +99,12 @@ def daily_model_rows(daily: DataFrame) -> DataFrame:
     return _with_derived_inputs(daily, DAILY_FEATURES, partial(with_day_calendar, time="obs_date"))
 
 
+def daily_rows_with_gaps(daily: DataFrame) -> DataFrame:
+    """Model rows for every dated and counted day of a daily table, whatever inputs it lacks."""
+    counted = daily.dropna(subset=["obs_date", DAILY_FEATURES.label])
+    return with_day_calendar(counted, "obs_date").select(*DAILY_FEATURES.columns)
+
+
 def hourly_model_rows(hourly: DataFrame) -> DataFrame:
     """Model rows from hourly rows with site and weather columns."""
     return _with_derived_inputs(hourly.select("*", obs_date()), HOURLY_FEATURES, with_hour_calendar)

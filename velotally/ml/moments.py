@@ -1,15 +1,14 @@
 """Means and co-moments of encoded model rows: all that scaling and ridge regression need.
 
 One aggregation yields them for any number of segments, and the moments of two sets of rows merge
-exactly. Cross-validation, backtests and online updates therefore read each row once. One-hot
+exactly. Cross-validation, backtests and online updates therefore cost no more than one fit. One-hot
 columns are never built: rows are grouped by their categories, and the slots follow from the groups.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import product
 from typing import Any
 
 import numpy as np
@@ -18,10 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from velotally.frames import collect_at_most
-from velotally.ml.features import FeatureSet, require_few_slots, slot_name
-
-MAX_GROUPS = 500_000
+from velotally.ml.features import FeatureSet, slot_name
 
 Categories = Mapping[str, list[str]]
 
@@ -48,7 +44,6 @@ class Moments:
             name: sorted({*values, *other.categories[name]})
             for name, values in self.categories.items()
         }
-        require_few_slots(sum(map(len, categories.values())))
         mean, scatter = self._widened(categories)
         other_mean, other_scatter = other._widened(categories)
         n_rows = self.n_rows + other.n_rows
@@ -80,75 +75,105 @@ class Moments:
         )
 
 
-def moments_of(rows: DataFrame, features: FeatureSet) -> Moments | None:
+def require_few_slots(n_slots: int, max_slots: int) -> None:
+    if n_slots > max_slots:
+        raise ValueError(f"{n_slots:,} category values are too many; max_slots is {max_slots:,}")
+
+
+def moments_of(rows: DataFrame, features: FeatureSet, max_slots: int) -> Moments | None:
     """The moments of all rows, if there are any."""
-    return dict(moments_by(rows, features, F.lit(0))).get(0)
+    return dict(moments_by(rows, features, F.lit(0), max_slots)).get(0)
 
 
 def moments_by(
-    rows: DataFrame, features: FeatureSet, segment: Column
+    rows: DataFrame, features: FeatureSet, segment: Column, max_slots: int
 ) -> Iterator[tuple[Any, Moments]]:
-    """The moments of each segment that has rows, in ascending order of segment."""
+    """The moments of each segment that has rows, in ascending order of segment.
+
+    What is collected for a segment is no larger than its moments, which ``max_slots`` bounds.
+    """
     measured = [*features.numeric, features.label]
-    # Measuring from typical values keeps the squares small: latitudes differ in the third digit.
-    # The moments are the same from any origin, but for rounding.
-    some_rows = rows.select(*measured).take(9)
-    if not some_rows:
-        return
-    origin = np.median(some_rows, axis=0)
-    offsets = [F.expr(f"`{measured[i]}` - {x!r}D AS d{i}") for i, x in enumerate(origin.tolist())]
-    sums = ", ".join(f"sum(d{i})" for i in range(len(measured)))
-    products = ", ".join(f"sum(d{i} * d{j})" for i, j in zip(*np.triu_indices(len(measured))))
+    # Measuring from within each column's range keeps the squares small: latitudes differ in the
+    # third digit. The point of that range nearest to zero depends on neither layout nor outliers.
+    nearest = ", ".join(f"least(greatest(0D, min(`{n}`)), max(`{n}`))" for n in measured)
+    ranges = rows.agg(F.expr(f"array({nearest})"), *map(F.collect_set, features.categorical))
+    origin, *values = ranges.first()
+    require_few_slots(sum(map(len, values)), max_slots)
+    sums = _sums_per_pair(rows, features, segment, dict(zip(measured, origin))).toArrow()
+    for value in sorted(pc.unique(sums["segment"]).to_pylist()):
+        yield value, _from_sums(sums.filter(pc.field("segment") == value), features, origin)
+
+
+def _sums_per_pair(
+    rows: DataFrame, features: FeatureSet, segment: Column, origin: Mapping[str, float]
+) -> DataFrame:
+    """Per segment, ``n_rows`` for each ``one`` and ``other`` of the 0/1 terms that occur together.
+
+    The empty name is a term that is 1 in every row. Only pairs with it have the ``sums`` of the
+    measured columns, and only its pair with itself has their ``products``.
+    """
+    offsets = [F.expr(f"`{name}` - {x!r}D AS d{i}") for i, (name, x) in enumerate(origin.items())]
+    sums = {f"s{i}": f"d{i}" for i in range(len(origin))}
+    products = {f"p{i}_{j}": f"d{i} * d{j}" for i, j in zip(*np.triu_indices(len(origin)))}
     grouping = [*features.categorical, *features.flags]
-    groups = collect_at_most(
+    ones = F.array(
+        F.lit(""),
+        *(F.concat(F.lit(slot_name(name, "")), name) for name in features.categorical),
+        *(F.when(F.col(name), name) for name in features.flags),
+    )
+
+    def totals(names: Iterable[str], only_if: str) -> Column:
+        return F.expr(f"if({only_if} = '', array({', '.join(f'sum({n})' for n in names)}), NULL)")
+
+    return (
         rows.select(segment.alias("segment"), *grouping, *offsets)
         .groupBy("segment", *grouping)
         .agg(
             F.count("*").alias("n_rows"),
-            F.expr(f"array({sums})").alias("sums"),
-            F.expr(f"array({products})").alias("products"),
-        ),
-        MAX_GROUPS,
-        "combinations of segment and categories",
+            *(F.expr(f"sum({value}) AS {name}") for name, value in (sums | products).items()),
+        )
+        .withColumn("ones", F.array_compact(ones))
+        .selectExpr("*", "posexplode(ones) AS (place, one)")
+        .selectExpr("*", "explode(slice(ones, place + 1, size(ones))) AS other")
+        .groupBy("segment", "one", "other")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            totals(sums, only_if="one").alias("sums"),
+            totals(products, only_if="other").alias("products"),
+        )
     )
-    for value in sorted(pc.unique(groups["segment"]).to_pylist()):
-        yield value, _from_groups(groups.filter(pc.field("segment") == value), features, origin)
-
-
-def _from_groups(groups: pa.Table, features: FeatureSet, origin: np.ndarray) -> Moments:
-    def matrix(name: str) -> np.ndarray:
-        return pc.list_flatten(groups[name]).to_numpy().reshape(groups.num_rows, -1)
-
-    values = {name: groups[name].to_pylist() for name in features.categorical}
-    categories = {name: sorted(set(column)) for name, column in values.items()}
-    require_few_slots(sum(map(len, categories.values())))
-    places = {term: i for i, term in enumerate(term_names(features, categories))}
-    measured = np.array([*range(len(features.numeric)), len(places)])
-    counts, sums = groups["n_rows"].to_numpy(), matrix("sums")
-
-    # Within a group, each category and flag sets one term to a constant: (which term, its value).
-    ones = np.ones(groups.num_rows, dtype=int)
-    constants = [
-        *((np.array([places[slot_name(n, v)] for v in values[n]]), ones) for n in values),
-        *((places[n] * ones, groups[n].to_numpy().astype(int)) for n in features.flags),
-    ]
-
-    total, upper = np.zeros(len(places) + 1), np.zeros((len(places) + 1,) * 2)
-    total[measured] = sums.sum(axis=0)
+
+
+def _from_sums(sums: pa.Table, features: FeatureSet, origin: list[float]) -> Moments:
+    (overall,) = sums.filter(pc.field("other") == "").to_pylist()
+    singles = sums.filter((pc.field("one") == "") & (pc.field("other") != ""))
+    pairs = sums.filter(pc.field("one") != "")
+
+    def values_of(name: str) -> list[str]:
+        prefix, present = slot_name(name, ""), singles["other"].to_pylist()
+        return sorted(term.removeprefix(prefix) for term in present if term.startswith(prefix))
+
+    categories = {name: values_of(name) for name in features.categorical}
+    terms = pa.array(term_names(features, categories))
+
+    def places(names: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(names, terms).to_numpy()
+
+    measured, ones = np.array([*range(len(features.numeric)), len(terms)]), places(singles["other"])
+    total, upper = np.zeros(len(terms) + 1), np.zeros((len(terms) + 1,) * 2)
+    total[measured], total[ones] = overall["sums"], singles["n_rows"]
     first, second = np.triu_indices(len(measured))
-    upper[measured[first], measured[second]] = matrix("products").sum(axis=0)
-    for term, value in constants:
-        np.add.at(total, term, counts * value)
-        np.add.at(upper, (term[:, None], measured), sums * value[:, None])
-    gram = upper + upper.T - np.diag(upper.diagonal())
-    for (term, value), (other_term, other_value) in product(constants, repeat=2):
-        np.add.at(gram, (term, other_term), counts * value * other_value)
-
-    n_rows = int(counts.sum())
-    mean = total / n_rows
-    scatter = gram - np.outer(total, mean)
+    upper[measured[first], measured[second]] = overall["products"]
+    upper[np.ix_(ones, measured)] = np.reshape(pc.list_flatten(singles["sums"]), (-1, len(measured)))
+    upper[places(pairs["one"]), places(pairs["other"])] = pairs["n_rows"]
+
+    n_rows = overall["n_rows"]
+    mean, squares = total / n_rows, upper.diagonal()
+    scatter = upper + upper.T
+    np.fill_diagonal(scatter, squares)
+    scatter -= np.outer(total, mean)
     # What rounding leaves of a constant column's scatter would be blown up by scaling.
-    rounding = 4 * np.finfo(float).eps * min(n_rows, 10**7) * gram.diagonal()
-    varies = scatter.diagonal() > rounding
+    is_constant = scatter.diagonal() <= 4 * np.finfo(float).eps * min(n_rows, 10**7) * squares
+    scatter[is_constant] = scatter[:, is_constant] = 0
     mean[measured] += origin
-    return Moments(features, categories, n_rows, mean, scatter * np.outer(varies, varies))
+    return Moments(features, categories, n_rows, mean, scatter)

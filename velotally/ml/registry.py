@@ -69,10 +69,12 @@ class Run:
 
 
 class LoadedModel(NamedTuple):
-    """``version`` is ``None`` for the fallback model."""
+    """The fallback model has no ``version`` and no ``experiment``."""
 
     model: Transformer
     version: int | None
+    family: str
+    experiment: str | None
 
 
 @dataclass(frozen=True)
@@ -118,8 +120,10 @@ class ModelStore:
         latest = latest_versions(named).where(~F.col("is_fallback")).first()
         if latest is None or not storage.exists(self.tables.spark, latest.model_path):
             log.warning("There is no latest version of %s; using %s", name, BEST_MODEL)
-            return LoadedModel(self.load_best(), None)
-        return LoadedModel(load_model(self.tables.spark, latest.model_path), latest.model_version)
+            return LoadedModel(self.load_best(), None, self.best_metadata().first().model_name, None)
+        run = named.where(F.col("run_id") == latest.run_id).first()
+        model = load_model(self.tables.spark, run.model_path)
+        return LoadedModel(model, run.model_version, run.model_family, run.experiment)
 
     def save_best(self, best: Run, compared: Sequence[Run] = ()) -> None:
         """Replace the best model and its metadata."""

@@ -1,9 +1,9 @@
-"""Ridge regression, solved exactly from one pass over the rows and scored as a plain expression."""
+"""Ridge regression, solved exactly from the rows' moments and scored as a plain expression."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from itertools import accumulate
 from typing import Any, NamedTuple
 
@@ -18,7 +18,7 @@ from velotally.ml.base import Regressor, StoredModel
 from velotally.ml.encoding import Encoding
 from velotally.ml.features import FeatureSet, slot_name
 from velotally.ml.metrics import errors, mean_absolute_error, root_mean_squared_error
-from velotally.ml.moments import Moments, moments_by
+from velotally.ml.moments import Moments, moments_by, require_few_slots
 
 
 class Formula(NamedTuple):
@@ -91,15 +91,21 @@ class RidgeModel(StoredModel):
 
 @dataclass(frozen=True)
 class Ridge(Regressor):
-    """Minimises the summed squared error plus ``alpha`` times the squared weights."""
+    """Minimises the summed squared error plus ``alpha`` times the squared weights.
+
+    The equations grow with the square of the number of category values, so more than ``max_slots``
+    of those are refused.
+    """
 
     alpha: float = 1.0
+    max_slots: int = field(default=4096, repr=False)
 
     def __post_init__(self):
         if self.alpha <= 0:
             raise ValueError("alpha must be positive, as the one-hot slots are collinear")
 
     def solve(self, moments: Moments) -> RidgeModel:
+        require_few_slots(sum(map(len, moments.categories.values())), self.max_slots)
         encoding = Encoding.from_moments(moments)
         n_numeric, n_terms = len(encoding.scales), len(encoding.terms)
         scales = np.r_[encoding.scales, np.ones(n_terms - n_numeric)]
@@ -114,7 +120,8 @@ class Ridge(Regressor):
     def fit_folds(
         cls, candidates: Sequence[Ridge], rows: DataFrame, n_folds: int
     ) -> list[list[RidgeModel]]:
-        segments = dict(moments_by(rows, candidates[0].features, F.col("segment")))
+        first = candidates[0]
+        segments = dict(moments_by(rows, first.features, F.col("segment"), first.max_slots))
         if not segments.keys() >= set(range(n_folds)):
             raise ValueError("There are no training rows")
         folds = accumulate(segments[fold] for fold in range(n_folds))
@@ -124,13 +131,13 @@ class Ridge(Regressor):
 def monthly_backtest(rows: DataFrame, ridge: Ridge | None = None) -> DataFrame:
     """Each month's errors under a model fitted on all earlier days.
 
-    Takes two passes however many months there are: one for each month's moments, and one in which
-    rows meet their month's formula.
+    However many months there are, one aggregation yields each month's moments, and in one more
+    pass the rows meet their month's formula.
     """
     ridge = ridge or Ridge()
     features, month = ridge.features, month_start("obs_date")
     formulas, history = [], None
-    for start, moments in moments_by(rows, features, month):
+    for start, moments in moments_by(rows, features, month, ridge.max_slots):
         if history:
             formulas.append((start, history.n_rows, ridge.solve(history).formula()._asdict()))
         history = history + moments if history else moments

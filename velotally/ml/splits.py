@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from velotally.operators.ordering import number_rows, site_order
 from velotally.sources.tables import Tables
+from velotally.storage import scratch_scope
 
 TRAIN_SHARE = 0.8
 N_FOLDS = 5
@@ -191,9 +192,9 @@ def time_series_folds(rows: DataFrame, n_folds: int = N_FOLDS, by_date: bool = F
 def _sites_at(rows: DataFrame, places: list[tuple[date, int]]) -> list[str]:
     """The site at each given position within a date; only the rows of those dates are sorted."""
     on_cut_days = rows.where(F.col("obs_date").isin([day for day, _ in places]))
-    numbered = number_rows(
-        on_cut_days.select("obs_date", site_order().alias("site")), ["site"], ["obs_date"]
-    )
-    found = numbered.where(F.col("position").isin([position for _, position in places])).collect()
+    keys = on_cut_days.select("obs_date", site_order().alias("site"))
+    with scratch_scope(rows.sparkSession):
+        numbered = number_rows(keys, ["site"], ["obs_date"])
+        found = numbered.where(F.col("position").isin([place for _, place in places])).collect()
     sites = {(row.obs_date, row.position): row.site for row in found}
     return [sites[place] for place in places]

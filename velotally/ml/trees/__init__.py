@@ -1,7 +1,6 @@
-"""Tree ensembles grown from histograms that Spark sums over all training rows.
+"""Tree ensembles over all training rows.
 
-MLlib's boosting takes one job per level of every tree of every model, which comes to some hundred
-thousand jobs for a grid search, and it has neither a leaf limit nor patience. Here a pass over the
-data serves many trees of all folds and settings at once. MLlib's own estimators remain available
-through ``MLlibRegressor``.
+The forest is MLlib's. Boosting is not: MLlib's takes one job per level of every tree of every
+model, which comes to some hundred thousand jobs for a grid search, and it has no leaf limit, no
+patience and no missing inputs. Here one aggregation serves all folds and settings at once.
 """

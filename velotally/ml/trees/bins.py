@@ -1,4 +1,4 @@
-"""Inputs as bin numbers, and the best split of a histogram over those bins.
+"""Inputs as bin numbers.
 
 All inputs share one range of bin numbers, so a split is named by a single bin. For a number or a
 flag, that bin and the lower ones of its input go left. For a category only that bin does, which is
@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -19,45 +19,41 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.ml.features import COORDINATES, FeatureSet, slot_name
+from velotally.functions.values import is_finite
+from velotally.ml.features import FeatureSet
 from velotally.ml.moments import Categories
 from velotally.operators.ordering import number_rows
+from velotally.storage import scratch_scope
 
-N_BINS = 32
-# Coordinates have to tell neighbouring sites apart.
-N_COORDINATE_BINS = 255
+MAX_BINS = 255
 
-# Rows are summed in pieces that stay in the processor's cache.
-_CACHED_ROWS = 1024
-
-
-class Splits(NamedTuple):
-    """Per node: the best bin, its fall in squared error, and ``sides[statistic, side, node]``."""
-
-    bin: np.ndarray
-    gain: np.ndarray
-    sides: np.ndarray
+_ZONES_PER_NUMBER = 3
 
 
 @dataclass(frozen=True)
 class Bins:
-    """``edges`` part each number's bins. A category has a bin per value and one for unseen ones."""
+    """``edges`` part each number's bins, and a category has a bin per value.
+
+    Each input has one more bin, its highest, for missing and unseen values. A number uses it only
+    if it is among those ``with_gaps`` in training; otherwise a missing value counts as a middle one.
+    """
 
     features: FeatureSet
     edges: Mapping[str, list[float]]
     categories: Categories
+    with_gaps: Sequence[str] = ()
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Bins:
-        return cls(FeatureSet.from_dict(stored["features"]), stored["edges"], stored["categories"])
+        return cls(**{**stored, "features": FeatureSet.from_dict(stored["features"])})
 
     @cached_property
     def starts(self) -> np.ndarray:
         """The first bin of each input, and finally the number of bins."""
         widths = [
-            *(len(self.edges[name]) + 1 for name in self.features.numeric),
+            *(len(self.edges[name]) + 2 for name in self.features.numeric),
             *(len(self.categories[name]) + 1 for name in self.features.categorical),
-            *(2 for _ in self.features.flags),
+            *(3 for _ in self.features.flags),
         ]
         return np.cumsum([0, *widths])
 
@@ -67,27 +63,19 @@ class Bins:
 
     @cached_property
     def input_of(self) -> np.ndarray:
-        return np.arange(len(self.features.inputs), dtype=np.int16).repeat(np.diff(self.starts))
+        return np.arange(len(self.features.inputs), dtype=np.int32).repeat(np.diff(self.starts))
 
     @cached_property
     def lowest_left(self) -> np.ndarray:
         """A split at bin ``b`` sends the bins from ``lowest_left[b]`` through ``b`` to the left."""
         is_category = np.isin(self.features.inputs, self.features.categorical)[self.input_of]
-        return np.where(is_category, range(self.size), self.starts[self.input_of]).astype(np.int16)
-
-    def sides(self, splits: np.ndarray) -> np.ndarray:
-        """Which bins go left and which go right, as ``[side, split, bin]``."""
-        every, splits = np.arange(self.size, dtype=np.int16), splits.astype(np.int16)[:, None]
-        left = (self.lowest_left[splits] <= every) & (every <= splits)
-        return np.array([left, (self.input_of[splits] == self.input_of) & ~left])
-
-    def term_of(self, split: int) -> str:
-        """The encoded column that a split tests."""
-        index = self.input_of[split]
-        name = self.features.inputs[index]
-        if name not in self.categories:
-            return name
-        return slot_name(name, self.categories[name][split - self.starts[index]])
+        return np.where(is_category, range(self.size), self.starts[self.input_of])
+
+    @cached_property
+    def zone_of(self) -> np.ndarray:
+        """Splits in one zone part the rows in much the same way."""
+        place, width = np.arange(self.size) - self.lowest_left, np.diff(self.starts)[self.input_of]
+        return self.lowest_left + np.minimum(place, place * _ZONES_PER_NUMBER // width)
 
     def encode(self, columns: Sequence[pa.Array]) -> np.ndarray:
         """The bin of every row and input, from columns in the order of ``features.inputs``."""
@@ -98,81 +86,55 @@ class Bins:
                 places = pc.index_in(column, pa.array(known, column.type))
                 codes.append(places.fill_null(len(known)))
             else:
+                edges = self.edges.get(name, [0.5])
                 values = pc.cast(column, pa.float32(), safe=False).to_numpy(zero_copy_only=False)
-                codes.append(np.searchsorted(self.edges.get(name, [0.5]), values))
-        return (np.column_stack(codes) + self.starts[:-1]).astype(np.uint16)
-
-    def histograms(
-        self, codes: np.ndarray, node: np.ndarray, n_nodes: int, *amounts: np.ndarray
-    ) -> list[np.ndarray]:
-        """The sum of each per-row amount by node and bin."""
-        sums = [np.zeros(n_nodes * self.size, amount.dtype) for amount in amounts]
-        first_cell = node.astype(np.intp) * self.size
-        for start in range(0, len(codes), _CACHED_ROWS):
-            rows = slice(start, start + _CACHED_ROWS)
-            cells = codes[rows].T.astype(np.intp, order="C")
-            cells += first_cell[rows]
-            for total, amount in zip(sums, amounts):
-                np.add.at(total, cells.ravel(), amount[None, rows].repeat(len(cells), 0).ravel())
-        return [total.reshape(n_nodes, -1) for total in sums]
-
-    def best_splits(self, histograms: np.ndarray, min_leaf_rows: int) -> Splits:
-        """The statistics are rows, optionally their weight, and the weighted target.
-
-        Every node must have rows. One that has no allowed split gets a gain of 0, and ties go to
-        the lowest bin.
-        """
-        # Only a bin that holds rows can end a side, and a small node has few of those.
-        (cells,) = (histograms[0] > 0).ravel().nonzero()
-        node_starts = cells.searchsorted(np.arange(histograms.shape[1] + 1) * self.size)
-        firsts, lengths = node_starts[:-1], node_starts[1:] - node_starts[:-1]
-        bins = cells - (np.arange(len(firsts)) * self.size).repeat(lengths)
-        lowest = cells - bins + self.lowest_left.take(bins)
-        side_starts = np.arange(len(cells))
-        side_starts[1:] *= lowest[1:] != lowest[:-1]
-
-        running = np.zeros((len(histograms), len(cells) + 1))
-        for sums, statistic in zip(running, histograms):
-            statistic.take(cells).cumsum(out=sums[1:])
-        left = running[:, 1:] - running.take(np.maximum.accumulate(side_starts), axis=1)
-        whole = histograms[:, :, : self.starts[1]].sum(axis=2).repeat(lengths, axis=1)
-        right = whole - left
-
-        contrast = left[-1] / left[-2] - right[-1] / np.maximum(right[-2], 1)
-        gains = contrast * contrast * (left[-2] * right[-2]) / whole[-2]
-        gains *= np.minimum(left[0], right[0]) >= min_leaf_rows
-        (winners,) = (gains == np.maximum.reduceat(gains, firsts).repeat(lengths)).nonzero()
-        best = winners[winners.searchsorted(firsts)]
-        sides = np.array([left.take(best, axis=1), right.take(best, axis=1)]).swapaxes(0, 1)
-        return Splits(bins[best], gains[best], sides)
-
-
-def quantile_edges(rows: DataFrame, names: Sequence[str], n_folds: int) -> list[dict[str, list]]:
-    """For each fold, edges that give every numeric input bins of about equally many rows.
+                gap = len(edges) + 1 if name in self.with_gaps else len(edges) // 2
+                codes.append(np.where(np.isfinite(values), np.searchsorted(edges, values), gap))
+        return (np.column_stack(codes) + self.starts[:-1]).astype(np.int32)
+
+
+def fit_bins(rows: DataFrame, features: FeatureSet, n_folds: int, max_bins: int) -> list[Bins]:
+    """For each fold, at most ``max_bins`` bins per number, with about equally many rows in each.
 
     They come from exact ranks over the rows with ``segment <= fold``, so they do not depend on
     partitioning. Values are compared in single precision, which merges those that differ by
     rounding alone.
     """
-    values = F.array(*names).cast("array<float>")
+    names = features.numeric + features.flags
+    values = F.array(*(F.col(name).cast("float") for name in names))
     counts = (
         rows.select("segment", F.posexplode(values).alias("input", "value"))
-        .groupBy("segment", "input", "value")
+        .groupBy("segment", "input", F.when(is_finite("value"), F.col("value")).alias("value"))
         .count()
         .withColumn("fold", F.explode(F.sequence("segment", F.lit(n_folds - 1))))
-        .groupBy("fold", "input", "value")
+        .groupBy("fold", "input", F.isnull("value").alias("is_gap"), "value")
         .agg(F.sum("count").alias("n_rows"))
     )
-    n_bins = F.lit([N_COORDINATE_BINS if name in COORDINATES else N_BINS for name in names])
+    series = ["fold", "input", "is_gap"]
     middle_share = (F.col("position") + F.col("n_rows") / 2) / F.col("group_size")
-    ranges = (
-        number_rows(counts, ["value"], ["fold", "input"], weight="n_rows")
-        .groupBy("fold", "input", F.floor(middle_share * F.get(n_bins, "input")))
-        .agg(F.array(F.min("value"), F.max("value")).alias("range"))
-        .groupBy("fold", "input")
-        .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
-    )
-    edges = [{} for _ in range(n_folds)]
-    for fold, index, bins in ranges.collect():
-        edges[fold][names[index]] = [(top + bottom) / 2 for (_, top), (bottom, _) in pairwise(bins)]
-    return edges
+    with scratch_scope(rows.sparkSession):
+        ranges = (
+            number_rows(counts, ["value"], series, weight="n_rows")
+            .groupBy(*series, F.floor(middle_share * max_bins))
+            .agg(F.array(F.min("value"), F.max("value")).alias("range"))
+            .groupBy(*series)
+            .agg(F.sort_array(F.collect_list("range")).alias("ranges"))
+            .collect()
+        )
+    edges = [{name: [] for name in features.numeric} for _ in range(n_folds)]
+    with_gaps = [[] for _ in range(n_folds)]
+    for fold, index, is_gap, bins in sorted(ranges):
+        if is_gap:
+            with_gaps[fold].append(names[index])
+        elif names[index] in features.numeric:
+            edges[fold][names[index]] = [(top + low) / 2 for (_, top), (low, _) in pairwise(bins)]
+
+    first_seen = {
+        name: sorted(rows.where(F.isnotnull(name)).groupBy(name).agg(F.min("segment")).collect())
+        for name in features.categorical
+    }
+
+    def categories(fold: int) -> Categories:
+        return {name: [v for v, first in seen if first <= fold] for name, seen in first_seen.items()}
+
+    return [Bins(features, edges[f], categories(f), with_gaps[f]) for f in range(n_folds)]

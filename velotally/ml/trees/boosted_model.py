@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from typing import Any
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from velotally.ml.base import StoredModel
 from velotally.ml.trees.bins import Bins
-from velotally.ml.trees.model import TreeModel
+from velotally.session import ship_package
+
+LEAF_SLOTS = 32
 
 # Leaves are looked up in pieces that stay in the processor's cache.
 _TREES_PER_LOOKUP = 50
@@ -31,38 +37,70 @@ def find_leaves(routes: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return leaves
 
 
-class BoostingModel(TreeModel):
-    """Predicts ``baseline`` plus ``values[tree, leaf]`` for each tree."""
+@dataclass(frozen=True)
+class Trees:
+    """``routes`` as in ``find_leaves``, and ``values[tree, leaf]`` in whole units."""
+
+    routes: np.ndarray
+    values: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.routes)
+
+    def __getitem__(self, rounds: slice) -> Trees:
+        return Trees(self.routes[rounds], self.values[rounds])
+
+    def total(self, codes: np.ndarray) -> np.ndarray:
+        """The sum of each binned row's leaf values."""
+        totals = np.zeros(len(codes), np.int64)
+        for start in range(0, len(self), _TREES_PER_LOOKUP):
+            some = self[start : start + _TREES_PER_LOOKUP]
+            for values, leaves in zip(some.values, find_leaves(some.routes, codes), strict=True):
+                totals += values.take(leaves)
+        return totals
 
-    def __init__(self, bins: Bins, baseline: float, routes: np.ndarray, values: np.ndarray):
-        super().__init__(bins)
-        self.baseline, self.routes, self.values = baseline, routes, values
+
+class BoostingModel(StoredModel):
+    """Predicts ``baseline`` plus the trees' total, both counted in multiples of ``unit``.
+
+    A row with a missing input gets null, unless ``allow_missing``.
+    """
+
+    def __init__(self, bins: Bins, trees: Trees, baseline: int, unit: float, allow_missing: bool):
+        super().__init__()
+        self.bins, self.trees = bins, trees
+        self.baseline, self.unit, self.allow_missing = baseline, unit, allow_missing
 
     @property
     def n_rounds(self) -> int:
-        return len(self.routes)
+        return len(self.trees)
 
     def first_rounds(self, n: int) -> BoostingModel:
-        return BoostingModel(self.bins, self.baseline, self.routes[:n], self.values[:n])
-
-    def later_rounds(self, n: int) -> BoostingModel:
-        """What this model adds to its ``first_rounds(n)``."""
-        return BoostingModel(self.bins, 0.0, self.routes[n:], self.values[n:])
+        trees = self.trees[:n]
+        return BoostingModel(self.bins, trees, self.baseline, self.unit, self.allow_missing)
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
-        predictions = np.full(len(codes), self.baseline)
-        for start in range(0, self.n_rounds, _TREES_PER_LOOKUP):
-            trees = slice(start, start + _TREES_PER_LOOKUP)
-            for values, leaves in zip(self.values[trees], find_leaves(self.routes[trees], codes)):
-                predictions += values.take(leaves)
-        return predictions
+        return (self.baseline + self.trees.total(codes)) * self.unit
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_package(dataset.sparkSession)
+        features, shared = self.bins.features, dataset.sparkSession.sparkContext.broadcast(self)
+
+        def predict(is_usable: pa.Array, *columns: pa.Array) -> pa.Array:
+            predictions = shared.value.predict(shared.value.bins.encode(columns))
+            return pa.array(predictions, mask=~is_usable.to_numpy(zero_copy_only=False))
+
+        usable = F.lit(True) if self.allow_missing else features.is_complete()
+        prediction = F.arrow_udf(predict, "double")(usable, *features.inputs)
+        return dataset.withColumn("prediction", prediction)
 
     def state(self) -> dict[str, Any]:
-        return {"bins": asdict(self.bins), "baseline": self.baseline}
+        numbers = {name: getattr(self, name) for name in ("baseline", "unit", "allow_missing")}
+        return {"bins": asdict(self.bins), **numbers}
 
     def arrays(self) -> dict[str, np.ndarray]:
-        return {"routes": self.routes, "values": self.values}
+        return asdict(self.trees)
 
     @classmethod
     def restore(cls, state: Mapping[str, Any], arrays: Mapping[str, np.ndarray]) -> BoostingModel:
-        return cls(Bins.from_dict(state["bins"]), state["baseline"], **arrays)
+        return cls(**{**state, "bins": Bins.from_dict(state["bins"])}, trees=Trees(**arrays))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from velotally.concurrency import map_concurrently
 from velotally.frames import small_table
 from velotally.operators import profiles
 from velotally.operators.cleaning import HOUR_KEY
 from velotally.operators.enrichment import join_weather
 from velotally.operators.rollups import daily_network_weather
-from velotally.plans.concurrency import map_concurrently
 from velotally.sources.tables import Tables
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from velotally.ml import dependence, importance
 from velotally.ml.ridge import Ridge
-from velotally.ml.trees.boosting import GradientBoosting
 from velotally.ml.trees.forest import RandomForest
 from velotally.plans.train import IMPORTANCE, PARTIAL_DEPENDENCE
 from velotally.queries.inputs import daily_split, scratch_tables
 from velotally.queries.model_inputs import ROWS_WITH_CUTOFF_SQL
+from velotally.queries.models import BOOSTING
 
 TOP_TERMS = 20
 
@@ -26,7 +26,7 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inputs ranked by their permutation importance to the boosted model."""
     split = daily_split(spark, data_dir)
-    drops = importance.permutation_importance(GradientBoosting().fit(split.train), split.test)
+    drops = importance.permutation_importance(BOOSTING.fit(split.train), split.test)
     ranked = importance.top_features(drops.drop("baseline_r2"))
     return ranked.withColumn("n_rows", F.lit(split.n_test).cast("long"))
 
@@ -77,5 +77,5 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cyclists that a unit of each weather input adds or costs, by the boosted model."""
     split = daily_split(spark, data_dir)
-    curves = dependence.partial_dependence(GradientBoosting().fit(split.train), split.test)
+    curves = dependence.partial_dependence(BOOSTING.fit(split.train), split.test)
     return dependence.sensitivity(curves)

@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from velotally.frames import small_table
 from velotally.ml import metrics
 from velotally.ml.base import Regressor
-from velotally.ml.features import HOURLY_FEATURES, hourly_model_rows
+from velotally.ml.event_effects import event_effects
+from velotally.ml.features import HOURLY_FEATURES, daily_rows_with_gaps, hourly_model_rows
 from velotally.ml.ridge import Ridge, monthly_backtest
 from velotally.ml.splits import Split, temporal_split, time_series_folds
-from velotally.ml.trees.boosting import GradientBoosting
+from velotally.ml.trees.boosting import FAST_OVERLAP, GradientBoosting
 from velotally.ml.trees.forest import RandomForest
 from velotally.ml.tuning import DEFAULT_GRIDS, Search, grid_search
 from velotally.operators.cleaning import HOUR_KEY
 from velotally.operators.rollups import DAY_KEY
-from velotally.queries.inputs import daily_split, model_rows, weather_hours
+from velotally.queries.inputs import daily_split, model_rows, source, weather_hours
 from velotally.storage import materialize
 
+BOOSTING = GradientBoosting(overlap=FAST_OVERLAP)
+# One tree after the other, each limited by its depth alone.
+TEXTBOOK_BOOSTING = GradientBoosting(max_leaves=32)
+
 _PREDICTED_DAYS = (*DAY_KEY, "volume", "prediction")
 
 
@@ -41,13 +49,30 @@ def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees' predictions for the held-out days."""
-    return _held_out(GradientBoosting(), daily_split(spark, data_dir)).select(*_PREDICTED_DAYS)
+    return _held_out(BOOSTING, daily_split(spark, data_dir)).select(*_PREDICTED_DAYS)
+
+
+def boosting_missing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees' predictions for all held-out days, learning also from incomplete ones."""
+    split = temporal_split(daily_rows_with_gaps(source(spark, data_dir, "site_days")))
+    return _held_out(replace(BOOSTING, allow_missing=True), split).select(
+        *DAY_KEY,
+        BOOSTING.features.n_missing().alias("n_missing"),
+        F.lit(split.n_train).cast("long").alias("n_train"),
+        "volume",
+        "prediction",
+    )
+
+
+def event_calendar_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cyclists that each kind of local event adds, and whether knowing it helps predictions."""
+    return event_effects(daily_split(spark, data_dir), source(spark, data_dir, "local_events"))
 
 
 def hourly_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees' predictions for held-out hours, knowing also direction and time of day."""
     split = temporal_split(materialize(hourly_model_rows(weather_hours(spark, data_dir))))
-    predicted = _held_out(GradientBoosting(features=HOURLY_FEATURES), split)
+    predicted = _held_out(replace(BOOSTING, features=HOURLY_FEATURES), split)
     return predicted.select(*HOUR_KEY, "volume", "prediction")
 
 
@@ -81,7 +106,7 @@ def boosting_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curve of boosting on the last fold, until later days stop improving."""
     folds = time_series_folds(daily_split(spark, data_dir).train)
     last = folds.n_folds - 1
-    _, train, valid = GradientBoosting().fit_validated(folds.training(last), folds.validation(last))
+    _, train, valid = TEXTBOOK_BOOSTING.fit_validated(folds.training(last), folds.validation(last))
     best = valid.rmse.index(min(valid.rmse))
     rows = [
         (number, *errors, train.n_rows, valid.n_rows, number == best)

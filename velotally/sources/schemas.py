@@ -23,6 +23,9 @@ SOURCE_TABLES = {
         site_id bigint, obs_date date, municipality string, volume bigint, {_WEATHER_VALUES},
         lat double, lon double""",
     "calendar_spans": "span_id bigint, span_label string, starts_on date, ends_on date",
+    "local_events": """
+        entry_id bigint, site_id bigint, event_kind string, event_name string, starts_on date,
+        ends_on date""",
     "scenarios": """
         scenario_id bigint, municipality string, temperature_2m double, precipitation double,
         wind_speed_10m double, day_of_week int""",

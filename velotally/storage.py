@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scratch_roots: WeakKeyDictionary = WeakKeyDictionary()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -112,9 +114,23 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, when the block ends, every table that this thread materializes within it."""
+    with scratch_folder(spark, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a frame once into a scratch table, which outlives the loss of any executor."""
-    spark = frame.sparkSession
-    path = path or scratch_path(spark, "table")
+    """Compute a frame once into a scratch table, which outlives the loss of any executor.
+
+    Without a ``path`` it lasts as long as the enclosing ``scratch_scope``, or else the application.
+    """
+    spark, scope = frame.sparkSession, _scope.get()
+    path = path or (f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(spark, "table"))
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -54,7 +54,7 @@ class OnlineRidgeJob(StreamJob):
         return load_model(self.tables.spark, self._newest(_MODEL))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        moments = moments_of(daily_model_rows(batch), self._ridge.features)
+        moments = moments_of(daily_model_rows(batch), self._ridge.features, self._ridge.max_slots)
         if moments is None:
             return
         if (earlier := self._last_batch(before=batch_id)) is not None:
