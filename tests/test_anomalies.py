@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from tests.made_up import reading
-from tests.support import many_partitions, run_sql, tuples, write_source
+from tests.support import many_partitions, run_sql, source_frame, tuples, write_source
 from velotally.frames import small_table
-from velotally.ml import outliers
+from velotally.ml import events, outliers
 from velotally.plans.prepare import Outliers, Sources, prepare_tables, store_hourly
 from velotally.queries import anomalies
 from velotally.queries.inputs import SITE_HOURS_SQL, site_hours, source
@@ -107,3 +107,22 @@ def test_faults_are_told_from_crowds(spark, tmp_path, tables):
     # Without the calendar, nothing speaks for the race.
     bare = Sources(*(source(spark, str(tmp_path), name) for name in ("readings", "sites")))
     assert n_hours - store_hourly(bare, tables, Outliers.DROP_FAULTS).count() == 5
+
+
+def test_a_value_that_repeats_for_hours_is_a_fault_and_a_varying_crowd_is_not(spark):
+    """These readings are made up. Site 1 reports only while stuck; 2 and 3 report hourly."""
+    first, draw = datetime(2024, 5, 6), random.Random(2)
+    hourly = {(site, n): draw.randint(15, 25) for site in (2, 3) for n in range(24 * 10)}
+    hourly |= {(2, n): 9999 for n in range(48, 60)}
+    hourly |= {(3, n): 400 + 9 * n for n in range(58, 65)}
+    readings = [reading(str(first + timedelta(minutes=15 * n)), 255, 1) for n in range(4 * 72)]
+    readings += [reading(str(first + timedelta(hours=n)), v, s) for (s, n), v in hourly.items()]
+    hours = events.hours_with_shape(source_frame(spark, "readings", readings))
+    above_100 = outliers.OutlierModel(bounds=[100], scores=[0.4, 0.9], threshold=0.5)
+    verdicts = events.judge_flagged_hours(hours, above_100)
+    assert tuples(verdicts.groupBy("site_id", "verdict", "reason").count()) == [
+        (1, "fault", "stuck_counter", 72),
+        (2, "fault", "stuck_counter", 12),
+        (3, "event", "lasting_crowd", 7),
+    ]
+    assert verdicts.where("site_id = 1 AND usual_volume IS NOT NULL").isEmpty()
