@@ -1,5 +1,6 @@
 """Each streaming job must end up where its batch counterpart does, through stops and replays."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, run_sql, tuples
+from velotally.frames import small_table
 from velotally.ml import outliers
 from velotally.ml.base import save_model
 from velotally.ml.ridge import Ridge
@@ -20,6 +22,7 @@ from velotally.queries.ingest import NEWEST_WEATHER_SQL
 from velotally.queries.inputs import HOURLY_COUNTS_SQL, model_rows, site_hours, source
 from velotally.queries.model_inputs import MODEL_FEATURES_SQL
 from velotally.sources.csv_files import stream_counts
+from velotally.sources.dated import DatedTable
 from velotally.sources.tables import Tables
 from velotally.streaming.counts import DailyTableJob, HourlyCountsJob, OutlierFlagsJob
 from velotally.streaming.online_ridge import OnlineRidgeJob
@@ -89,6 +92,33 @@ def test_count_files_are_read_once(spark, tmp_path, tables, caplog):
     assert rows == [(3, 2)] and catch_up() == (rows, files)
 
 
+def test_a_quoted_empty_direction_is_counted_and_an_absent_one_is_not(spark, tmp_path, tables):
+    lines = [f"7,{direction},FIETSERS,2024-03-01 02:00:00,,3\n" for direction in ('""', "")]
+    (tmp_path / "data-2024-03.csv").write_text("".join(lines))
+    job = HourlyCountsJob(tables)
+    job.catch_up(stream_counts(spark, str(tmp_path)))
+    assert tuples(job.table.read(), "direction", "volume") == [("", 3)]
+
+
+def test_a_batch_reads_and_writes_only_the_days_that_it_touches(spark, tables):
+    table, seen = DatedTable(tables, "notes", "day date, n int", "day"), []
+
+    def append(stored, new):
+        seen.append(stored.inputFiles())
+        return stored.union(new)
+
+    def upsert(batch_id, day):
+        rows = small_table(spark, [(date(2024, 5, day), batch_id)], table.schema)
+        table.upsert(batch_id, rows, append)
+        return set(table.read().inputFiles())
+
+    *_, before, after = (upsert(day, day) for day in range(1, 21))
+    assert seen == [[]] * 20 and before < after
+    assert len(after - upsert(21, day=3)) == len(seen[-1]) == 1
+    upsert(21, day=3)
+    assert len(seen) == 21 and tuples(table.read(), "n") == [(n,) for n in range(1, 22)]
+
+
 def test_daily_table(spark, feed, tables, odd_dir):
     sites, weather = source(spark, odd_dir, "sites"), source(spark, odd_dir, "weather")
     job = feed("readings", lambda: DailyTableJob(tables, sites, weather))
@@ -97,7 +127,7 @@ def test_daily_table(spark, feed, tables, odd_dir):
 
 def test_site_weather(feed, tables, odd_dir, caplog):
     job = feed("weather_replies", lambda: SiteWeatherJob(tables))
-    assert_same_rows(job.table.read(), run_sql(NEWEST_WEATHER_SQL, odd_dir))
+    assert_same_rows(job.read(), run_sql(NEWEST_WEATHER_SQL, odd_dir))
     assert "refused as http_error: 1" in caplog.text
 
 

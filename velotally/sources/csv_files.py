@@ -80,11 +80,14 @@ def _is_unreadable(name: str, data_type: str) -> Column:
     return _field(name).isNotNull() & _field(name, data_type).isNull()
 
 
-def _parse_counts(text: DataFrame) -> DataFrame:
+def _parse_counts(text: DataFrame, keep_empty_direction: bool = False) -> DataFrame:
     """Typed count lines. ``set_aside_line`` holds the text of a line that is no reading."""
     schema = StructType.fromDDL(COUNT_FILE)
     lines = _non_blank(text).select(_file_name().alias("source_file"), "value")
     lines, typed = _split(lines, schema.names), dict(zip(schema.names, _typed_fields(schema)))
+    if keep_empty_direction:
+        quoted_empty = F.when(F.col("value").rlike(r'\A[^,]*,""(,|\z)'), "")
+        typed["direction"] = F.coalesce(_field("direction"), quoted_empty).alias("direction")
     unusable = F.col("is_too_long")
     for name in ("site_id", "volume"):
         lines, typed[name] = with_column_once(lines, name, typed[name]), F.col(name)
@@ -114,9 +117,12 @@ def load_counts(folder: str, target: Tables, pattern: str = COUNT_FILES) -> Coun
 def stream_counts(
     spark: SparkSession, folder: str, files_per_batch: int | None = None, pattern: str = COUNT_FILES
 ) -> DataFrame:
-    """The readings of count files as they land. Each batch's progress counts the lines left out."""
+    """The readings of count files as they land. Each batch's progress counts the lines left out.
+
+    A direction written as ``""`` is the empty text, as in an export of a table; an absent one is null.
+    """
     text = with_batch_size(spark.readStream, files_per_batch).text(f"{folder}/{pattern}")
-    lines = _parse_counts(text).observe(
+    lines = _parse_counts(text, keep_empty_direction=True).observe(
         "count_lines", F.count("*").alias("read"), F.count("set_aside_line").alias("set_aside")
     )
     return _sort_out(lines).readings

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from velotally.ml.base import load_model
 from velotally.ml.serving import daily_serving_statistics, score_requests
 from velotally.sources import schemas
-from velotally.sources.monthly import DELIVERY, DeliveryLog, MonthlyTable
+from velotally.sources.dated import DatedTable
 from velotally.sources.tables import Tables
 from velotally.streaming.job import StreamJob
 
@@ -16,25 +17,21 @@ from velotally.streaming.job import StreamJob
 class ScoringJob(StreamJob):
     """Keeps one of the ``results`` per request, and daily ``statistics`` over them.
 
-    A retry carries its request's time, so it meets the first answer in the same month however late
-    it comes. That answer stands, even if the job has been restarted with another model.
+    A retry carries its request's time, so it meets the first answer on the same day however late it
+    comes. That answer stands, even if the job has been restarted with another model.
     """
 
-    def __init__(self, tables: Tables, model_path: str):
+    def __init__(self, tables: Tables, model_path: str, days_per_partition: int = 1):
         super().__init__(tables)
-        self.results = MonthlyTable(tables, "results", schemas.REQUEST_RESULTS, "requested_at")
-        self.statistics = MonthlyTable(
-            tables, "statistics", schemas.SERVING_STATISTICS, "request_date"
-        )
-        self._log = DeliveryLog(tables, "results_log", schemas.REQUEST_RESULTS, "requested_at")
+        dated = partial(DatedTable, tables, days=days_per_partition)
+        self.results = dated("results", schemas.REQUEST_RESULTS, "requested_at")
+        self.statistics = dated("statistics", schemas.SERVING_STATISTICS, "request_date")
         self._model = load_model(tables.spark, model_path)
 
+    def _with_new_answers(self, answered: DataFrame, requests: DataFrame) -> DataFrame:
+        new = requests.join(answered, "request_id", "left_anti")
+        return answered.union(score_requests(self._model, new).select(*answered.columns))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._log.record(batch_id, score_requests(self._model, batch))
-        first_answers = (
-            self._log.months_touched_by(batch_id)
-            .groupBy("request_id", "requested_at", "status", "n_missing")
-            .agg(F.min_by("prediction", DELIVERY).alias("prediction"))
-        )
-        self.results.replace_months(first_answers)
-        self.statistics.replace_months(daily_serving_statistics(first_answers))
+        touched = self.results.upsert(batch_id, batch, self._with_new_answers)
+        self.statistics.replace_partitions(daily_serving_statistics(touched))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from velotally.frames import cached
 from velotally.sources import schemas, weather_replies
-from velotally.sources.monthly import DELIVERY, DeliveryLog, MonthlyTable
+from velotally.sources.dated import DatedTable
 from velotally.sources.tables import Tables
 from velotally.streaming.job import StreamJob
 
@@ -13,19 +14,18 @@ from velotally.streaming.job import StreamJob
 class SiteWeatherJob(StreamJob):
     """Keeps one row per site and hour: that of the latest fetch, whenever it arrived."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, days_per_partition: int = 1):
         super().__init__(tables)
-        self.table = MonthlyTable(tables, "site_weather", schemas.SITE_WEATHER, "ts")
-        logged = f"{schemas.SITE_WEATHER}, hour_index int"
-        self._log = DeliveryLog(tables, "site_weather_log", logged, "ts")
+        stored = f"{schemas.SITE_WEATHER}, hour_index int"
+        self._table = DatedTable(tables, "site_weather", stored, "ts", days_per_partition)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = weather_replies.decode_replies(batch).persist()
-        try:
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return weather_replies.newest_weather(stored.unionByName(new))
+
+        with cached(weather_replies.decode_replies(batch)) as decoded:
             weather_replies.report_refusals(decoded)
-            hours = weather_replies.reply_hours(decoded)
-            self._log.record(batch_id, hours)
-        finally:
-            decoded.unpersist()
-        logged = self._log.months_touched_by(batch_id).drop(DELIVERY)
-        self.table.replace_months(weather_replies.newest_weather(logged).drop("hour_index"))
+            self._table.upsert(batch_id, weather_replies.reply_hours(decoded), newest)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("hour_index")
