@@ -18,11 +18,12 @@ from velotally.plans.dashboard import refresh_dashboard
 from velotally.plans.explore import explore
 from velotally.plans.prepare import DAILY, HOURLY, Outliers
 from velotally.plans.refresh import HourlyRefresh
-from velotally.queries import anomalies, dashboard, exploration, hourly, jobs
+from velotally.queries import anomalies, dashboard, exploration, hourly, jobs, serving
 from velotally.queries.inputs import site_hours, source
 from velotally.sources.manifest import DateRange
 from velotally.sources.monthly import MonthlyTable
 from velotally.sources.tables import Tables
+from velotally.storage import exists, materialize, scratch_scope
 
 QUICK_GRIDS = build_grids(
     {
@@ -98,7 +99,7 @@ def test_exploration_stores_every_chart_table(spark, odd_dir, tables):
     weather, hours = source(spark, odd_dir, "weather"), site_hours(spark, odd_dir)
     tables.write(HOURLY, hours)
     sizes = tuples(explore(spark, tables.path(HOURLY), weather, tables.folder))
-    assert len(sizes) == 10
+    assert len(sizes) == 10 and tuples(jobs.exploration_report(spark, odd_dir)) == sizes
     for name, n_rows in sizes:
         statement = statements.get(name) or getattr(exploration, f"{name.upper()}_SQL")
         expected = run_sql(statement, odd_dir)
@@ -154,6 +155,37 @@ def test_training_stores_runs_the_best_model_and_its_explanations(spark, odd_dir
     assert tables.read(train.PARTIAL_DEPENDENCE).select("feature").distinct().count() == 4
 
 
+def test_models_are_served_by_the_name_that_they_were_trained_under(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "DEFAULT_GRIDS", {f: grid[:1] for f, grid in QUICK_GRIDS.items()})
+    answers = materialize(jobs.train_and_serve_by_name(spark, odd_dir))
+    served_by = ("model_name", "experiment", "model_family", "model_version", "is_fallback")
+    assert tuples(answers.select(*served_by).distinct()) == [
+        ("linear-volume", "baseline", "ridge", 1, False),
+        ("tree-volume", "trees", "hist_gradient_boosting", 2, False),
+        ("unregistered", None, "ridge", None, True),
+    ]
+    expected = serving.batch_predict(spark, odd_dir).select("request_id", "status", "prediction")
+    for name in ("linear-volume", "unregistered"):
+        assert_same_rows(answers.where(answers.model_name == name)[expected.columns], expected)
+    assert answers.where("isnull(prediction) <> (status = 'rejected')").isEmpty()
+
+
+def test_a_failed_rewrite_keeps_the_old_table(spark, tables):
+    tables.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="made-up failure"):
+        tables.write("numbers", spark.range(3).selectExpr("int(raise_error('made-up failure')) id"))
+    doubled = tables.write("numbers", tables.read("numbers").selectExpr("2 * id AS id"))
+    assert tuples(doubled) == [(0,), (2,), (4,)]
+
+
+def test_scratch_tables_go_with_their_scope(spark):
+    with scratch_scope(spark):
+        (inside,) = materialize(spark.range(1).coalesce(1)).inputFiles()
+        assert exists(spark, inside)
+    outside = materialize(spark.range(1))
+    assert not exists(spark, inside) and outside.count() == 1
+
+
 def test_a_rebuild_resumes_only_after_finished_preparation(spark, small_dir, tables, monkeypatch):
     def run(broken_step=None, **options):
         with monkeypatch.context() as patch:

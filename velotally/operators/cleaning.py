@@ -6,7 +6,8 @@ count each time: several detectors of one site can rightly report the same value
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from velotally.frames import with_column_once
-from velotally.functions.times import floor_hour, parse_hour, parse_time
+from velotally.functions.times import floor_hour, parse_hour, parse_time, wall_clock
 from velotally.functions.values import is_finite, whole_count
 
 # The vehicle type under which counters report cyclists.
@@ -55,11 +56,23 @@ def countable(
     return with_column_once(readings.where(is_counted), "ts", start).where(F.isnotnull("ts"))
 
 
-def hourly_sums(readings: DataFrame, vehicle_type: str = CYCLISTS) -> DataFrame:
-    """Uncut sums per site, direction and hour. Those of separate deliveries can be added up."""
+def readings_of_days(readings: DataFrame, first: str, last: str) -> DataFrame:
+    """The readings from one ISO date through another, by a filter that reaches the scan.
+
+    Readable times sort as text, so none has to be parsed for this.
+    """
+    bounds = [first, str(date.fromisoformat(last) + timedelta(days=1))]
+    start, end = bounds if _has_text_times(readings) else map(wall_clock, bounds)
+    return readings.where((F.col("start_ts") >= start) & (F.col("start_ts") < end))
+
+
+def hourly_sums(
+    readings: DataFrame, vehicle_type: str = CYCLISTS, per: Sequence[str] = ()
+) -> DataFrame:
+    """Uncut sums per site, direction, hour and any ``per`` columns. They can be added up."""
     return (
         countable(readings, vehicle_type)
-        .groupBy(*HOUR_KEY)
+        .groupBy(*HOUR_KEY, *per)
         .agg(F.sum("volume").alias("volume"), F.count("*").alias("n_readings"))
     )
 

@@ -58,14 +58,10 @@ def _site_days(hourly: DataFrame, place: Sequence[str], weather_once_per_hour: b
         hourly = hourly.groupBy("site_id", *place, "ts", *WEATHER_VARIABLES).agg(
             F.sum("volume").alias("volume"), F.min("direction").alias("direction")
         )
-    # Comparing directions takes a sort-based aggregate, so a hash aggregate shrinks the rows first.
-    per_direction = hourly.groupBy(obs_date(), "site_id", *place, "direction").agg(
-        F.sum("volume").alias("volume"), F.min("ts").alias("ts"), *_weather_sums()
-    )
-    return per_direction.groupBy(*DAY_KEY, *place).agg(
+    return hourly.groupBy(obs_date(), "site_id", *place).agg(
         F.sum("volume").alias("volume"),
-        F.min_by("ts", "direction").alias("first_ts"),
-        *(_daily_weather(n, F.sum(f"{n}_sum"), F.sum(f"{n}_count")) for n in WEATHER_VARIABLES),
+        F.min(F.struct("direction", "ts"))["ts"].alias("first_ts"),
+        *(_daily_weather(name, F.sum(name), F.count(name)) for name in WEATHER_VARIABLES),
     )
 
 

@@ -8,27 +8,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from velotally.frames import collect_at_most, small_table
 from velotally.functions.values import whole_count
 from velotally.operators.cleaning import HOUR_KEY, hourly_sums, merge_hourly_sums
 from velotally.sources import schemas
 from velotally.sources.monthly import DELIVERY, DeliveryLog, MonthlyTable
 from velotally.sources.tables import Tables
+from velotally.storage import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
-MAX_FILES = 100_000
-
 _LEDGER = "merged_files"
 _LEDGER_SCHEMA = "merge_no bigint, source_file string, is_done boolean"
 
 
-def source_files(readings: DataFrame) -> list[str]:
-    """The sorted names of the files that brought some readings."""
-    names = collect_at_most(readings.select("source_file").distinct(), MAX_FILES, "source files")
-    return sorted(names["source_file"].to_pylist())
-
-
 class HourlyRefresh:
     """Stored hourly counts, with a ledger of the files in them.
 
@@ -47,30 +39,37 @@ class HourlyRefresh:
         ledger = self._tables.read_optional(_LEDGER, _LEDGER_SCHEMA)
         return ledger.groupBy("merge_no", "source_file").agg(F.bool_or("is_done").alias("is_done"))
 
-    def merge(self, readings: DataFrame, files: Iterable[str]) -> None:
-        """Merge the readings whose ``source_file`` is among ``files`` and is not merged yet."""
-        files, last = set(files), self._last_merge()
-        relevant = F.col("source_file").isin(files) | ~F.col("is_done")
-        entries = self.merged_files().where(relevant).collect()
-        if unfinished := {entry.source_file for entry in entries if not entry.is_done}:
-            if not unfinished <= files:
-                raise RuntimeError(f"First finish merging {', '.join(sorted(unfinished))}")
-            self._apply(last, readings, unfinished)
-        if new := files - {entry.source_file for entry in entries}:
-            self._enter(last + 1, new, is_done=False)
-            self._apply(last + 1, readings, new)
-        log.info("Files merged now: %d of %d", len(new | unfinished), len(files))
+    def merge(self, readings: DataFrame, files: Iterable[str] | None = None) -> None:
+        """Merge the readings of each ``source_file`` that is not merged yet, or of these ``files``."""
+        if files is not None:
+            readings = readings.where(F.col("source_file").isin(list(files)))
+        ledger, last = self.merged_files(), self._last_merge()
+        unfinished = ledger.where(~F.col("is_done")).select("source_file")
+        with scratch_scope(self._tables.spark):
+            offered = materialize(readings.select("source_file").distinct())
+            if not unfinished.isEmpty():
+                if absent := unfinished.subtract(offered).orderBy("source_file").first():
+                    raise RuntimeError(f"First finish merging {absent.source_file}")
+                self._apply(last, readings, materialize(unfinished))
+            new = materialize(offered.join(ledger, "source_file", "left_anti"))
+            if n_new := new.count():
+                self._enter(last + 1, new, is_done=False)
+                self._apply(last + 1, readings, new)
+            log.info("New files merged: %d", n_new)
 
     def _last_merge(self) -> int:
         return self.merged_files().agg(F.max("merge_no")).first()[0] or 0
 
-    def _enter(self, merge_no: int, files: set[str], is_done: bool) -> None:
-        entries = [(merge_no, name, is_done) for name in sorted(files)]
-        ledger = small_table(self._tables.spark, entries, _LEDGER_SCHEMA)
-        ledger.coalesce(1).write.mode("append").parquet(self._tables.path(_LEDGER))
+    def _enter(self, merge_no: int, files: DataFrame, is_done: bool) -> None:
+        number, done = F.lit(merge_no).cast("long"), F.lit(is_done)
+        entries = files.select(number.alias("merge_no"), "source_file", done.alias("is_done"))
+        # One file, so that a merge's names are entered all at once or not at all.
+        entries.coalesce(1).write.mode("append").parquet(self._tables.path(_LEDGER))
 
-    def _apply(self, merge_no: int, readings: DataFrame, files: set[str]) -> None:
-        self._log.record(merge_no, hourly_sums(readings.where(F.col("source_file").isin(files))))
+    def _apply(self, merge_no: int, readings: DataFrame, files: DataFrame) -> None:
+        # Summing first leaves the join few rows, however many readings one file brings.
+        sums = hourly_sums(readings, per=["source_file"]).join(files, "source_file", "left_semi")
+        self._log.record(merge_no, sums.drop("source_file"))
         earlier = F.sum(F.when(F.col(DELIVERY) < merge_no, F.col("volume")))
         self._table.replace_months(
             merge_hourly_sums(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from velotally.ml.site_types import site_types
 from velotally.operators import effects, profiles, sketches
-from velotally.operators.cleaning import HOUR_KEY
+from velotally.operators.cleaning import HOUR_KEY, hourly_counts, readings_of_days
+from velotally.operators.enrichment import join_sites
 from velotally.queries.inputs import PERIOD_LABEL_SQL, SITE_HOURS_SQL, site_hours, source
 
 
@@ -97,7 +98,9 @@ FROM ({BUSIEST_SITE_ROWS_SQL}) JOIN sites USING (site_id) GROUP BY ALL"""
 
 def year_month_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean hourly volume in each month of the pandemic years."""
-    return profiles.year_month_comparison(site_hours(spark, data_dir))
+    readings = readings_of_days(source(spark, data_dir, "readings"), *profiles.COMPARISON_RANGE)
+    hourly = join_sites(hourly_counts(readings), source(spark, data_dir, "sites"))
+    return profiles.year_month_comparison(hourly)
 
 
 YEAR_MONTH_COMPARISON_SQL = f"""
