@@ -16,7 +16,7 @@ from velotally.ml.features import FeatureSet
 from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
 from velotally.ml.metrics import evaluate
 from velotally.ml.splits import Folds, time_series_folds
-from velotally.ml.trees import boosting, training_rows
+from velotally.ml.trees import boosting, histograms, training_rows
 from velotally.ml.trees.bins import fit_bins
 from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting, LearningCurve
 from velotally.ml.trees.forest import RandomForest
@@ -139,6 +139,7 @@ def test_the_forest_is_the_mean_of_trees_that_all_differ(rows):
 
 @pytest.mark.parametrize("setting", [FOREST, BOOSTING])
 def test_the_model_does_not_depend_on_partitions_or_batches(spark, rows, monkeypatch, setting):
+    monkeypatch.setattr(histograms, "MANY_HISTOGRAMS", 0)
     expected = predictions(setting.fit(rows), rows)
     monkeypatch.setattr(training_rows, "MOST_PARTITION_ROWS", 90)
     monkeypatch.setattr(boosting, "_STALE_ROUNDS", 7)
