@@ -102,5 +102,6 @@ def test_the_reports_on_the_sample(spark, small_dir, library):
     counts = by_id(queries.document_token_counts(spark, small_dir))
     for number, (text, ids) in enumerate(zip(texts, library_ids(library, texts), strict=True)):
         contents = np.array(ids, "<u4").tobytes(), text.encode()
-        assert digests[number] == (number, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents))
+        hashes = (hashlib.sha256(content).hexdigest() for content in contents)
+        assert digests[number] == (number, len(ids), *hashes)
         assert counts[number] == (number, len(text.encode()), len(ids), len(ids) > 512)

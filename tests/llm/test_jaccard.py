@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import AWKWARD_TEXTS, WORD, by_id, documents, random_words, sample_texts
+from tests.llm.corpus import AWKWARD_TEXTS, WORD, documents, random_words, sample_texts
 from tests.support import many_partitions, tuples
 from velotally.frames import small_table
 from velotally.llm import components, jaccard, queries
@@ -21,7 +21,7 @@ def shingle_set(text, width):
 def all_links(sets, threshold):
     least = Fraction(str(threshold))
     pairs = combinations([item for item in enumerate(sets) if item[1]], 2)
-    return [(i, j) for (i, a), (j, b) in pairs if (both := a & b) and len(both) >= least * len(a | b)]
+    return [(i, j) for (i, a), (j, b) in pairs if a & b and len(a & b) >= least * len(a | b)]
 
 
 def plain_components(texts, similarity):

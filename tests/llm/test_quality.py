@@ -68,6 +68,7 @@ def test_the_report_on_the_sample(spark, small_dir):
 
 def test_documents_labelled_good_are_kept_and_junk_is_not(spark, medium_dir):
     labels = spark.read.parquet(f"{medium_dir}/labels.parquet")
-    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50").join(labels, "doc_id")
+    judged = queries.quality_verdicts(spark, medium_dir).where("n_words >= 50")
+    judged = judged.join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) k").groupBy("quality").avg("k").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05

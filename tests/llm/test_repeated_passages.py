@@ -28,7 +28,8 @@ def by_counting_windows(texts, length):
 
 
 def removed(spark, texts, **options):
-    return [tuple(row[1:]) for row in by_id(remove_repeated_passages(documents(spark, texts), **options))]
+    result = remove_repeated_passages(documents(spark, texts), **options)
+    return [tuple(row[1:]) for row in by_id(result)]
 
 
 @pytest.mark.parametrize("length", [2, 3, 17, 400])
@@ -72,7 +73,8 @@ def test_rows_are_told_apart_without_their_ids(spark):
 
 
 def test_the_report_on_the_sample(spark, small_dir):
-    assert [tuple(row[1:]) for row in by_id(queries.repeated_passage_removal(spark, small_dir))] == [
+    rows = by_id(queries.repeated_passage_removal(spark, small_dir))
+    assert [tuple(row[1:]) for row in rows] == [
         (n_bytes, n_bytes - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for n_bytes, spans, kept in by_counting_windows(sample_texts(), 400)
     ]

@@ -17,6 +17,7 @@ from velotally.llm.token_store import read_token_store, write_token_store
 
 FILE = queries.tokenizer_file(queries.WORD_TOKENIZER)
 PIECES = [*" \n\t.,'sSaÉÿß×!-Σ1<=\u0301\u0338\u00a0", "'ll", "<|endoftext|>", "<|startoftext|>"]
+SKEWED_COUNTS = st.integers(1, 12).map(lambda n: 3**n // 2)
 EXAMPLES = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
 
@@ -32,7 +33,7 @@ def by_word():
 
 
 @EXAMPLES
-@given(st.lists(st.integers(1, 12).map(lambda n: 3**n // 2), min_size=1, max_size=8), st.integers(3, 5))
+@given(st.lists(SKEWED_COUNTS, min_size=1, max_size=8), st.integers(3, 5))
 def test_code_lengths_are_the_best_within_the_limit(counts, max_bits):
     counts = np.array(sorted(counts, reverse=True))
     choices = map(np.array, combinations_with_replacement(range(1, max_bits + 1), len(counts)))

@@ -123,6 +123,9 @@ def encode(
     No begin or end token is added, and a special token's string inside a text becomes that token.
     A null text has no ids. ``packed`` gives the ids as little-endian 32-bit binary instead of an
     array. ``decoded`` adds the text ``decoded`` from the ids, in the same pass. No shuffle.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     codec = _shared_codec(docs, tokenizer_file)
 

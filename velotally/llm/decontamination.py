@@ -164,8 +164,9 @@ def _item_blocks(benchmark: DataFrame, limit: int) -> list[DataFrame]:
 def _with_matches(
     docs: DataFrame, benchmark: DataFrame, tiling: Tiling, keep: Sequence[str], name: str
 ) -> DataFrame:
+    id_type = benchmark.select("item_id").dtypes[0][1]
     schema = (
-        f"{name} array<struct<coverage: double, item_id: {benchmark.select('item_id').dtypes[0][1]},"
+        f"{name} array<struct<coverage: double, item_id: {id_type},"
         " tiles: array<struct<item_start: long, doc_start: long, length: long>>>>"
     )
 
@@ -202,6 +203,9 @@ def find_benchmark_items(
     ``benchmark`` has the columns ``item_id`` and ``text``; its repeated rows count once. Matches
     are in descending order of coverage and then id. A null text, or one of fewer than ``min_tile``
     words, matches nothing. The documents are not shuffled if the benchmark fits into one index.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     found = _with_matches(docs, benchmark, tiling, keep, "matches")
     return found.withColumn("matches", F.sort_array("matches", asc=False))

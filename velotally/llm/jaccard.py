@@ -66,7 +66,8 @@ def _memberships(sets: DataFrame, similarity: Similarity, boundary: int | None)
     in_lists = (size >= similarity.least_overlap(boundary + 1)) | (
         similarity.least_overlap(size) == 1
     )
-    keys = F.array(F.when(size <= boundary, subsets), F.when(in_lists, F.slice("shingles", 1, prefix)))
+    singles = F.slice("shingles", 1, prefix)
+    keys = F.array(F.when(size <= boundary, subsets), F.when(in_lists, singles))
     postings = sets.select("set_id", F.explode(F.flatten(F.array_compact(keys))).alias("list"))
     leaders = postings.groupBy("list").agg(F.min("set_id").alias("leader"))
     led = lookup(postings, hashed(leaders), "list").where("set_id <> leader")
@@ -188,6 +189,9 @@ def jaccard_components(
     The component is the smallest id that links can reach, and the class the smallest id with the
     very same set. A null id is the smallest only if there is no other. A null or wordless text is
     its own class and component. ``boundary`` overrides the size up to which a set is small.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    Columns other than ``doc_id`` and ``text`` are ignored.
     """
     return _components(docs, similarity, boundary).selectExpr(
         "row.doc_id",
@@ -208,7 +212,8 @@ def jaccard_links(
     with stored_steps(docs.sparkSession, "jaccard") as store:
         classes = distinct_sets(store(summarize_documents(docs, similarity)))
         sets = linkable_sets(docs, classes, similarity, store)
-        members = store(_memberships(sets, similarity, boundary)).withColumn("settled", F.lit(False))
+        members = store(_memberships(sets, similarity, boundary))
+        members = members.withColumn("settled", F.lit(False))
         links = _links_to_leaders(members, sets, similarity).union(
             _links_among_members(members, sets, similarity, every_link=True).where("one <> other")
         )

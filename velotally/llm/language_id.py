@@ -188,6 +188,9 @@ def identify_languages(
 
     Ties go to the language with more training text. A null text, a text without letters, and any
     text if nothing was learned, get ``und`` and the score 0. No shuffle.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     schema = "lang_pred string, score double"

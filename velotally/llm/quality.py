@@ -155,6 +155,9 @@ def judge_quality(
 
     A null or empty text has zero for every count, so by default it fails on length alone. A corpus
     in other languages than the four of ``STOP_WORDS`` needs its own ``stop_words``.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     name = unused_name(docs, "counts")
     failed = _failed_rules(F.col(name), rules)

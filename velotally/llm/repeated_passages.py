@@ -206,6 +206,9 @@ def remove_repeated_passages(
     are maximal, with exclusive ends, and may cut through a character. A null text is empty.
 
     No task sorts more than ``max_group`` contexts of one trigger; the result does not depend on it.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     if max_group < 1:
         raise ValueError("max_group must be positive")

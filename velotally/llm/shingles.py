@@ -102,7 +102,7 @@ def distinct_sets(summaries: DataFrame) -> DataFrame:
 
 
 def _screened(sets: DataFrame) -> DataFrame:
-    """The sets whose prefixes allow a link. Only aggregations touch the shingles, so none is hot."""
+    """The sets whose prefixes allow a link. Shingles are only aggregated, so none is hot."""
     lonely = (
         sets.select("set_id", F.explode("prefix").alias("shingle"))
         .groupBy("shingle")

@@ -64,6 +64,9 @@ def count_tokens(
     """Each document's UTF-8 ``n_bytes`` and ``n_tokens``; both are 0 for a null text. No shuffle.
 
     No begin or end token is added. A special token's string inside a text counts as one token.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     vocabulary = docs.sparkSession.sparkContext.broadcast(Vocabulary.from_file(tokenizer_file))
 

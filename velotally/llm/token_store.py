@@ -91,7 +91,8 @@ def write_token_store(
     """Tokenize every document once, append ``end_id``, and write a new store at ``path``.
 
     A null or empty text is the end id alone. Null ids come last, and rows with equal ids are
-    ordered by a hash of their tokens. An empty table gives a store without documents.
+    ordered by a hash of their tokens. An empty table gives a store without documents. Repeated rows
+    are all stored, and columns other than ``doc_id`` and ``text`` are ignored.
     """
     spark, tokenizer = docs.sparkSession, WordTokenizer(tokenizer_file)
     n_ids = max(tokenizer.n_ids, end_id + 1)

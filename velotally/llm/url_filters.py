@@ -130,7 +130,7 @@ def _index(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def candidate_rules(urls: DataFrame, site_rules: DataFrame, pattern_rules: DataFrame) -> DataFrame:
-    """The pairs of ``url`` and ``rule`` that are worth a regular expression, with their ``token``."""
+    """Each ``url`` and ``rule`` that are worth a regular expression, with their ``token``."""
     tokens = F.array_distinct(F.regexp_extract_all(_lower(F.col("url")), F.lit(_TOKEN), 0))
     url_tokens = urls.select("url", F.explode(F.array_append(tokens, _ANY_URL)).alias("token"))
     rules = _compile_site_rules(site_rules).unionByName(_compile_pattern_rules(pattern_rules))
@@ -143,11 +143,14 @@ def judge_urls(
     pattern_rules: DataFrame,
     keep: Sequence[str] = ("page_id",),
 ) -> DataFrame:
-    """Each page's ``host``, ``path`` and ``verdict``, and the site ``rule`` or ``pattern`` behind it.
+    """Each page's ``host``, ``path`` and ``verdict``, with its site ``rule`` or ``pattern``.
 
     Site rules come before patterns, longer rules before shorter ones, and then blocking before
     allowing. A URL that nothing matches is allowed. One that is null or lacks ``://`` has an empty
     host and path. A rule's null path is empty; a rule with any other null is ignored.
+
+    Every input row, repeated or without an id, gives one result row, and an empty table gives none.
+    A result column replaces a kept column of the same name.
     """
     key, best = unused_name(pages, "address"), unused_name(pages, "best")
     pages = pages.withColumn(key, F.coalesce(F.col("url").cast("string"), F.lit("")))

@@ -1,4 +1,4 @@
-"""Encoding with the ``tokenizers`` library, which is asked about each word only once if possible."""
+"""Encoding with the ``tokenizers`` library, remembering its answers for words that recur."""
 
 from __future__ import annotations
 
