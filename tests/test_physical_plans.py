@@ -21,7 +21,8 @@ def test_the_compared_months_bound_the_scan(spark, small_dir):
 
 
 def test_the_daily_table_takes_two_shuffles(spark, small_dir):
-    assert plan_of(hourly.daily_site_table(spark, small_dir)).count("Exchange hashpartitioning") == 2
+    plan = plan_of(hourly.daily_site_table(spark, small_dir))
+    assert plan.count("Exchange hashpartitioning") == 2
 
 
 def test_permuted_rows_are_not_shuffled_after_their_join(spark, small_dir):

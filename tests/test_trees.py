@@ -26,7 +26,9 @@ from velotally.queries.inputs import daily_split, source
 
 FEATURES = FeatureSet(("a", "b", "flat"), ("colour",), ("flag",), keys=("id",), label="y")
 FOREST = RandomForest(n_trees=4, max_depth=4, min_leaf_rows=8, features=FEATURES)
-BOOSTING = GradientBoosting(n_rounds=25, max_depth=3, min_leaf_rows=8, overlap=10, features=FEATURES)
+BOOSTING = GradientBoosting(
+    n_rounds=25, max_depth=3, min_leaf_rows=8, overlap=10, features=FEATURES
+)
 ARROW_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 

@@ -67,6 +67,7 @@ def event_effects(split: Split, events: DataFrame, ridge: Ridge | None = None) -
     base, refitted = ridge.fit(split.train), replace(ridge, features=features).fit(split.train)
     weights = {kind: refitted.weights[name] for name, kind in inputs.items()}
     effects = {kind: w if abs(w) > _NEGLIGIBLE else 0.0 for kind, w in weights.items()}
+    effect = F.try_element_at(constant(effects, "map<string, double>"), "event_kind")
 
     def test_mae(prediction: str) -> Column:
         return mean_absolute_error(F.when(~split.is_train, errors(features.label, prediction)))
@@ -78,7 +79,7 @@ def event_effects(split: Split, events: DataFrame, ridge: Ridge | None = None) -
         .agg(
             F.count_if(split.is_train).alias("n_train"),
             F.count_if(~split.is_train).alias("n_test"),
-            F.try_element_at(constant(effects, "map<string, double>"), "event_kind").alias("effect"),
+            effect.alias("effect"),
             test_mae("base").alias("base_mae"),
             test_mae("prediction").alias("event_mae"),
         )

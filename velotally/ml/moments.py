@@ -164,7 +164,8 @@ def _from_sums(sums: pa.Table, features: FeatureSet, origin: list[float]) -> Mom
     total[measured], total[ones] = overall["sums"], singles["n_rows"]
     first, second = np.triu_indices(len(measured))
     upper[measured[first], measured[second]] = overall["products"]
-    upper[np.ix_(ones, measured)] = np.reshape(pc.list_flatten(singles["sums"]), (-1, len(measured)))
+    sums_per_term = pc.list_flatten(singles["sums"]).to_numpy()
+    upper[np.ix_(ones, measured)] = sums_per_term.reshape(-1, len(measured))
     upper[places(pairs["one"]), places(pairs["other"])] = pairs["n_rows"]
 
     n_rows = overall["n_rows"]

@@ -120,7 +120,8 @@ class ModelStore:
         latest = latest_versions(named).where(~F.col("is_fallback")).first()
         if latest is None or not storage.exists(self.tables.spark, latest.model_path):
             log.warning("There is no latest version of %s; using %s", name, BEST_MODEL)
-            return LoadedModel(self.load_best(), None, self.best_metadata().first().model_name, None)
+            family = self.best_metadata().first().model_name
+            return LoadedModel(self.load_best(), None, family, None)
         run = named.where(F.col("run_id") == latest.run_id).first()
         model = load_model(self.tables.spark, run.model_path)
         return LoadedModel(model, run.model_version, run.model_family, run.experiment)

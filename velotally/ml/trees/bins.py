@@ -35,7 +35,7 @@ class Bins:
     """``edges`` part each number's bins, and a category has a bin per value.
 
     Each input has one more bin, its highest, for missing and unseen values. A number uses it only
-    if it is among those ``with_gaps`` in training; otherwise a missing value counts as a middle one.
+    if it is among those ``with_gaps`` in training; else a missing value counts as a middle one.
     """
 
     features: FeatureSet
@@ -135,6 +135,6 @@ def fit_bins(rows: DataFrame, features: FeatureSet, n_folds: int, max_bins: int)
     }
 
     def categories(fold: int) -> Categories:
-        return {name: [v for v, first in seen if first <= fold] for name, seen in first_seen.items()}
+        return {name: [v for v, at in seen if at <= fold] for name, seen in first_seen.items()}
 
     return [Bins(features, edges[f], categories(f), with_gaps[f]) for f in range(n_folds)]

@@ -40,7 +40,7 @@ class HourlyRefresh:
         return ledger.groupBy("merge_no", "source_file").agg(F.bool_or("is_done").alias("is_done"))
 
     def merge(self, readings: DataFrame, files: Iterable[str] | None = None) -> None:
-        """Merge the readings of each ``source_file`` that is not merged yet, or of these ``files``."""
+        """Merge each ``source_file`` that is not merged yet; if given, only among ``files``."""
         if files is not None:
             readings = readings.where(F.col("source_file").isin(list(files)))
         ledger, last = self.merged_files(), self._last_merge()

@@ -119,7 +119,7 @@ def stream_counts(
 ) -> DataFrame:
     """The readings of count files as they land. Each batch's progress counts the lines left out.
 
-    A direction written as ``""`` is the empty text, as in an export of a table; an absent one is null.
+    A direction written as ``""`` is the empty text, as in an exported table; an absent one is null.
     """
     text = with_batch_size(spark.readStream, files_per_batch).text(f"{folder}/{pattern}")
     lines = _parse_counts(text, keep_empty_direction=True).observe(

@@ -40,9 +40,9 @@ class Tables:
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return it as stored.
 
-        An older table stays until all its replacement's rows have been computed and stored in scratch
-        space, so a failing job does not cost the last good result. Files become visible only when
-        the whole write commits, so a rerun after a stop leaves no doubled or partial rows.
+        An older table stays until its replacement has been computed into scratch space, so a
+        failing job does not cost the last good result. Files become visible only when the whole
+        write commits, so a rerun after a stop leaves no doubled or partial rows.
         """
         path = self.path(name)
         if not storage.exists(self.spark, path):
