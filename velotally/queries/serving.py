@@ -114,7 +114,7 @@ def latest_model_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ModelStore(scratch_tables(spark, "models"))
     models = Ridge.fit_all(candidates, split.train)
     store.register([Run("ridge", ridge, model, split) for ridge, model in zip(candidates, models)])
-    model, version = store.load_latest()
+    model, version, *_ = store.load_latest()
     return model.transform(top_rows(split.test, chronological_order(), 5)).select(
         F.col("rank").alias("row_no"),
         *DAY_KEY,
