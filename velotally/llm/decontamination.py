@@ -5,6 +5,9 @@ Texts are compared as sequences of words: runs of letters and digits, in lower c
 an item that they cover well enough is tiled against the document: the longest common stretches are
 marked first, and no word is used twice. See Wise, "String Similarity via Greedy String Tiling and
 Running Karp-Rabin Matching" (1993). The seeds cover all that tiles can, so no match is missed.
+
+A template that many items share would fetch them all for every document that has it. Its seeds
+stay out of the index and count as found instead, which can only add candidates.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -25,12 +30,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from velotally.llm.batches import map_texts, unused_name
-from velotally.llm.ragged import Ragged, offsets_of, run_starts
+from velotally.llm.ragged import Ragged, offsets_of, portions, ranges, run_starts
 from velotally.llm.steps import lookup
 from velotally.llm.words import RollingHash, classify, hash_words
 from velotally.operators.ordering import number_rows
 from velotally.storage import materialize
 
+# A seed with more places than this in the benchmark belongs to a template.
+TEMPLATE_PLACES = 32
+_PLACES_AT_ONCE = 1 << 20
+# Stands between two stretches of a document. It is as unlikely a word's hash as any other number.
+_GAP = 0
+
 
 class Tile(NamedTuple):
     """A common stretch; positions and the length count words."""
@@ -106,46 +117,99 @@ def _words(texts: pa.Array) -> Ragged:
     return hash_words(content, classify(content.values, str.isalnum).view(bool))
 
 
-def _seeds(words: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _seeds(words: Ragged, length: int) -> tuple[np.ndarray, Ragged]:
+    """Where among all words a seed starts, and each text's seeds in their order."""
     starts = np.flatnonzero(words.remaining() >= length)
-    return starts, RollingHash(words.values).of(starts, length)
+    hashes = RollingHash(words.values).of(starts, length)
+    return starts, Ragged(hashes, np.searchsorted(starts, words.offsets))
+
+
+def _covered(starts: np.ndarray, length: int) -> np.ndarray:
+    """The positions, each once, of the words in the seeds at some ascending ``starts``."""
+    return ranges(starts, np.minimum(np.diff(starts, append=starts[-1:] + length), length))
+
+
+class _Document:
+    """A document that has candidates. Each is tiled against only the stretches that it shares.
+
+    So the work for an item follows what it has in common with the document, however long that is.
+    """
+
+    def __init__(self, words: np.ndarray, seeds: np.ndarray, min_tile: int):
+        self._words, self._min_tile = words, min_tile
+        self._starts = np.argsort(seeds)
+        self._seeds = seeds[self._starts]
+
+    def tiles(self, item_words: np.ndarray, item_seeds: np.ndarray) -> list[Tile]:
+        wanted = np.unique(item_seeds)
+        first, end = (self._seeds.searchsorted(wanted, side) for side in ("left", "right"))
+        places = _covered(np.sort(self._starts[ranges(first, end - first)]), self._min_tile)
+        gaps = 1 + np.flatnonzero(np.diff(places) > 1)
+        stretches, places = np.insert(self._words[places], gaps, _GAP), np.insert(places, gaps, -1)
+        tiles = greedy_tiles(item_words, stretches, self._min_tile)
+        return sorted(tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles)
 
 
-class _SeedIndex:
+class SeedIndex:
     """For each seed of some items, the positions among all their words at which it starts."""
 
     def __init__(self, items: pa.Table, tiling: Tiling):
         self._tiling = tiling
         self._item_ids = items["item_id"].to_pylist()
         self._words = _words(items["text"].combine_chunks())
-        starts, seeds = _seeds(self._words, tiling.min_tile)
-        distinct, counts = np.unique(seeds, return_counts=True)
+        self._sizes = np.maximum(self._words.lengths, 1)
+        starts, self._item_seeds = _seeds(self._words, tiling.min_tile)
+        distinct, which, counts = np.unique(
+            self._item_seeds.values, return_inverse=True, return_counts=True
+        )
+        in_template = counts[which] > TEMPLATE_PLACES
+        template_words = _covered(starts[in_template], tiling.min_tile)
+        n_in_template = np.diff(np.searchsorted(template_words, self._words.offsets))
+        # An item that its template alone can match must still be found by that template.
+        needs_more = n_in_template / self._sizes < tiling.min_coverage
+        self._n_granted = n_in_template * needs_more
+        is_indexed = ~(in_template & needs_more[self._item_seeds.owners()])
+        starts, which = starts[is_indexed], which[is_indexed]
         self._seeds = pd.Index(distinct)
-        self._places = Ragged.of_lengths(starts[np.argsort(seeds)], counts)
-
-    def _candidates(self, docs: Ragged) -> Iterator[tuple[int, int]]:
-        """The documents and items whose shared seeds cover enough of the item."""
-        length, item_sizes = self._tiling.min_tile, self._words.lengths
-        starts, seeds = _seeds(docs, length)
-        found = Ragged(self._seeds.get_indexer(seeds), np.searchsorted(starts, docs.offsets))
-        shared = found.where(found.values >= 0)
-        for doc in np.flatnonzero(shared.lengths):
-            places = np.sort(self._places.take(np.unique(shared[doc])).values)
+        self._n_places = np.bincount(which, minlength=len(distinct))
+        self._places = Ragged.of_lengths(starts[np.argsort(which)], self._n_places)
+
+    def _shared_places(self, seeds: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each document with the place of each item seed that it has, sorted and in portions."""
+        found = Ragged(self._seeds.get_indexer(seeds.values), seeds.offsets)
+        found = found.where(found.values >= 0)
+        docs, shared = np.divmod(np.unique((found.owners() << 32) + found.values), 1 << 32)
+        n_places = Ragged(self._n_places[shared], np.searchsorted(docs, range(len(seeds) + 1)))
+        for some in portions(n_places.sums(), _PLACES_AT_ONCE):
+            rows = slice(n_places.offsets[some.start], n_places.offsets[some.stop])
+            places = self._places.take(shared[rows])
+            yield np.divmod(np.sort((docs[rows][places.owners()] << 32) + places.values), 1 << 32)
+
+    def _candidates(self, seeds: Ragged) -> Iterator[tuple[int, int]]:
+        """The documents and items whose shared seeds may cover enough of the item."""
+        length = self._tiling.min_tile
+        for docs, places in self._shared_places(seeds):
             items = np.searchsorted(self._words.offsets, places, "right") - 1
-            firsts = np.flatnonzero(run_starts(items))
-            new_words = np.minimum(np.diff(places, prepend=-length), length)
-            coverage = np.add.reduceat(new_words, firsts) / item_sizes[items[firsts]]
-            for item in items[firsts][coverage >= self._tiling.min_coverage]:
-                yield doc, item
+            firsts = np.flatnonzero(run_starts(docs, items))
+            new_words = np.minimum(np.diff(places, prepend=0), length)
+            new_words[firsts] = length
+            docs, items = docs[firsts], items[firsts]
+            most = np.add.reduceat(new_words, firsts) + self._n_granted[items]
+            is_enough = most / self._sizes[items] >= self._tiling.min_coverage
+            yield from zip(docs[is_enough], items[is_enough], strict=True)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
-        docs = _words(texts)
-        matches: list[list[tuple]] = [[] for _ in range(len(docs))]
-        for doc, item in self._candidates(docs):
-            tiles = greedy_tiles(self._words[item], docs[doc], self._tiling.min_tile)
-            coverage = sum(tile.length for tile in tiles) / len(self._words[item])
-            if coverage >= self._tiling.min_coverage:
-                matches[doc].append((coverage, self._item_ids[item], sorted(tiles)))
+        """Per text, the coverage, id and tiles of each item that it matches."""
+        words, min_tile = _words(texts), self._tiling.min_tile
+        _, seeds = _seeds(words, min_tile)
+        matches: list[list[tuple]] = [[] for _ in range(len(words))]
+        for doc, candidates in groupby(self._candidates(seeds), itemgetter(0)):
+            document = _Document(words[doc], seeds[doc], min_tile)
+            for _, item in candidates:
+                tiles = document.tiles(self._words[item], self._item_seeds[item])
+                coverage = sum(tile.length for tile in tiles) / len(self._words[item])
+                if coverage >= self._tiling.min_coverage:
+                    matches[doc].append((coverage, self._item_ids[item], tiles))
         return matches
 
 
@@ -171,7 +235,7 @@ def _with_matches(
     )
 
     def indexed(block: DataFrame) -> Broadcast:
-        return docs.sparkSession.sparkContext.broadcast(_SeedIndex(block.toArrow(), tiling))
+        return docs.sparkSession.sparkContext.broadcast(SeedIndex(block.toArrow(), tiling))
 
     def search(frame: DataFrame, index: Broadcast, columns: Sequence[str]) -> DataFrame:
         return map_texts(frame, lambda texts: [index.value.matches(texts)], schema, columns)
