@@ -3,6 +3,8 @@
 import hashlib
 import random
 import re
+import string
+import tracemalloc
 from functools import cache
 
 import pyarrow as pa
@@ -59,6 +61,17 @@ def test_no_segmentation_is_cheaper():
         assert total_cost(segments) == pytest.approx(cheapest(value, 0))
 
 
+def test_a_long_value_is_segmented_whole_in_little_memory():
+    value, model = "".join(random.Random(24).choices(string.ascii_letters, k=10_000)), GuessModel()
+    tracemalloc.start()
+    try:
+        segments, (_, peak) = model.segment(value), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert "".join(value[s.start : s.end] for s in segments) == value
+    assert peak < 64 * len(value)
+
+
 def test_fixed_kinds_equal_plain_matching():
     rng = random.Random(5)
     pieces = ["TOKEN", "to\u212aen", "api_key", "secret", "=", ": ", '"', "😀", " ", "AKIA", "abc"]

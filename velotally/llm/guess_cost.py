@@ -8,6 +8,7 @@ a shortest path. No pattern is longer than ``LONGEST_PATTERN``, which keeps the
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from math import comb, inf, log10
@@ -147,8 +148,10 @@ class GuessModel:
 
     def segment(self, value: str) -> list[Segment]:
         """The segmentation with the lowest ``total_cost``; of equal ones, the first found."""
-        cheapest = [0.0] + [inf] * len(value)
-        last: dict[int, Segment] = {}
+        # Per end position, the lowest cost and its last segment: 32 bytes for each character.
+        size = len(value) + 1
+        cheapest = array("d", [0.0]) + array("d", [inf]) * len(value)
+        kinds, starts, costs = [""] * size, array("q", [0]) * size, array("d", [0.0]) * size
         open_start, open_cost = 0, 0.0
         for at, character in enumerate(value):
             # Only the cheapest brute-force span that reaches this far can be worth extending.
@@ -156,12 +159,12 @@ class GuessModel:
                 open_start, open_cost = at, 0.0
             open_cost += brute_force_cost(character)
             brute_force = Segment("brute_force", open_start, at + 1, open_cost)
-            for segment in (brute_force, *self.patterns(value, at)):
-                cost = cheapest[segment.start] + SEGMENT_COST + segment.cost
-                if cost < cheapest[segment.end]:
-                    cheapest[segment.end], last[segment.end] = cost, segment
+            for kind, start, end, own_cost in (brute_force, *self.patterns(value, at)):
+                cost = cheapest[start] + SEGMENT_COST + own_cost
+                if cost < cheapest[end]:
+                    cheapest[end], kinds[end], starts[end], costs[end] = cost, kind, start, own_cost
         segments, end = [], len(value)
         while end:
-            segments.append(last[end])
-            end = last[end].start
+            segments.append(Segment(kinds[end], starts[end], end, costs[end]))
+            end = starts[end]
         return segments[::-1]
