@@ -92,6 +92,12 @@ def test_the_index_loses_no_rule(spark):
     assert rows == [by_trying_every_rule(url, sites, patterns) for url in urls]
 
 
+def test_wildcards_do_not_backtrack_through_a_long_url(spark):
+    urls = ["x://h/" + "a/" * 50_000 + end for end in ("", "z")]
+    patterns = [("path", "^*/a*a*a*a*z|", "block"), ("url", "a*a*a*a*a*q", "block")]
+    assert [row[3] for row in judged(spark, urls, [], patterns)] == ["allow", "block"]
+
+
 def test_a_rule_is_fetched_only_by_its_rarest_token(spark):
     urls = ["x://common.net/"] * 20 + ["x://rare.net/", "x://common.net/rare"]
     candidates = candidate_rules(*tables(spark, urls, [], [("url", "^common^*^rare^", "block")]))

@@ -50,7 +50,10 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = "[a-z0-9]+"
 # In a pattern, a run next to a wildcard or an open end may be only a part of a URL's token.
 _WHOLE_TOKEN = "(?<=[^a-z0-9*])[a-z0-9]++(?=[^a-z0-9*])"
-_SEPARATOR = r"(?:[^a-z0-9]|\A|\z)"
+_SEPARATOR = r"(?:\A|\z|[^a-z0-9])"
+# The earliest fit of each piece between wildcards is as good as any other. An atomic group keeps
+# to it, so the time is linear in a URL's length however many wildcards a pattern has.
+_WILDCARD = ")(?>.*?"
 # Every URL has this token, which fetches the rules that have no whole token.
 _ANY_URL = ""
 
@@ -105,13 +108,15 @@ def _compile_pattern_rules(rules: DataFrame) -> DataFrame:
         F.raise_error(F.concat(F.lit("A part is host, path or url, not "), "part"))
     )
     body = _escaped(_lower(F.regexp_replace(pattern, r"\A\||\|\z", "")))
-    body = F.replace(F.replace(body, F.lit(r"\*"), F.lit(".*")), F.lit(r"\^"), F.lit(_SEPARATOR))
+    for sign, meaning in ((r"\*", _WILDCARD), (r"\^", _SEPARATOR)):
+        body = F.replace(body, F.lit(sign), F.lit(meaning))
     regex = F.concat_ws(
         "",
-        F.lit("(?s)"),
-        F.when(pattern.startswith("|"), r"\A"),
+        F.lit(r"(?s)\A(?>"),
+        F.when(~pattern.startswith("|"), _WILDCARD),
         body,
         F.when(pattern.endswith("|"), r"\z"),
+        F.lit(")"),
     )
     complete = rules.dropna(subset=["part", "pattern", "verdict"])
     return _compiled(complete, pattern, part, regex, pattern)
