@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -51,9 +51,9 @@ def source_frame(spark: SparkSession, name: str, rows: Sequence[Mapping]) -> Dat
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def run_sql(sql: str, folder: str, tables: Iterable[str] = SOURCE_TABLES) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_TABLES:
+        for name in tables:
             if Path(path := f"{folder}/{name}.parquet").exists():
                 connection.read_parquet(path).create_view(name)
         return pa.table(connection.sql(sql))
