@@ -8,19 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_IDS
 from tests.support import lose_executor_data
 from velotally.llm import queries
-
-REPORTS = [
-    queries.secret_spans,
-    queries.predicted_languages,
-    queries.stored_token_checksums,
-    queries.benchmark_contamination,
-    queries.quality_verdicts,
-    queries.bpe_round_trip,
-    queries.repeated_passage_removal,
-    queries.document_token_counts,
-    queries.near_duplicate_components,
-    queries.url_verdicts,
-]
+from velotally.llm.queries import REPORTS
 
 
 @pytest.mark.parametrize("report", REPORTS)
