@@ -18,6 +18,17 @@ Store = Callable[[DataFrame], DataFrame]
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files go as soon as that query has finished."""
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+
+
 @contextmanager
 def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     """Gives a function that stores a step's result in the shared folder until the block ends.
@@ -25,13 +36,8 @@ def stored_steps(spark: SparkSession, label: str) -> Iterator[Store]:
     A stored step survives the loss of any executor, so its shuffle files are released at once.
     """
     numbers = itertools.count()
-    cleanup = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        with storage.scratch_folder(spark, label) as folder:
-            yield lambda frame: storage.materialize(frame, f"{folder}/{next(numbers)}")
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup)
+    with releasing_shuffles(spark), storage.scratch_folder(spark, label) as folder:
+        yield lambda frame: storage.materialize(frame, f"{folder}/{next(numbers)}")
 
 
 def row_key() -> Column:
