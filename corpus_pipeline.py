@@ -6,6 +6,10 @@ return the columns that they were given. An empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,9 @@ from velotally.llm.jaccard import drop_near_duplicates
 from velotally.llm.quality import drop_low_quality
 from velotally.llm.queries import BYTE_TOKENIZER, tokenizer_file
 from velotally.llm.secret_scan import redact_secrets
-from velotally.llm.steps import stored_steps
+from velotally.llm.stages import run_stages
+from velotally.session import build_session
 from velotally.sources.tables import Tables
-from velotally.storage import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,9 +68,21 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, each to the stored Parquet result of the one before."""
-    docs = Tables(spark, sf_dir).read("documents")
-    *earlier, (_, last) = STAGES
-    with stored_steps(spark, "corpus") as store:
-        for _, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        return materialize(last(spark, docs, sf_dir))
+    return run_stages(spark, STAGES, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn the documents of a data folder into a Parquet table of training tokens."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--master", help="Spark master, if not that of spark-submit")
+    parser.add_argument("input", help="folder with the tables documents and benchmark")
+    parser.add_argument("output", help="path of the result, which must not exist yet")
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("velotally").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    run_stages(spark, STAGES, args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
