@@ -16,7 +16,7 @@ from velotally.llm.huffman import CanonicalCode, code_lengths
 from velotally.llm.token_store import read_token_store, write_token_store
 
 FILE = queries.tokenizer_file(queries.WORD_TOKENIZER)
-PIECES = [*" \n\t.,'sSaÉÿß×!-Σ1<=\u0301\u0338\u00a0", "'ll", "<|endoftext|>", "<|startoftext|>"]
+PIECES = [*" \n\t.,'sSaÉÿß×÷!-Σ1<=\u0301\u0338\u00a0", "'ll", "<|endoftext|>", "<|startoftext|>"]
 SKEWED_COUNTS = st.integers(1, 12).map(lambda n: 3**n // 2)
 EXAMPLES = settings(max_examples=200, deadline=None, database=None, derandomize=True)
 
@@ -70,6 +70,7 @@ def test_asking_by_word_equals_asking_by_text(library, by_word, texts):
 @pytest.mark.parametrize("name", [queries.WORD_TOKENIZER, queries.BYTE_TOKENIZER])
 def test_any_tokenizer_works_with_little_memory(name, monkeypatch):
     monkeypatch.setattr(word_tokenizer, "_REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(word_tokenizer, "_WORDS_PER_CALL", 2)
     file = queries.tokenizer_file(name)
     ours, theirs = word_tokenizer.WordTokenizer(file), Tokenizer.from_file(file)
     for text in AWKWARD_TEXTS[1:]:

@@ -5,17 +5,25 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
-from velotally.llm.ragged import Ragged
+from velotally.llm.ragged import Ragged, offsets_of
 
 _REMEMBERED_WORDS = 1_000_000
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_WORDS_PER_CALL = 1024
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_WORD_END = "</w>"
+
+_IS_ASCII_LETTER = np.isin(range(256), list(string.ascii_letters.encode()))
+_IS_MARK = bytes(byte in b'.,;:!?")#$%&*-' for byte in range(256))
 
 # The preprocessing of the lower-casing BPE tokenizers that mark word ends and drop white space.
 _WORD_NORMALIZERS = [
@@ -40,6 +48,9 @@ def _encodes_words_apart(definition: dict) -> bool:
         (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
         and not definition["model"].get("dropout")
+        and definition["model"].get("end_of_word_suffix") == _WORD_END
+        and not definition["model"].get("ignore_merges")
+        and all(byte + _WORD_END in definition["model"]["vocab"] for byte in ByteLevel.alphabet())
         and all(
             re.fullmatch(r"<\|\w+\|>", added["content"])
             and not (added["single_word"] or added["normalized"])
@@ -49,15 +60,16 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 
 def _words(texts: Ragged) -> tuple[pa.Array, np.ndarray]:
-    """Cut before blanks and line feeds, and between an ASCII letter and a punctuation mark."""
+    """Cut before blanks and line feeds, and between a Latin-1 letter and a punctuation mark."""
     raw = texts.values.tobytes().replace(b"\n", b" ")
     content = np.frombuffer(raw, np.uint8)
-
-    def is_one_of(characters: str) -> np.ndarray:
-        return np.frombuffer(raw.translate(bytes(chr(b) in characters for b in range(256))), bool)
+    marks = 2 + np.flatnonzero(np.frombuffer(raw.translate(_IS_MARK), bool)[2:])
+    lead, last = content[marks - 2], content[marks - 1]
+    # All characters that begin with the byte C3 are letters, except for × and ÷.
+    after_letter = _IS_ASCII_LETTER[last] | (lead == 0xC3) & (last != 0x97) & (last != 0xB7)
 
     cuts = np.append(content == ord(" "), False)
-    cuts[1:-1] |= is_one_of(string.ascii_letters)[:-1] & is_one_of('.,;:!?")#$%&*-')[1:]
+    cuts[marks[after_letter]] = True
     cuts[texts.offsets] = True
     bounds = np.flatnonzero(cuts)
     return Ragged(content, bounds).to_binary(), np.searchsorted(bounds, texts.offsets)
@@ -84,7 +96,10 @@ class WordTokenizer:
         self._library.no_padding()
         self._by_word = _encodes_words_apart(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
-        self.n_ids = max(self._library.get_vocab().values()) + 1
+        vocabulary = self._library.get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._ends_word = np.zeros(self.n_ids, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(_WORD_END)]] = True
 
     def _ids_of_text(self, text: str) -> list[int]:
         return self._library.encode(text, add_special_tokens=False).ids
@@ -93,15 +108,28 @@ class WordTokenizer:
         normalized = self._library.normalizer.normalize_str(text)
         return "".join(part for part, _ in self._library.pre_tokenizer.pre_tokenize_str(normalized))
 
-    def _ids_of_words(self, words: Iterable[bytes]) -> Iterator[list[int]]:
+    @cached_property
+    def _spellings(self) -> list[str]:
         """Latin-1 letters are preprocessed one by one, so a table can replace that slow step."""
-        spellings = [self._preprocessed(chr(code)) for code in range(256)]
-        tokenize = self._library.model.tokenize
-        for word in map(bytes.decode, words):
-            if _LATIN_WORD.fullmatch(word):
-                yield [token.id for token in tokenize(word.translate(spellings))]
-            else:
-                yield self._ids_of_text(word)
+        return [self._preprocessed(chr(code)) or " " for code in range(256)]
+
+    def _ids_of_latin_words(self, words: np.ndarray) -> Ragged:
+        """Many words go into one call, and the tokens that end words part its answer."""
+        bare = Tokenizer(self._library.model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        answers = []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode()
+            answers += bare.encode_batch_fast([line.translate(self._spellings)])[0].ids
+        ids = np.array(answers, np.int32)
+        return Ragged(ids, np.flatnonzero(np.append(True, self._ends_word[ids])))
+
+    def _ids_of_words(self, words: np.ndarray) -> Ragged:
+        is_latin = np.asarray(pc.match_substring_regex(pa.array(words, pa.string()), _LATIN_WORD))
+        latin = self._ids_of_latin_words(words[is_latin])
+        others = _gathered(self._ids_of_text(word.decode()) for word in words[~is_latin])
+        spaced = Ragged(latin.values, latin.offsets[offsets_of(is_latin)])
+        return spaced.replace(np.flatnonzero(~is_latin), others)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self._by_word:
@@ -113,7 +141,7 @@ class WordTokenizer:
             self._known = {word: self._known[word] for word in distinct if word in self._known}
         remembered = pa.array(list(map(self._known.get, distinct)), pa.binary())
         new = np.flatnonzero(remembered.is_null())
-        answers = _gathered(self._ids_of_words(distinct[new]))
+        answers = self._ids_of_words(distinct[new])
         self._known.update(zip(distinct[new], answers.to_binary().to_pylist(), strict=True))
         table = Ragged.of_bytes(remembered, np.int32).replace(new, answers)
         return Ragged(coded.indices.to_numpy(), offsets).expand(table)
