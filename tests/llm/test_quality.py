@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_TEXTS, WORD, by_id, documents, prose, sample_texts
 from velotally.llm import queries
@@ -27,6 +28,22 @@ def test_counts_equal_plain_counting(spark):
     assert [tuple(row[1:6]) for row in rows] == [plain_counts(text) for text in texts]
 
 
+def test_windows_that_share_only_a_hash_are_not_repeated(spark):
+    words = spark.range(400_000).select(F.col("id").cast("string").alias("word"))
+    short_hash = F.shiftleft(F.xxhash64(F.lit("a"), F.lit("b"), "word"), 32)
+    alike = words.groupBy(short_hash).agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = alike.where("one <> other").first()
+    texts = [f"a b {one} a b {other}", f"a b {one} x a b {other} y a b {one}"]
+    assert [row.n_repeat_words for row in by_id(judge_quality(documents(spark, texts)))] == [0, 6]
+
+
+def test_characters_are_counted_as_code_points_in_long_texts(spark):
+    text = "é😀 \v\f" * 100_000 + "É𝐀A 4٤2 &&|"
+    (row,) = judge_quality(documents(spark, [text])).collect()
+    assert (row.n_capitals, row.n_digits) == (3, 2)
+    assert tuple(row[1:6]) == plain_counts(text)
+
+
 def test_each_rule_rejects_its_own_kind_of_junk(spark):
     good = prose(random.Random(2), 80)
     words = good.split()

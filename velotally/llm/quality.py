@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from velotally.llm.batches import carried, unused_name
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_SYMBOL = r"[#*$%&|<>]"
+_SYMBOLS, _CAPITALS, _DIGITS = "#*$%&|<>", r"\p{Lu}", "0-9"
 _BULLET_LINE = r"^\s*[-*•‣◦]"
 _ELLIPSES = ("...", "…")
 
@@ -79,32 +79,60 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _with_equal_key(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values whose key another one has too. Sorting them must bring equal keys together."""
+
+    def beside_their_like(ordered: Column) -> Column:
+        return _let(
+            F.transform(ordered, key),
+            lambda keys: F.filter(
+                ordered,
+                lambda _, at: (keys[at] == F.get(keys, at - 1)) | (keys[at] == F.get(keys, at + 1)),
+            ),
+        )
+
+    return _let(F.sort_array(values), beside_their_like)
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """How many words lie in a three-word window that the text has more than once.
 
-    Each window is written as ``"one two three position"``. Sorting makes equal windows neighbours.
+    Windows are first compared as numbers: a 32-bit hash followed by the position. Only the few
+    whose hash recurs are written out as ``"one two three position"``, which decides exactly.
     """
-    windows = F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at.cast("string")),
-    )
 
-    def covered(window: Column) -> Column:
-        first = F.substring_index(window, " ", -1).cast("int")
-        return F.array(first, first + 1, first + 2)
+    def window(at: Column) -> list[Column]:
+        return [words[at], words[at + 1], words[at + 2]]
 
-    def repeated(ordered: Column) -> Column:
-        return _let(
-            F.transform(ordered, lambda window: F.substring_index(window, " ", 3)),
-            lambda keys: F.filter(
-                ordered, lambda _, at: keys[at].isin(F.get(keys, at - 1), F.get(keys, at + 1))
-            ),
-        )
+    def hashed(at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(at)), 32).bitwiseOR(at)
+
+    def written_out(number: Column) -> Column:
+        at = number.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.concat_ws(" ", *window(at), at.cast("string"))
+
+    def covered(written: Column) -> Column:
+        first = F.substring_index(written, " ", -1).cast("int")
+        return F.array(first, first + 1, first + 2)
 
-    positions = F.flatten(F.transform(_let(F.sort_array(windows), repeated), covered))
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed)
+    suspects = F.transform(_with_equal_key(numbers, lambda n: F.shiftright(n, 32)), written_out)
+    repeated = _with_equal_key(suspects, lambda written: F.substring_index(written, " ", 3))
+    positions = F.flatten(F.transform(repeated, covered))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(positions))).otherwise(0)
 
 
+def _only(text: Column, characters: str) -> Column:
+    return F.regexp_replace(text, f"[^{characters}]++", "")
+
+
+def _words(text: Column) -> Column:
+    """The matches of ``_WORD``. Splitting at one plain character takes half their time."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def _counts(stop_words: Collection[str]) -> Column:
     """A struct of all ``COUNTS`` for the column ``text``."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -113,25 +141,29 @@ def _counts(stop_words: Collection[str]) -> Column:
     def trails_off(line: Column) -> Column:
         return F.exists(F.lit(list(_ELLIPSES)), F.btrim(line, F.lit(" \t\r")).endswith)
 
-    def count(words: Column, lines: Column) -> Column:
+    def count(parts: Column) -> Column:
+        words, lines, marks = parts["words"], parts["lines"], parts["marks"]
         counts = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+            "n_symbols": F.length(_only(marks, _SYMBOLS)),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_digits": F.regexp_count(text, F.lit("[0-9]")),
+            "n_capitals": F.length(_only(marks, _CAPITALS)),
+            "n_digits": F.length(_only(marks, _DIGITS)),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(_BULLET_LINE))),
             "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
         }
         return F.struct(*(counts[name].cast("long").alias(name) for name in COUNTS))
 
-    all_words = F.regexp_extract_all(text, F.lit(_WORD), 0)
-    all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
-    return _let(all_words, lambda words: _let(all_lines, lambda lines: count(words, lines)))
+    taken_apart = F.struct(
+        _words(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)).alias("lines"),
+        _only(text, _SYMBOLS + _CAPITALS + _DIGITS).alias("marks"),
+    )
+    return _let(taken_apart, count)
 
 
 def _failed_rules(counts: Column, rules: Sequence[Rule]) -> Column:
