@@ -1,6 +1,7 @@
 import hashlib
 import json
 import random
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,21 @@ def test_only_words_with_a_wrong_proposal_are_merged(codec, library, monkeypatch
     assert 0 < len(merged) <= 3
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_letters, "ACGT", "的一是不了人我在有他", "=-*"])
+def test_a_very_long_word_is_merged_in_few_steps(codec, library, monkeypatch, alphabet):
+    steps, ranks = [], Vocabulary.ranks
+
+    def counting(vocabulary, left, right):
+        steps.append(len(left))
+        return ranks(vocabulary, left, right)
+
+    monkeypatch.setattr(Vocabulary, "ranks", counting)
+    words = ["".join(random.Random(8).choices(alphabet, k=100_000))]
+    merged = merge_by_rank(Ragged.of_bytes(pa.array(words)), codec.vocabulary)
+    assert [merged.values.tolist()] == library_ids(library, words)
+    assert len(steps) < 200
+
+
 def test_encoding_and_decoding_tables(spark, library):
     one_long_word = "".join(random.Random(7).choices("etaoinshr", k=20_000))
     texts = [*AWKWARD_TEXTS, one_long_word]

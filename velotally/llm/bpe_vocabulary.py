@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, cached_property
 from pathlib import Path
 from typing import NamedTuple
 
@@ -91,6 +91,20 @@ class Vocabulary:
         """The rank at which each pair of tokens merges, or ``NO_MERGE``."""
         return self.pairs.get_indexer(_pair_keys(left, right)).astype(np.uint32)
 
+    @cached_property
+    def _triples(self) -> pd.Index:
+        """Every three bytes in a row that some token holds."""
+        inside = self.token_bytes.remaining() >= 3
+        return pd.Index(np.unique(eight_bytes(self.token_bytes.values)[inside] & LOW_BYTES[3]))
+
+    def seams(self, content: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """Whether no token can hold both a byte and the next, given the ``ranks`` of these pairs.
+
+        Such a token would be the pair itself, or hold it with the byte before or after.
+        """
+        in_token = self._triples.get_indexer(eight_bytes(content) & LOW_BYTES[3]) >= 0
+        return (ranks == NO_MERGE) & ~in_token & ~np.roll(in_token, 1)
+
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     # An odd factor, unlike a shift, spreads the keys over the whole hash table.

@@ -26,11 +26,16 @@ def merge_by_rank(words: Ragged, vocabulary: Vocabulary) -> Ragged:
 
     In every step, each sequence merges all occurrences of its own lowest-ranked pair. Only the
     pairs next to a merge are looked up again, and finished sequences leave the arrays.
+
+    A long sequence would take a step for each of thousands of ranks. So sequences are first cut
+    wherever no token can reach across, and their pieces merge side by side with the same result.
     """
     # A token stays at the position of its first byte; the bytes that it absorbs become -1.
     symbols = vocabulary.byte_tokens[words.values]
-    places, lengths = np.arange(len(symbols)), words.lengths
     ranks = vocabulary.ranks(symbols, np.roll(symbols, -1))
+    ends_piece = vocabulary.seams(words.values, ranks)
+    ends_piece[words.offsets[1:] - 1] = True
+    places, lengths = np.arange(len(symbols)), np.diff(np.flatnonzero(ends_piece), prepend=-1)
     while len(places):
         offsets = offsets_of(lengths)
         ranks[offsets[1:] - 1] = NO_MERGE
