@@ -16,7 +16,7 @@ from velotally.ml.features import FeatureSet
 from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
 from velotally.ml.metrics import evaluate
 from velotally.ml.splits import Folds, time_series_folds
-from velotally.ml.trees import boosting, histograms, training_rows
+from velotally.ml.trees import boosting, forest, histograms, training_rows
 from velotally.ml.trees.bins import fit_bins
 from velotally.ml.trees.boosting import NO_DEPTH_LIMIT, GradientBoosting, LearningCurve
 from velotally.ml.trees.forest import RandomForest
@@ -139,6 +139,22 @@ def test_the_forest_is_the_mean_of_trees_that_all_differ(rows):
     assert list(model.stages[-1].term_importances().values()) == pytest.approx(shares)
 
 
+def test_room_for_histograms_changes_no_tree(rows, monkeypatch):
+    wide = rows.withColumns({"a": F.col("a") + F.col("id") / 1e4, "b": F.col("b") + F.col("id")})
+    setting = replace(FOREST, n_trees=12, max_depth=7, min_leaf_rows=2)
+    monkeypatch.setattr(forest, "_FEWEST_TASKS", 1)
+    expected = predictions(setting.fit(wide), wide)
+    monkeypatch.setattr(forest, "_HISTOGRAM_MB", (1, 1))
+    assert np.array_equal(predictions(setting.fit(wide), wide), expected)
+
+
+def test_a_forest_on_many_partitions_holds_one_copy_of_the_rows(rows, table, monkeypatch):
+    monkeypatch.setattr(forest, "PARTITION_ROWS", 70)
+    model = FOREST.fit(rows)
+    assert model.stages[-1].sizes == [FOREST.n_trees]
+    assert evaluate(model.transform(rows), "y").rmse < 0.7 * table["y"].std()
+
+
 @pytest.mark.parametrize("setting", [FOREST, BOOSTING])
 def test_the_model_does_not_depend_on_partitions_or_batches(spark, rows, monkeypatch, setting):
     monkeypatch.setattr(histograms, "MANY_HISTOGRAMS", 0)

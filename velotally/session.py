@@ -40,6 +40,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def heap_mb_per_task(spark: SparkSession) -> int:
+    """A task's share of its executor's heap. If its cores are not set, it may have them all."""
+    context = spark.sparkContext
+    if context._jsc.isLocal():
+        return (spark._jvm.Runtime.getRuntime().maxMemory() >> 20) // context.defaultParallelism
+    settings = context._jsc.getConf()
+    n_cores = settings.getInt("spark.executor.cores", context.defaultParallelism)
+    return settings.getSizeAsMb("spark.executor.memory", "1g") // n_cores
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package's sources to the executors, once per application."""
     context = spark.sparkContext
