@@ -104,6 +104,23 @@ def test_each_leaf_is_fitted_to_exactly_the_errors_before_it(rows, table, depth,
         assert leaves["size"].min() >= 8 and most_leaves / 2 <= len(leaves) <= most_leaves
 
 
+def test_tuned_trees_without_a_depth_limit_grow_best_first(spark):
+    """Each of the best 30 splits sets one colour apart from the rest, a level below the last.
+
+    Splits on the flag gain far less, but would use up leaves if they were taken out of turn.
+    """
+    colours = pd.DataFrame(product(range(40), [False, True] * 20), columns=["number", "flag"])
+    colours = colours.assign(id=colours.index, a=0.0, b=0.0, flat=1.0)
+    colours["colour"] = colours["number"].astype(str)
+    colours["y"] = 1.3 ** colours["number"] + 0.5 * colours["flag"]
+    rows = spark.createDataFrame(colours)
+    tuned = DEFAULT_GRIDS["hist_gradient_boosting"][-1]
+    assert tuned.overlap and tuned.max_depth == NO_DEPTH_LIMIT
+    model = replace(tuned, n_rounds=1, features=FEATURES).fit(rows)
+    leaves = colours.groupby(predictions(model, rows))["number"].agg(set)
+    assert leaves.tolist() == [set(range(10)), *({number} for number in range(10, 40))]
+
+
 def test_validation_rows_stop_boosting_but_shape_no_tree(rows):
     setting = replace(BOOSTING, n_rounds=400, learning_rate=0.5)
     train, valid = rows.where("id < 400"), rows.where("id >= 400")
