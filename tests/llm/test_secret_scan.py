@@ -6,6 +6,8 @@ import re
 import string
 import tracemalloc
 from functools import cache
+from itertools import groupby, pairwise
+from math import comb, log10
 
 import pyarrow as pa
 import pytest
@@ -61,6 +63,48 @@ def test_no_segmentation_is_cheaper():
         assert total_cost(segments) == pytest.approx(cheapest(value, 0))
 
 
+@cache
+def plain_piece_cost(piece):
+    """The cost of letters as one segment: brute force, a repeat or a walk along the top row."""
+    costs, size = [len(piece) * log10(26)], len(piece)
+    if (period := (piece + piece).find(piece, 1)) < size:
+        costs.append(plain_cost(piece[:period]) - SEGMENT_COST + log10(size // period))
+    steps = [other - one for one, other in pairwise(map("qwertyuiop".index, piece.lower()))]
+    if size >= 3 and set(steps) <= {-1, 1}:
+        n_upper = sum(map(str.isupper, piece))
+        variants = 1 + (n_upper if piece[1:].islower() else comb(size, n_upper))
+        costs.append(log10(47 * size * variants * 6 ** len(list(groupby(steps)))))
+    return min(costs)
+
+
+@cache
+def plain_cost(value):
+    costs = (plain_cost(value[:at]) + plain_piece_cost(value[at:]) for at in range(len(value)))
+    return SEGMENT_COST + min(costs) if value else 0
+
+
+def test_long_values_equal_a_search_of_every_substring():
+    model, rng, there_and_back = GuessModel([]), random.Random(6), "qwertyuiopoiuytrew"
+    values = ["q" * 96, "qetuowryipqrupwtoe" * 3, there_and_back + there_and_back[:-1]]
+    pieces = ["q", "w", "W", "p", "qw", "qqw", "ertyuiop", "QwErTy", there_and_back]
+    for _ in range(150):
+        units = ("".join(rng.choices(pieces, k=rng.randint(1, 4))) for _ in range(40))
+        values.append("".join(unit * rng.randint(1, 6) for unit in units)[: rng.randint(33, 70)])
+    for value in values:
+        segments = model.segment(value)
+        assert "".join(value[s.start : s.end] for s in segments) == value
+        assert total_cost(segments) == pytest.approx(plain_cost(value)), value
+
+
+def test_long_masks_repeats_and_words_are_seen_whole():
+    phrase = "thequickbrownfoxjumpsoverthelazydog"
+    scanner = Scanner(words=(phrase,))
+    assert scanner.scan("pwd=" + "x" * 33) == []
+    for value, kind in (("z" * 96, "repeat"), (phrase, "word")):
+        (found,) = scanner.scan("pwd=" + value)
+        assert (found.kind, found.segments) == ("weak_password", [kind])
+
+
 def test_a_long_value_is_segmented_whole_in_little_memory():
     value, model = "".join(random.Random(24).choices(string.ascii_letters, k=10_000)), GuessModel()
     tracemalloc.start()

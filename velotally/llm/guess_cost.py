@@ -2,7 +2,8 @@
 
 After Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (USENIX Security 2016). Costs are
 decimal logarithms of guess counts, so they add up along a value, and the cheapest segmentation is
-a shortest path. No pattern is longer than ``LONGEST_PATTERN``, which keeps the search linear.
+a shortest path. Patterns may have any length. Within a long repeat or keyboard walk, the search
+follows only the starts that can still turn out cheapest.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from functools import lru_cache
 from math import comb, inf, log10
 from typing import NamedTuple
 
-LONGEST_PATTERN = 32
 # Each segment costs the choice among the five kinds.
 SEGMENT_COST = log10(5)
 
@@ -50,7 +50,7 @@ _KEY_STEPS = {
     for other, (other_x, other_y) in _KEYS.items()
     if one != other and abs(other_x - x) <= 1 and abs(other_y - y) <= 1
 }
-_N_DIRECTIONS = len(set(_KEY_STEPS.values()))
+_TURN_COST = log10(len(set(_KEY_STEPS.values())))
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9]{2}"
 _DAY_AND_MONTH = f"(?:{_DAY}[-./]?{_MONTH}|{_MONTH}[-./]?{_DAY})[-./]?"
@@ -70,6 +70,12 @@ class Segment(NamedTuple):
     cost: float
 
 
+class _Run(NamedTuple):
+    start: int
+    end: int
+    period: int
+
+
 def brute_force_cost(character: str) -> float:
     return log10(10 if character.isdigit() else 26 if character.isalpha() else 33)
 
@@ -93,19 +99,80 @@ def _dates(value: str, start: int) -> Iterator[Segment]:
                 yield Segment("date", start, found.end(), log10(n_dates))
 
 
+def _keys(value: str) -> str:
+    return value.translate(_ASCII_LOWER).translate(_SHIFTED)
+
+
+def _walk(value: str, keys: str, start: int, end: int, n_turns: int) -> Segment:
+    cost = log10(len(_KEYS) * (end - start)) + n_turns * _TURN_COST
+    cost += _variation_cost(value[start:end], keys[start:end])
+    return Segment("keyboard_walk", start, end, cost)
+
+
 def _keyboard_walks(value: str, start: int) -> Iterator[Segment]:
-    written = value[start : start + LONGEST_PATTERN]
-    keys = written.translate(_ASCII_LOWER).translate(_SHIFTED)
-    direction, n_turns = None, 0
-    for length in range(2, len(keys) + 1):
-        step = _KEY_STEPS.get(keys[length - 2 : length])
+    keys, direction, n_turns = _keys(value), None, 0
+    for end in range(start + 2, len(value) + 1):
+        step = _KEY_STEPS.get(keys[end - 2 : end])
         if step is None:
             return
         direction, n_turns = step, n_turns + (step != direction)
-        if length >= 3:
-            cost = log10(len(_KEYS) * length) + n_turns * log10(_N_DIRECTIONS)
-            cost += _variation_cost(written[:length], keys[:length])
-            yield Segment("keyboard_walk", start, start + length, cost)
+        if end - start >= 3:
+            yield _walk(value, keys, start, end, n_turns)
+
+
+def _walks_by_end(value: str, cheapest: Sequence[float]) -> Iterator[list[Segment]]:
+    """For each character in turn, the walks that can be the cheapest way to end with it.
+
+    ``cheapest`` holds the lowest cost of each prefix, and must be final up to that character.
+    """
+    keys, starts, direction, n_turns = _keys(value), [], None, 0
+    for end in range(1, len(value) + 1):
+        step = _KEY_STEPS.get(keys[max(end - 2, 0) : end])
+        if step is None:
+            starts.clear()
+        elif direction is not None:
+            # Turns aside, a shorter walk never costs more, so a start without a lead is beaten.
+            level = cheapest[end - 3] - n_turns * _TURN_COST
+            while starts and starts[-1][0] >= level:
+                starts.pop()
+            starts.append((level, end - 3, n_turns - 1))
+        direction, n_turns = step, n_turns + (step != direction)
+        yield [_walk(value, keys, start, end, n_turns - before) for _, start, before in starts]
+
+
+def _repeat(start: int, end: int, period: int, unit_cost: float) -> Segment:
+    return Segment("repeat", start, end, unit_cost - SEGMENT_COST + log10((end - start) // period))
+
+
+def _n_agreeing(value: str, one: int, other: int) -> int:
+    """For how many characters ``value`` reads the same from ``one`` and from a later position."""
+    length, step = 0, 1
+    while step:
+        piece = value[one + length : one + length + step]
+        if value.startswith(piece, other + length):
+            length, step = length + step, step * 2
+        else:
+            step //= 2
+    return length
+
+
+def _runs(value: str) -> list[_Run]:
+    """Every maximal stretch that holds a unit twice or more, with its shortest period."""
+    runs, long_runs, size, backwards = [], [], len(value), value[::-1]
+    for period in range(1, size // 2 + 1):
+        long_runs = [run for run in long_runs if run.end - run.start >= 2 * period]
+        # The first unit of a run holds one multiple of the period, so only those are tried.
+        known = {r.start + -r.start % period: r.end for r in long_runs if period % r.period == 0}
+        end = 0
+        for at in range(0, size - period, period):
+            if value[at] != value[at + period] or at + period < (end := known.get(at, end)):
+                continue
+            start = at - _n_agreeing(backwards, size - at - period, size - at)
+            end = at + period + _n_agreeing(value, at, at + period)
+            if end - start >= 2 * period:
+                runs.append(_Run(start, end, period))
+                long_runs.append(runs[-1])
+    return runs
 
 
 class GuessModel:
@@ -115,10 +182,11 @@ class GuessModel:
         distinct = dict.fromkeys(word.translate(_ASCII_LOWER) for word in words)
         self._ranks = {word: rank for rank, word in enumerate(distinct, 1)}
         self._stems = {word[:end] for word in distinct for end in range(1, len(word) + 1)}
+        self._longest_word = max(map(len, distinct), default=0)
         self._unit_cost = lru_cache(4096)(lambda unit: total_cost(self.segment(unit)))
 
     def _words(self, value: str, start: int) -> Iterator[Segment]:
-        written = value[start : start + LONGEST_PATTERN]
+        written = value[start : start + self._longest_word]
         lowered = written.translate(_ASCII_LOWER)
         for reading in dict.fromkeys((lowered, lowered.translate(_LOOKALIKES))):
             for length in range(1, len(reading) + 1):
@@ -130,16 +198,36 @@ class GuessModel:
                     yield Segment("word", start, start + length, cost)
 
     def _repeats(self, value: str, start: int) -> Iterator[Segment]:
-        written = value[start : start + LONGEST_PATTERN]
-        period = 0
-        while (period := written.find(written[0], period + 1)) > 0:
-            unit, times = written[:period], 1
-            if unit in (unit + unit)[1:-1]:
-                continue
-            while written.startswith(unit, times * period):
-                times += 1
-                cost = self._unit_cost(unit) - SEGMENT_COST + log10(times)
-                yield Segment("repeat", start, start + times * period, cost)
+        for first, last, period in _runs(value):
+            if first <= start <= last - 2 * period:
+                unit_cost = self._unit_cost(value[start : start + period])
+                for end in range(start + 2 * period, last + 1, period):
+                    yield _repeat(start, end, period, unit_cost)
+
+    def _repeats_by_end(self, value: str, cheapest: Sequence[float]) -> Iterator[list[Segment]]:
+        """As ``_walks_by_end``, with the cheapest repeat of each run."""
+        waiting = sorted(_runs(value), key=lambda run: run.start + 2 * run.period, reverse=True)
+        active = []
+        for end in range(1, len(value) + 1):
+            while waiting and waiting[-1].start + 2 * waiting[-1].period == end:
+                active.append((waiting.pop(), {}))
+            active, found = [(run, phases) for run, phases in active if run.end >= end], []
+            for (_, _, period), phases in active:
+                latest, phase = end - 2 * period, end % period
+                if phase not in phases:
+                    phases[phase] = self._unit_cost(value[latest : latest + period]), []
+                unit_cost, starts = phases[phase]
+                while starts and cheapest[starts[-1]] >= cheapest[latest]:
+                    starts.pop()
+                # A further unit adds less to a longer repeat, so an overtaken start stays behind.
+                leading, lowest = [], inf
+                for start in (*starts, latest):
+                    if (cost := cheapest[start] + log10(end - start)) < lowest:
+                        leading.append(start)
+                        lowest = cost
+                starts[:] = leading
+                found.append(_repeat(leading[-1], end, period, unit_cost))
+            yield found
 
     def patterns(self, value: str, start: int) -> Iterator[Segment]:
         """Every word, date, repeat and keyboard walk that begins at ``start``."""
@@ -152,6 +240,7 @@ class GuessModel:
         size = len(value) + 1
         cheapest = array("d", [0.0]) + array("d", [inf]) * len(value)
         kinds, starts, costs = [""] * size, array("q", [0]) * size, array("d", [0.0]) * size
+        repeats, walks = self._repeats_by_end(value, cheapest), _walks_by_end(value, cheapest)
         open_start, open_cost = 0, 0.0
         for at, character in enumerate(value):
             # Only the cheapest brute-force span that reaches this far can be worth extending.
@@ -159,7 +248,9 @@ class GuessModel:
                 open_start, open_cost = at, 0.0
             open_cost += brute_force_cost(character)
             brute_force = Segment("brute_force", open_start, at + 1, open_cost)
-            for kind, start, end, own_cost in (brute_force, *self.patterns(value, at)):
+            ending = (*next(repeats), *next(walks), brute_force)
+            beginning = (*self._words(value, at), *_dates(value, at))
+            for kind, start, end, own_cost in ending + beginning:
                 cost = cheapest[start] + SEGMENT_COST + own_cost
                 if cost < cheapest[end]:
                     cheapest[end], kinds[end], starts[end], costs[end] = cost, kind, start, own_cost
