@@ -50,6 +50,14 @@ def test_texts_without_evidence(spark, filters):
     assert empty.predict(pa.array(["tie"]))[0].tolist() == ["l3"]
 
 
+def test_a_word_seen_once_in_much_training_text_is_evidence(spark):
+    # Two made-up languages, of which the first would win a tie.
+    rows = [("abc " * 200_000, "larger"), ("def " * 150_000 + "uvwxyz", "smaller")]
+    filters = learn_languages(small_table(spark, rows, "text string, lang string"))
+    (language,), (score,) = filters.predict(pa.array(["uvwxyz"]))
+    assert language == "smaller" and score > 0.9
+
+
 def test_a_crowded_filter_does_not_win_by_false_positives(filters):
     rng = random.Random(10)
     texts = pa.array([invented(5, rng, 100) + invented(99, rng, 100) for _ in range(20)])

@@ -1,8 +1,8 @@
 """Language identification with one Bloom filter of n-grams per language, stored bit-sliced.
 
 All filters share their hash functions, and slot ``i`` holds bit ``i`` of every language. So a few
-reads and an AND return all languages that contain an n-gram. The set bits are counted per language
-over a whole text, and each count is corrected for that filter's rate of false positives.
+reads and an AND return all languages whose filter has an n-gram. The set bits are counted per
+language over a whole text, and each count is corrected for that filter's rate of false positives.
 
 N-grams are runs of two to five UTF-8 bytes of the lower-cased letters, with one blank for anything
 between and around the words.
@@ -109,9 +109,7 @@ def _count_longest_grams(batches: Batches) -> Iterator[list[pa.Array]]:
         yield merged(held)
 
 
-def _profiles(
-    longest: DataFrame, sizes: dict[str, int], min_frequency: float, min_ratio: float
-) -> DataFrame:
+def _profiles(longest: DataFrame, sizes: dict[str, int], min_ratio: float) -> DataFrame:
     """The ``gram`` values that characterise each ``language``, by its position in ``sizes``."""
     gram = F.col("gram")
     prefixes = [F.when(gram >= 256 ** (order - 1), gram % 256**order) for order in _ORDERS]
@@ -125,7 +123,6 @@ def _profiles(
         )
         .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))
-        .where(frequency >= min_frequency)
         .withColumn("highest", F.max(frequency).over(Window.partitionBy("gram")))
         .where(frequency >= min_ratio * F.col("highest"))
         .select("language", "gram")
@@ -151,16 +148,15 @@ def _planes(profiles: DataFrame, n_planes: int, slot_bits: int) -> np.ndarray:
 
 def learn_languages(
     labelled: DataFrame,
-    min_frequency: float = 2e-6,
     min_ratio: float = 0.25,
     max_bytes: int = 64 << 20,
 ) -> LanguageFilters:
     """Build the filters from all rows that have a ``lang`` and a letter in their ``text``.
 
-    A language's filter takes the n-grams that start at ``min_frequency`` of its positions or more,
-    and at ``min_ratio`` times the highest such frequency of any language or more. This keeps wrong
-    labels and quotations out, and the filters' size independent of the corpus. They never take
-    more than ``max_bytes``; if that is tight, false positives rise and are corrected for.
+    A language's filter takes each of its n-grams, however rare, unless its frequency is less than
+    ``min_ratio`` times that in another language. This keeps wrong labels and quotations out; with
+    0, the filter takes them all. The filters never take more than ``max_bytes``; if that is tight,
+    false positives rise and are corrected for.
     """
     examples = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string"))
     examples = examples.toDF("text", "lang").dropna().where(F.col("text").rlike(r"\p{L}"))
@@ -173,7 +169,7 @@ def learn_languages(
         sizes = dict(zip(totals["lang"], totals["n"], strict=True))
         if not sizes:
             return LanguageFilters((), np.zeros((0, 8), np.uint8))
-        profiles = store(_profiles(longest, sizes, min_frequency, min_ratio))
+        profiles = store(_profiles(longest, sizes, min_ratio))
         largest = profiles.groupBy("language").count().agg(F.max("count")).first()[0] or 1
         n_planes = -(-len(sizes) // 8)
         affordable = max((max_bytes // n_planes).bit_length() - 1, 3)
