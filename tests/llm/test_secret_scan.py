@@ -23,7 +23,7 @@ ASSIGNMENT = re.compile(
 
 
 def plain_spans(text):
-    found = [(*m.span(2), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
+    found = [(*m.span(), 0) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
     found += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     found += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     found.sort(key=lambda span: (span[0], span[2]))
@@ -155,6 +155,14 @@ def test_redaction_merges_overlaps_and_leaves_other_texts_alone(spark):
     ]
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_is_masked(spark, tmp_path):
+    docs = documents(spark, ["😀 Token: '" + "ab12" * 6 + "' secret=short"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:34,hex:10:34").hexdigest()
+    assert redact_secrets(docs).first().text.startswith("😀 Token: '[REDACTED]' secret=")
+
+
 def test_the_report_on_the_sample(spark, medium_dir):
     rows = by_id(queries.secret_spans(spark, medium_dir))
     assert any(row.n_assign for row in rows)
