@@ -183,6 +183,27 @@ def test_the_model_does_not_depend_on_partitions_or_batches(spark, rows, monkeyp
     assert np.array_equal(predictions(model, rows), expected)
 
 
+def test_blocks_and_bundles_change_no_tree(rows, monkeypatch):
+    setting = replace(BOOSTING, n_rounds=6)
+    expected = predictions(setting.fit(rows), rows)
+    monkeypatch.setattr(training_rows, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(training_rows, "_ROWS_PER_CODE", 5)
+    monkeypatch.setattr(histograms, "_FEW_ROWS", 0)
+    marked = rows.withColumns({"segment": F.lit(0), "is_held_out": F.lit(False)})
+    binned, _ = training_rows.binned_rows(marked, training_rows.describe(marked, FEATURES, 1, 255))
+    shapes = [block.codes.shape for block in training_rows.blocks_of(binned.toArrow().to_batches())]
+    n_bundles, n_rows = zip(*shapes)
+    assert set(n_bundles) == {2} and (max(n_rows), sum(n_rows)) == (100, 600)
+    assert np.array_equal(predictions(setting.fit(rows), rows), expected)
+
+
+@pytest.mark.parametrize("size", [1, 2**43, 2**58])
+def test_counts_and_totals_are_exact_for_errors_of_any_size(size):
+    amounts = np.array([-3 * size, size + 1, size])
+    n_rows, totals = histograms._sums(np.array([0, 0, 2]), np.array([[1, 1, 0]]), amounts, 4)
+    assert (n_rows.tolist(), totals.tolist()) == ([0, 2, 1, 0], [0, 1 - 2 * size, size, 0])
+
+
 def test_losing_what_an_executor_holds_changes_nothing(spark, rows, monkeypatch):
     setting = replace(BOOSTING, n_rounds=6)
     expected, run_pass = predictions(setting.fit(rows), rows), boosting.run_pass
