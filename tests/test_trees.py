@@ -5,12 +5,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.support import assert_same_rows, lose_executor_data, many_partitions, settings, tuples
 from velotally.ml.base import load_model, save_model
+from velotally.ml.dependence import partial_dependence
 from velotally.ml.encoding import MLlibRegressor
 from velotally.ml.features import FeatureSet
 from velotally.ml.importance import native_importance, permutation_importance, shuffled_rows
@@ -252,6 +254,23 @@ def test_any_family_can_be_stored_scored_and_explained(spark, rows, tmp_path, ca
     assert tuples(native_importance(loaded, rows, FEATURES), "rank", "term")[0] == (1, "a")
 
 
+@pytest.fixture(scope="module")
+def rows_with_gaps(rows):
+    every = {"a": 7, "b": 11, "colour": 13}
+    return rows.withColumns({c: F.when(F.col("id") % n > 0, F.col(c)) for c, n in every.items()})
+
+
+@pytest.fixture(scope="module", params=[False, True])
+def booster(rows, request):
+    return replace(BOOSTING, n_rounds=8, learning_rate=0.5, allow_missing=request.param).fit(rows)
+
+
+def test_boosted_curves_need_no_row_per_grid_point(booster, rows_with_gaps, monkeypatch):
+    expected = partial_dependence(PipelineModel([booster]), rows_with_gaps, ["a", "b"]).toArrow()
+    monkeypatch.setattr(type(booster), "_transform", None)
+    assert_same_rows(partial_dependence(booster, rows_with_gaps, ["a", "b"]), expected)
+
+
 def test_shuffling_permutes_one_input_and_leaves_the_rest(spark, rows, table):
     with many_partitions(spark):
         variants = shuffled_rows(rows, FEATURES, n_repeats=2, seed=1).toArrow()
