@@ -271,6 +271,12 @@ def test_boosted_curves_need_no_row_per_grid_point(booster, rows_with_gaps, monk
     assert_same_rows(partial_dependence(booster, rows_with_gaps, ["a", "b"]), expected)
 
 
+def test_boosted_importance_needs_no_row_per_input(booster, rows_with_gaps, monkeypatch):
+    expected = permutation_importance(PipelineModel([booster]), rows_with_gaps, FEATURES).toArrow()
+    monkeypatch.setattr(type(booster), "_transform", None)
+    assert_same_rows(permutation_importance(booster, rows_with_gaps, FEATURES), expected)
+
+
 def test_shuffling_permutes_one_input_and_leaves_the_rest(spark, rows, table):
     with many_partitions(spark):
         variants = shuffled_rows(rows, FEATURES, n_repeats=2, seed=1).toArrow()
