@@ -2,11 +2,12 @@
 
 import re
 
-from tests.support import settings
+from tests.support import assert_same_rows, settings
+from velotally import session, storage
 from velotally.ml.features import DAILY_FEATURES
 from velotally.ml.importance import shuffled_rows
 from velotally.queries import exploration, hourly
-from velotally.queries.inputs import model_rows
+from velotally.queries.inputs import model_rows, source
 
 
 def plan_of(frame) -> str:
@@ -30,3 +31,13 @@ def test_permuted_rows_are_not_shuffled_after_their_join(spark, small_dir):
     after_the_join, before_it = re.split(r"\w+Join ", plan, maxsplit=1)
     assert "Exchange" not in after_the_join
     assert before_it.count("Exchange hashpartitioning(position") == 2
+
+
+def test_more_readings_make_more_tasks(spark, odd_dir, monkeypatch):
+    expected = hourly.daily_site_table(spark, odd_dir).toArrow()
+    n_bytes, own = storage.size(spark, f"{odd_dir}/readings.parquet"), spark.newSession()
+    monkeypatch.setattr(session, "_SPLIT_BYTES", n_bytes // 20)
+    assert source(own, odd_dir, "readings").rdd.getNumPartitions() >= 20
+    daily = hourly.daily_site_table(own, odd_dir)
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(daily)) == ["40", "40"]
+    assert_same_rows(daily, expected)
