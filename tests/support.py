@@ -121,3 +121,18 @@ def many_partitions(spark: SparkSession):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         },
     )
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the plan of each query that ran within it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = store.executionsList().toVector()
+        return [runs.apply(number) for number in range(runs.size())]
+
+    last = max((run.executionId() for run in executions()), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]

@@ -2,11 +2,11 @@
 
 import re
 
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, executed_plans, settings
 from velotally import session, storage
 from velotally.ml.features import DAILY_FEATURES
 from velotally.ml.importance import shuffled_rows
-from velotally.queries import exploration, hourly
+from velotally.queries import exploration, hourly, jobs
 from velotally.queries.inputs import model_rows, source
 
 
@@ -41,3 +41,10 @@ def test_more_readings_make_more_tasks(spark, odd_dir, monkeypatch):
     daily = hourly.daily_site_table(own, odd_dir)
     assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(daily)) == ["40", "40"]
     assert_same_rows(daily, expected)
+
+
+def test_the_wide_hourly_rows_are_stored_without_a_sort(spark, odd_dir):
+    with executed_plans(spark) as plans:
+        jobs.prepare_hourly_flagged(spark, odd_dir)
+    (write,) = (plan for plan in plans if "WriteFiles" in plan and "hourly.parquet" in plan)
+    assert not re.search(r"\bSort\b", write)
