@@ -32,7 +32,9 @@ class _ReadingsJob(StreamJob):
 
     def _take_in(self, readings: DataFrame, delivery: int) -> DataFrame:
         self._log.record(delivery, hourly_sums(readings))
-        return merge_hourly_sums(self._log.months_touched_by(delivery))
+        # One shuffle by site serves the merge, the site join and a roll-up to days. A site has
+        # at most one row per direction, hour and delivery.
+        return merge_hourly_sums(self._log.months_touched_by(delivery).repartition("site_id"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace_months(self._derive(self._take_in(batch, batch_id)))
