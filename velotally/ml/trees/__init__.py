@@ -1,6 +1,9 @@
 """Tree ensembles over all training rows.
 
-The forest is MLlib's. Boosting is not: MLlib's takes one job per level of every tree of every
-model, which comes to some hundred thousand jobs for a grid search, and it has no leaf limit, no
-patience and no missing inputs. Here one aggregation serves all folds and settings at once.
+MLlib's boosting takes one job per level of every tree of every model, which comes to some hundred
+thousand jobs for a grid search, and it has no leaf limit, no patience and no missing inputs. Here
+one aggregation serves many folds and settings at once.
+
+MLlib's forest sends a dense histogram for each of a million nodes from every partition. Here only
+the large nodes send histograms.
 """
