@@ -2,12 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from tests.support import assert_same_rows, executed_plans, settings
 from velotally import session, storage
 from velotally.ml.features import DAILY_FEATURES
 from velotally.ml.importance import shuffled_rows
 from velotally.queries import exploration, hourly, jobs
 from velotally.queries.inputs import model_rows, source
+from velotally.sources.tables import Tables
 
 
 def plan_of(frame) -> str:
@@ -48,3 +51,13 @@ def test_the_wide_hourly_rows_are_stored_without_a_sort(spark, odd_dir):
         jobs.prepare_hourly_flagged(spark, odd_dir)
     (write,) = (plan for plan in plans if "WriteFiles" in plan and "hourly.parquet" in plan)
     assert not re.search(r"\bSort\b", write)
+
+
+def test_what_one_task_has_stored_is_read_by_many(spark, odd_dir, tmp_path, monkeypatch):
+    n_bytes, own = storage.size(spark, f"{odd_dir}/readings.parquet"), spark.newSession()
+    monkeypatch.setattr(session, "_SPLIT_BYTES", min(n_bytes // 2, 50_000))
+    source(own, odd_dir, "readings")
+    hours = own.range(100_000, numPartitions=1).select(F.xxhash64("id").alias("volume"))
+    stored = Tables(own, str(tmp_path)).write("hourly", hours)
+    sizes = [n_rows for _, n_rows in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 20_000
