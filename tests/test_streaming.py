@@ -1,5 +1,6 @@
 """Each streaming job must end up where its batch counterpart does, through stops and replays."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, executed_plans, many_partitions, run_sql, tuples
 from velotally.frames import small_table
 from velotally.ml import outliers
 from velotally.ml.base import save_model
@@ -71,6 +72,17 @@ def test_hourly_counts(feed, tables, odd_dir):
     assert_same_rows(job.table.read(), run_sql(HOURLY_COUNTS_SQL, odd_dir))
 
 
+def test_one_shuffle_merges_the_logged_hours_and_stores_them(spark, tables, odd_dir):
+    job = HourlyCountsJob(tables)
+    with many_partitions(spark), executed_plans(spark) as plans:
+        job.apply(source(spark, odd_dir, "readings"), 0)
+    (write,) = (plan for plan in plans if "hourly_counts.parquet" in plan)
+    assert len(re.findall(r"\bExchange \(", write.partition("Initial Plan")[0])) == 1
+    files = job.table.read().inputFiles()
+    assert len(files) < len({Path(file).parent for file in files}) + 7
+    assert_same_rows(job.table.read(), run_sql(HOURLY_COUNTS_SQL, odd_dir))
+
+
 def test_count_files_are_read_once(spark, tmp_path, tables, caplog):
     caplog.set_level("INFO", "velotally")
 

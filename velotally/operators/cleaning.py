@@ -82,9 +82,12 @@ def hourly_counts(readings: DataFrame, vehicle_type: str = CYCLISTS) -> DataFram
     return hourly_sums(readings, vehicle_type).withColumn("volume", whole_count(F.col("volume")))
 
 
-def merge_hourly_sums(sums: DataFrame, *more: Column) -> DataFrame:
-    """Hourly counts from the ``hourly_sums`` of several deliveries, with any further aggregates."""
-    return sums.groupBy(*HOUR_KEY).agg(
+def merge_hourly_sums(sums: DataFrame, *more: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Hourly counts from the ``hourly_sums`` of several deliveries, with any further aggregates.
+
+    Columns to ``keep`` must follow from the site, direction and hour.
+    """
+    return sums.groupBy(*HOUR_KEY, *keep).agg(
         whole_count(F.sum("volume")).alias("volume"), F.sum("n_readings").alias("n_readings"), *more
     )
 

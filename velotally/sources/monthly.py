@@ -18,20 +18,22 @@ from velotally import storage
 from velotally.frames import small_table
 from velotally.sources.tables import Tables
 
-_MONTH = "year_month"
+MONTH = "year_month"
 DELIVERY = "delivery"
 
 
-def _replace_partitions(rows: DataFrame, time: str, path: str, *within_month: str) -> None:
+def _with_month(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumn(MONTH, F.year(time) * 100 + F.month(time))
+
+
+def _rebalanced(rows: DataFrame, time: str) -> DataFrame:
     # Rebalancing gives small months one file each, and spreads a large one over many tasks.
-    (
-        rows.withColumn(_MONTH, F.year(time) * 100 + F.month(time))
-        .hint("rebalance", _MONTH)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(_MONTH, *within_month)
-        .parquet(path)
-    )
+    return _with_month(rows, time).hint("rebalance", MONTH)
+
+
+def _replace_partitions(rows: DataFrame, path: str, *within_month: str) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(MONTH, *within_month).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -43,12 +45,23 @@ class MonthlyTable:
     schema: str
     time: str
 
+    def arrange(self, rows: DataFrame, *keys: str) -> DataFrame:
+        """Add ``MONTH`` and shuffle into ranges of it and the keys, so a task has few months.
+
+        Grouping by all of these moves no row, so one shuffle serves an aggregation and its write.
+        """
+        return _with_month(rows, self.time).repartitionByRange(MONTH, *keys)
+
     def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months that occur in ``rows``, leaving the files of all others alone."""
-        _replace_partitions(rows, self.time, self.tables.path(self.name))
+        """Replace the months that occur in ``rows``, leaving the files of all others alone.
+
+        Rows that have their ``MONTH`` from ``arrange`` are written from where they are.
+        """
+        arranged = rows if MONTH in rows.columns else _rebalanced(rows, self.time)
+        _replace_partitions(arranged, self.tables.path(self.name))
 
     def read(self) -> DataFrame:
-        return self.tables.read_optional(self.name, self.schema).drop(_MONTH)
+        return self.tables.read_optional(self.name, self.schema).drop(MONTH)
 
 
 @dataclass(frozen=True)
@@ -62,17 +75,17 @@ class DeliveryLog:
 
     def record(self, delivery: int, rows: DataFrame) -> None:
         """Store a delivery. Recording the same rows under the same number again changes nothing."""
-        numbered = rows.withColumn(DELIVERY, F.lit(delivery))
-        _replace_partitions(numbered, self.time, self.tables.path(self.name), DELIVERY)
+        numbered = _rebalanced(rows, self.time).withColumn(DELIVERY, F.lit(delivery))
+        _replace_partitions(numbered, self.tables.path(self.name), DELIVERY)
 
     def months_touched_by(self, delivery: int) -> DataFrame:
         """The rows of all deliveries in the months that one of them touched."""
         spark, root = self.tables.spark, self.tables.path(self.name)
         schema = f"{self.schema}, {DELIVERY} bigint"
-        months = _parents(storage.glob(spark, f"{root}/{_MONTH}=*/{DELIVERY}={delivery}"))
+        months = _parents(storage.glob(spark, f"{root}/{MONTH}=*/{DELIVERY}={delivery}"))
         if not months:
             return small_table(spark, [], schema)
-        return spark.read.schema(schema).option("basePath", root).parquet(*months).drop(_MONTH)
+        return spark.read.schema(schema).option("basePath", root).parquet(*months).drop(MONTH)
 
 
 def _parents(paths: Sequence[str]) -> list[str]:

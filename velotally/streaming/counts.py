@@ -13,7 +13,7 @@ from velotally.operators.cleaning import HOUR_KEY, hourly_sums, merge_hourly_sum
 from velotally.operators.enrichment import join_sites, join_weather, require_unique_sites
 from velotally.operators.rollups import daily_site_table
 from velotally.sources import schemas
-from velotally.sources.monthly import DeliveryLog, MonthlyTable
+from velotally.sources.monthly import MONTH, DeliveryLog, MonthlyTable
 from velotally.sources.tables import Tables
 from velotally.streaming.job import StreamJob
 
@@ -27,14 +27,16 @@ class _ReadingsJob(StreamJob):
         self._log = DeliveryLog(table.tables, "hourly_sums_log", schemas.HOURLY_SUMS, "ts")
 
     @abstractmethod
-    def _derive(self, counts: DataFrame) -> DataFrame:
-        """The table's rows for the complete hourly counts of some months."""
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        """The table's rows for all logged hourly sums of some months."""
 
     def _take_in(self, readings: DataFrame, delivery: int) -> DataFrame:
         self._log.record(delivery, hourly_sums(readings))
-        # One shuffle by site serves the merge, the site join and a roll-up to days. A site has
-        # at most one row per direction, hour and delivery.
-        return merge_hourly_sums(self._log.months_touched_by(delivery).repartition("site_id"))
+        return self._log.months_touched_by(delivery)
+
+    def _counts_by_month(self, sums: DataFrame) -> DataFrame:
+        """Hourly counts that an hourly table stores without shuffling them again."""
+        return merge_hourly_sums(self.table.arrange(sums, "site_id"), keep=[MONTH])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.replace_months(self._derive(self._take_in(batch, batch_id)))
@@ -46,8 +48,8 @@ class HourlyCountsJob(_ReadingsJob):
     def __init__(self, tables: Tables):
         super().__init__(MonthlyTable(tables, "hourly_counts", schemas.HOURLY_COUNTS, "ts"))
 
-    def _derive(self, counts: DataFrame) -> DataFrame:
-        return counts
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        return self._counts_by_month(sums)
 
 
 class DailyTableJob(_ReadingsJob):
@@ -57,7 +59,10 @@ class DailyTableJob(_ReadingsJob):
         super().__init__(MonthlyTable(tables, "daily", schemas.DAILY, "obs_date"))
         self._sites, self._weather = require_unique_sites(sites), weather
 
-    def _derive(self, counts: DataFrame) -> DataFrame:
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        # One shuffle by site serves the merge, the site join and the roll-up to days. A site has
+        # at most one row per direction, hour and delivery.
+        counts = merge_hourly_sums(sums.repartition("site_id"))
         hourly = join_sites(counts, self._sites, validate=False)
         return daily_site_table(join_weather(hourly, self._weather))
 
@@ -86,14 +91,14 @@ class OutlierFlagsJob(_ReadingsJob):
             raise RuntimeError("There is no forest yet; call learn with past readings first")
         super().apply(batch, batch_id)
 
-    def _known(self, counts: DataFrame) -> DataFrame:
-        return counts.join(self._sites, "site_id", "left_semi")
+    def _known(self, sums: DataFrame) -> DataFrame:
+        return self._counts_by_month(sums.join(self._sites, "site_id", "left_semi"))
 
-    def _derive(self, counts: DataFrame) -> DataFrame:
-        return _judged(self._known(counts), OutlierModel.load(self.tables.spark, self._model_path))
+    def _derive(self, sums: DataFrame) -> DataFrame:
+        return _judged(self._known(sums), OutlierModel.load(self.tables.spark, self._model_path))
 
 
 def _judged(hourly: DataFrame, model: OutlierModel) -> DataFrame:
     score = model.score(F.col("volume")).alias("score")
     threshold = F.lit(model.threshold).alias("threshold")
-    return model.flag(hourly.select(*HOUR_KEY, "volume", score, threshold))
+    return model.flag(hourly.select(*HOUR_KEY, "volume", score, threshold, MONTH))
