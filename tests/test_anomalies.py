@@ -1,9 +1,11 @@
 import math
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.made_up import reading
 from tests.support import many_partitions, run_sql, source_frame, tuples, write_source
@@ -126,3 +128,20 @@ def test_a_value_that_repeats_for_hours_is_a_fault_and_a_varying_crowd_is_not(sp
         (3, "event", "lasting_crowd", 7),
     ]
     assert verdicts.where("site_id = 1 AND usual_volume IS NOT NULL").isEmpty()
+
+
+def test_only_hours_that_could_be_stuck_are_shuffled_in_search_of_runs(spark):
+    """These hours are made up: all but the first three have varying or small readings."""
+    hours = spark.range(3000).selectExpr(
+        "1 AS site_id",
+        "'IN' AS direction",
+        "timestampadd(HOUR, id, TIMESTAMP_NTZ '2024-01-01') AS ts",
+        "if(id < 3, 50D, 0D) AS smallest",
+        "if(id < 1000, 50D, 0D) AS largest",
+        "bigint(smallest + largest) AS volume",
+        "2 AS n_readings",
+    )
+    signs = events._with_own_signs(hours, events.Rules()).select(F.hour("ts"), "is_stuck")
+    assert sorted(hour for hour, is_stuck in signs.collect() if is_stuck) == [0, 1, 2]
+    plan = spark._jvm.PythonSQLUtils.explainString(signs._jdf.queryExecution(), "formatted")
+    assert re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan) == ["3"]
